@@ -35,8 +35,7 @@ def stream_latest_registration_state(spark: SparkSession, data_dir: str) -> Data
 
 def stream_late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive, per event-time day, over the deduplicated feed."""
-    events = feed.dedupe_feed(spark, data_dir, EVENTS, workspace(spark, "late_events"))
-    return feed.lateness_by_day(events)
+    return feed.lateness_by_day(spark, data_dir, EVENTS, workspace(spark, "late_events"))
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +65,12 @@ def stream_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DISTINCT_EVENTS = """
-events AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn
-                          FROM registration_events) WHERE rn = 1)
+events AS (SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id
+      ORDER BY ingest_time, event_time, event_type, NU_INSCRICAO, channel, CO_MUNICIPIO_PROVA NULLS FIRST,
+               TP_SEXO NULLS FIRST, requests NULLS FIRST, note NULLS FIRST) AS rn
+    FROM registration_events) WHERE rn = 1)
 """
 
 STREAM_EVENT_DEDUPE_SQL = "WITH " + _DISTINCT_EVENTS + """

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examflow.streaming.sinks import change_log_writer, read_latest, run_available
+from examflow.streaming.sinks import run_available
+from examflow.tables import broadcast_if_small
 
 EVENT_TYPES = ["created", "updated", "site_changed", "fee_paid", "fee_waived", "request_added", "cancelled"]
 SESSION_GAP_MINUTES = 30
@@ -33,20 +34,14 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-# --- deduplicated event table -----------------------------------------------------
-
-def earliest_arrivals(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: per event_id, the copy with the smallest ingest_time."""
-    return events.groupBy("event_id").agg(F.min_by(F.struct(*events.columns), F.col("ingest_time")).alias("e"))
-
-
-def dedupe_feed(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
-    """Maintain the table of distinct events, each from its earliest arrival; return it."""
-    log = f"{root}/events_log"
-    stream = earliest_arrivals(feed_source(spark, folder, pattern))
-    run_available(stream, "update", change_log_writer(log, lambda b: b.select("e.*")), f"{root}/_checkpoints/events")
-    return read_latest(spark, log, ["event_id"])
+# --- first arrivals ---------------------------------------------------------------
 
+#: Arrival order of copies of one event id: earliest ingest first, then the
+#: event's own fields as a deterministic tie-break.
+ARRIVAL_ORDER = [
+    "ingest_time", "event_time", "event_type", "NU_INSCRICAO", "channel", "CO_MUNICIPIO_PROVA", "TP_SEXO",
+    "requests", "note",
+]
 
 EVENT_COLUMNS = [
     "event_id", "NU_INSCRICAO", "event_type", "event_time", "ingest_time", "CO_MUNICIPIO_PROVA", "TP_SEXO",
@@ -54,116 +49,201 @@ EVENT_COLUMNS = [
 ]
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Streaming aggregate per event id: its earliest copy and the batches it was seen in.
+
+    ``current_timestamp()`` is the micro-batch timestamp, recorded in the
+    offset log and reused on replay, so ``first_seen == last_seen`` marks,
+    deterministically, the ids first seen in the current batch.
+    """
+    order = F.struct(*[c for c in ARRIVAL_ORDER if c in events.columns])
+    return (
+        events.withColumn("_batch_ts", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.min_by(F.struct(*events.columns), order).alias("e"),
+            F.min("_batch_ts").alias("first_seen"),
+            F.max("_batch_ts").alias("last_seen"),
+        )
+    )
+
+
+def run_feed(spark: SparkSession, folder: str, pattern: str, checkpoint: str, on_new_events) -> None:
+    """Run the feed once over what is available, calling ``on_new_events(events, batch_id)``.
+
+    ``events`` holds, for each event id first seen in the batch, its earliest
+    copy. The feed arrives in ingest order, so later copies never win.
+    Handlers write per-batch outputs with overwrite, keyed by ``batch_id``.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("e.*")
+        on_new_events(fresh, batch_id)
+
+    run_available(first_arrivals(feed_source(spark, folder, pattern)), "update", per_batch, checkpoint)
+
+
+def _delta_writer(path: str, build):
+    def write(events: DataFrame, batch_id: int) -> None:
+        build(events).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def dedupe_feed(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+    """Append each event once, from its earliest arrival, to an event log; return the log."""
+    log = f"{root}/events"
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/events", _delta_writer(log, lambda e: e))
+    return spark.read.parquet(log).drop("batch_id")
+
+
 # --- windowed counts ---------------------------------------------------------------
 
 def hourly_counts(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
     """Distinct events and registrations per UTC hour of event time and event type."""
-    events = feed_source(spark, folder, pattern).dropDuplicates(["event_id"])
-    per_reg = events.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type", "NU_INSCRICAO").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    log = f"{root}/hourly_log"
-    run_available(
-        per_reg, "update",
-        change_log_writer(log, lambda b: b.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                                  "event_type", "NU_INSCRICAO", "events")),
-        f"{root}/_checkpoints/hourly",
+    log = f"{root}/hourly"
+
+    def build(events: DataFrame) -> DataFrame:
+        w = F.window("event_time", "1 hour")
+        return events.groupBy(w.alias("w"), "event_type", "NU_INSCRICAO").agg(F.count(F.lit(1)).alias("events")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "NU_INSCRICAO", "events"
+        )
+
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/hourly", _delta_writer(log, build))
+    return (
+        spark.read.parquet(log)
+        .groupBy("window_start", "window_end", "event_type")
+        .agg(F.sum("events").cast("bigint").alias("events"), F.count_distinct("NU_INSCRICAO").alias("registrations"))
     )
-    latest = read_latest(spark, log, ["window_start", "event_type", "NU_INSCRICAO"])
-    return latest.groupBy("window_start", "event_type").agg(
-        F.first("window_end").alias("window_end"),
-        F.sum("events").cast("bigint").alias("events"),
-        F.count(F.lit(1)).alias("registrations"),
-    ).select("window_start", "window_end", "event_type", "events", "registrations")
 
 
 def daily_type_counts(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
     """Distinct events per UTC day, one column per event type plus the total."""
-    events = feed_source(spark, folder, pattern).dropDuplicates(["event_id"])
+    log = f"{root}/daily"
     t = F.col("event_type")
-    per_day = events.groupBy(utc_date("event_time").alias("event_date")).agg(
-        *[F.count_if(t == name).alias(name) for name in EVENT_TYPES], F.count(F.lit(1)).alias("total")
+
+    def build(events: DataFrame) -> DataFrame:
+        return events.groupBy(utc_date("event_time").alias("event_date")).agg(
+            *[F.count_if(t == name).alias(name) for name in EVENT_TYPES], F.count(F.lit(1)).alias("total")
+        )
+
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/daily", _delta_writer(log, build))
+    return spark.read.parquet(log).groupBy("event_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in [*EVENT_TYPES, "total"]]
     )
-    log = f"{root}/daily_log"
-    run_available(per_day, "update", change_log_writer(log), f"{root}/_checkpoints/daily")
-    return read_latest(spark, log, ["event_date"]).select("event_date", *EVENT_TYPES, "total")
 
 
 def accommodation_counts(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
     """Events and registrations naming each requested accommodation kind."""
-    events = feed_source(spark, folder, pattern).dropDuplicates(["event_id"])
-    kinds = events.select("NU_INSCRICAO", F.explode(F.array_distinct("requests")).alias("request")).where(
-        F.col("request").isNotNull()
+    log = f"{root}/requests"
+
+    def build(events: DataFrame) -> DataFrame:
+        kinds = events.select("NU_INSCRICAO", F.explode(F.array_distinct("requests")).alias("request"))
+        return kinds.where(F.col("request").isNotNull()).groupBy("request", "NU_INSCRICAO").agg(
+            F.count(F.lit(1)).alias("events")
+        )
+
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/requests", _delta_writer(log, build))
+    return spark.read.parquet(log).groupBy("request").agg(
+        F.sum("events").cast("bigint").alias("events"), F.count_distinct("NU_INSCRICAO").alias("registrations")
     )
-    per_reg = kinds.groupBy("request", "NU_INSCRICAO").agg(F.count(F.lit(1)).alias("events"))
-    log = f"{root}/requests_log"
-    run_available(per_reg, "update", change_log_writer(log), f"{root}/_checkpoints/requests")
-    return read_latest(spark, log, ["request", "NU_INSCRICAO"]).groupBy("request").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("registrations")
+
+
+def lateness_partials(events: DataFrame) -> DataFrame:
+    lag = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+    return events.groupBy(utc_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(lag > 3_600_000_000).alias("late_1h"),
+        F.count_if(lag > 86_400_000_000).alias("late_1d"),
+        F.max(lag).alias("max_lag"),
     )
 
 
-# --- per-registration state ----------------------------------------------------------
+def lateness_by_day(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+    """Per UTC day of event time: events, late over 1 hour / 1 day, largest lag in whole seconds."""
+    log = f"{root}/lateness"
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/lateness", _delta_writer(log, lateness_partials))
+    return spark.read.parquet(log).groupBy("event_date").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("late_1h").cast("bigint").alias("late_1h"),
+        F.sum("late_1d").cast("bigint").alias("late_1d"),
+        F.floor(F.max("max_lag") / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"),
+    )
 
-def registration_state(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
-    """One current-state row per registration, upserted as events arrive.
 
-    Values ordered by (event_time, event_id) come from ``max_by``, so a late
-    event older than the stored state never overwrites newer values.
-    """
-    events = feed_source(spark, folder, pattern).dropDuplicates(["event_id"])
+# --- per-registration state ----------------------------------------------------------
+
+def _state_partials(events: DataFrame) -> DataFrame:
     order = F.struct("event_time", "event_id")
-    state = events.groupBy("NU_INSCRICAO").agg(
+    return events.groupBy("NU_INSCRICAO").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event_time"),
-        F.max_by("event_type", order).alias("last_event_type"),
-        F.max_by("CO_MUNICIPIO_PROVA", F.when(F.col("CO_MUNICIPIO_PROVA").isNotNull(), order)).alias("site"),
-        F.max_by("TP_SEXO", F.when(F.col("TP_SEXO").isNotNull(), order)).alias("sex"),
+        F.max_by(F.struct(order.alias("o"), F.col("event_type").alias("v")), order).alias("last_type"),
+        F.max_by(F.struct(order.alias("o"), F.col("CO_MUNICIPIO_PROVA").alias("v")),
+                 F.when(F.col("CO_MUNICIPIO_PROVA").isNotNull(), order)).alias("last_site"),
+        F.max_by(F.struct(order.alias("o"), F.col("TP_SEXO").alias("v")),
+                 F.when(F.col("TP_SEXO").isNotNull(), order)).alias("last_sex"),
         F.max(F.col("event_type").isin("fee_paid", "fee_waived")).alias("fee_settled"),
-        F.collect_set("requests").alias("request_lists"),
-    )
-    log = f"{root}/state_log"
-    run_available(
-        state, "update",
-        change_log_writer(log, lambda b: b.withColumn(
-            "requests", F.array_sort(F.array_distinct(F.array_compact(F.flatten("request_lists"))))
-        ).drop("request_lists")),
-        f"{root}/_checkpoints/state",
-    )
-    return read_latest(spark, log, ["NU_INSCRICAO"]).select(
-        "NU_INSCRICAO", "events", "first_event", "last_event_time", "last_event_type", "site", "sex",
-        F.coalesce("fee_settled", F.lit(False)).alias("fee_settled"), "requests",
+        F.array_distinct(F.array_compact(F.flatten(F.collect_list(F.coalesce("requests", F.array()))))).alias("requests"),
     )
 
 
-def orphan_events(spark: SparkSession, folder: str, pattern: str, known_ids: DataFrame, root: str) -> DataFrame:
-    """Feed registrations with no exam record (stream-static anti-join), with their activity."""
-    events = feed_source(spark, folder, pattern).dropDuplicates(["event_id"])
-    ids = known_ids.where(F.col("NU_INSCRICAO").isNotNull()).select("NU_INSCRICAO").distinct()
-    orphans = events.join(ids, "NU_INSCRICAO", "left_anti").groupBy("NU_INSCRICAO").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("event_time").alias("first_event"),
-        F.array_sort(F.collect_set("event_type")).alias("types"),
+def merge_state_partials(partials: DataFrame) -> DataFrame:
+    """Combine per-batch registration partials; later events win by (event_time, event_id)."""
+    return partials.groupBy("NU_INSCRICAO").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event_time").alias("last_event_time"),
+        F.max_by("last_type.v", "last_type.o").alias("last_event_type"),
+        F.max_by("last_site.v", "last_site.o").alias("site"),
+        F.max_by("last_sex.v", "last_sex.o").alias("sex"),
+        F.coalesce(F.max("fee_settled"), F.lit(False)).alias("fee_settled"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("requests")))).alias("requests"),
     )
-    log = f"{root}/orphans_log"
-    run_available(orphans, "update", change_log_writer(log), f"{root}/_checkpoints/orphans")
-    return read_latest(spark, log, ["NU_INSCRICAO"])
 
 
-# --- derived from the deduplicated event table ---------------------------------------
+def registration_state(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+    """One current-state row per registration, upserted as events arrive.
 
-def lateness_by_day(events: DataFrame) -> DataFrame:
-    """Per UTC day of event time: events, late over 1 hour / 1 day, largest lag in seconds."""
-    lag = F.unix_micros("ingest_time") - F.unix_micros("event_time")
-    return events.groupBy(utc_date("event_time").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(lag > 3_600_000_000).alias("late_1h"),
-        F.count_if(lag > 86_400_000_000).alias("late_1d"),
-        F.floor(F.max(lag) / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"),
+    Each batch writes one partial state per registration it touches; the
+    current table merges them with ``max_by`` on (event_time, event_id), so a
+    late event older than the stored state never overwrites newer values,
+    whatever the arrival order.
+    """
+    log = f"{root}/state"
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/state", _delta_writer(log, _state_partials))
+    return merge_state_partials(spark.read.parquet(log))
+
+
+def orphan_events(spark: SparkSession, folder: str, pattern: str, known_ids: DataFrame, root: str) -> DataFrame:
+    """Feed registrations with no exam record, with their activity.
+
+    Per batch, the candidates table is probed only for the batch's ids (a
+    broadcast semi-join over one pruned column), then the batch's events are
+    anti-joined with those matches.
+    """
+    log = f"{root}/orphans"
+    ids = known_ids.where(F.col("NU_INSCRICAO").isNotNull()).select("NU_INSCRICAO")
+
+    def build(events: DataFrame) -> DataFrame:
+        batch_ids = broadcast_if_small(events.select("NU_INSCRICAO").distinct())
+        matched = ids.join(batch_ids, "NU_INSCRICAO", "left_semi").distinct()
+        return events.join(matched, "NU_INSCRICAO", "left_anti").groupBy("NU_INSCRICAO").agg(
+            F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_event"),
+            F.collect_set("event_type").alias("types"),
+        )
+
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/orphans", _delta_writer(log, build))
+    return spark.read.parquet(log).groupBy("NU_INSCRICAO").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        F.min("first_event").alias("first_event"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("types"),
     )
 
 
+# --- sessions -----------------------------------------------------------------------
+
 def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Activity sessions per registration from distinct events (batch).
 
@@ -187,24 +267,24 @@ def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
 def activity_sessions(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
     """Maintain activity sessions; each micro-batch re-sessionizes only the registrations it touches.
 
-    Distinct events are kept in the state store (earliest arrival per id) and
-    appended to an event log; a batch then rebuilds the sessions of the
-    registrations it touched from their logged events, so a late event that
-    bridges or splits sessions is handled. Session sets are written per batch
-    (overwrite), and readers take each registration's latest set.
+    New events are appended to an event log; the batch then rebuilds the
+    sessions of the registrations it touched from their logged events, so a
+    late event that bridges two sessions or opens a new one is handled. Session
+    sets are written per batch (overwrite) and readers take each
+    registration's latest set.
     """
-    events_log, sessions_log = f"{root}/events_log", f"{root}/sessions_log"
-    stream = feed_source(spark, folder, pattern).dropDuplicates(["event_id"])
+    events_log, sessions_log = f"{root}/events", f"{root}/sessions"
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("event_id", "NU_INSCRICAO", "event_type", "event_time")
-        fresh.write.mode("overwrite").parquet(f"{events_log}/batch_id={batch_id}")
+    def on_new(fresh: DataFrame, batch_id: int) -> None:
+        fresh.select("event_id", "NU_INSCRICAO", "event_type", "event_time").write.mode("overwrite").parquet(
+            f"{events_log}/batch_id={batch_id}"
+        )
         logged = spark.read.parquet(events_log).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = fresh.select("NU_INSCRICAO").distinct()
+        touched = broadcast_if_small(fresh.select("NU_INSCRICAO").distinct())
         sessions = sessionize(logged.join(touched, "NU_INSCRICAO", "left_semi"))
         sessions.write.mode("overwrite").parquet(f"{sessions_log}/batch_id={batch_id}")
 
-    run_available(stream, "append", per_batch, f"{root}/_checkpoints/sessions")
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/sessions", on_new)
     log = spark.read.parquet(sessions_log)
     last = log.groupBy("NU_INSCRICAO").agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, ["NU_INSCRICAO", "batch_id"], "left_semi").select(

@@ -1,30 +1,16 @@
-"""Idempotent micro-batch sinks and readers for keyed change logs."""
+"""Running a streaming query to completion over the data available now."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+def run_available(stream: DataFrame, output_mode: str, sink, checkpoint: str, name: str | None = None) -> None:
+    """Process everything available now (possibly several micro-batches), then stop.
 
-def change_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function writing each batch to ``<path>/batch_id=<n>`` (overwrite).
-
-    A batch replayed after a failure is rewritten in place, never appended twice.
+    ``sink`` is a ``foreachBatch`` function; with ``checkpoint`` a restarted
+    run resumes after the last committed batch and replays an uncommitted one.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
-def run_available(
-    stream: DataFrame, output_mode: str, sink, checkpoint: str, name: str | None = None
-) -> None:
-    """Process everything available now (possibly several micro-batches), then stop."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -32,14 +18,3 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of a change log: for each key, the row from the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
-        .select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
-    )
