@@ -26,10 +26,19 @@ def clean_line(col: str | Column) -> Column:
 def split_outside_quotes(col: str | Column, sep_regex: str = SEMICOLON_OUTSIDE_QUOTES) -> Column:
     """Split a delimited line into fields, keeping separators inside quotes.
 
-    Enclosing double quotes are removed from each field and trailing empty
-    fields are kept, so the array length is the line's field count.
+    Quotes are read left to right: an unterminated quote runs to the end of
+    the line (it is balanced with a virtual closing quote for the split, which
+    is then dropped). Enclosing double quotes are removed from each field and
+    trailing empty fields are kept, so the array length is the field count.
     """
-    parts = F.split(_c(col), sep_regex, -1)
+    c = _c(col)
+    unbalanced = (F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))) % 2 == 1
+    parts = F.split(F.when(unbalanced, F.concat(c, F.lit('"'))).otherwise(c), sep_regex, -1)
+    last = F.element_at(parts, -1)
+    parts = F.when(
+        unbalanced,
+        F.concat(F.slice(parts, 1, F.size(parts) - 1), F.array(last.substr(F.lit(1), F.length(last) - 1))),
+    ).otherwise(parts)
     return F.transform(
         parts,
         lambda f: F.when(
