@@ -15,7 +15,7 @@ from examflow.operators.summaries import (
 )
 from examflow.plans.municipality import SUMMARY_COLUMNS, masked_extract
 from examflow.session import workspace
-from examflow.sources.files import overwrite_parquet, require_columns
+from examflow.sources.files import check_destination, overwrite_parquet, require_columns
 from examflow.sources.incremental import ingest_run, read_ingested
 from examflow.sources.landing import (
     LANDING_COLUMNS,
@@ -57,8 +57,9 @@ def convert_landing(spark: SparkSession, lines: DataFrame, root: str, sources: l
     """Convert landed lines into the typed processing table, keeping rejects and a schema report.
 
     Writes ``<root>/candidates`` (overwritten), ``<root>/rejected_lines`` and
-    ``<root>/schema``; refuses a ``root`` that overlaps an input path.
+    ``<root>/schema``; refuses a ``root`` that contains or lies inside an input path.
     """
+    check_destination(root, sources)
     table, rejects, schema = f"{root}/candidates", f"{root}/rejected_lines", f"{root}/schema"
     parsed = parse_landing(lines)
     require_columns(parsed, LANDING_COLUMNS)
@@ -242,8 +243,10 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, sources: list[str]
     needs the municipalities the summary drops), written once and reused.
     Every output is an overwrite of a deterministic result, so a rerun or a
     restart after a stop leaves identical tables. With ``keep_raw_id=False``
-    the extract omits the raw registration number.
+    the extract omits the raw registration number. A ``root`` that contains
+    or lies inside an input path is refused before anything is written.
     """
+    check_destination(root, sources)
     parsed = parse_landing(lines)
     require_columns(parsed, ["NU_INSCRICAO", NAME, "TP_SEXO", *SCORE_MEANS])
     paths = {
