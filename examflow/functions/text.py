@@ -23,7 +23,9 @@ def clean_line(col: str | Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r$", "")
 
 
-def split_outside_quotes(col: str | Column, sep_regex: str = SEMICOLON_OUTSIDE_QUOTES) -> Column:
+def split_outside_quotes(
+    col: str | Column, sep_regex: str = SEMICOLON_OUTSIDE_QUOTES, sep_plain: str = ";"
+) -> Column:
     """Split a delimited line into fields, keeping separators inside quotes.
 
     Quotes are read left to right: an unterminated quote runs to the end of
@@ -39,13 +41,15 @@ def split_outside_quotes(col: str | Column, sep_regex: str = SEMICOLON_OUTSIDE_Q
         unbalanced,
         F.concat(F.slice(parts, 1, F.size(parts) - 1), F.array(last.substr(F.lit(1), F.length(last) - 1))),
     ).otherwise(parts)
-    return F.transform(
+    quoted = F.transform(
         parts,
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             f.substr(F.lit(2), F.length(f) - 2),
         ).otherwise(f),
     )
+    # Most lines hold no quote at all: split them on the bare separator.
+    return F.when(F.instr(c, '"') == 0, F.split(c, sep_plain, -1)).otherwise(quoted)
 
 
 def has_encoding_damage(col: str | Column) -> Column:

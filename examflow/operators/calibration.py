@@ -1,69 +1,98 @@
 """Item calibration from scored answer sheets.
 
-Item parameters follow the Rasch (one-parameter logistic) model, fitted by
-joint maximum likelihood: alternating Newton steps for candidate abilities
-(grouped by sheet) and item difficulties (grouped by item), each a partially
-aggregated ``groupBy`` over the response table. Discrimination is the
-point-biserial correlation between the item and the rest of the sheet, from
-sums aggregated per item. Everything stays in Spark; the response table is
-checkpointed between rounds.
+Items follow the Rasch (one-parameter logistic) model: the chance that a
+candidate of ability ``theta`` answers an item of difficulty ``b`` correctly
+is ``1 / (1 + exp(b - theta))``. Parameters are fitted by alternating
+maximisation:
+
+* each sheet's ability is solved row-locally, with a few Newton steps written
+  as built-in higher-order functions over the sheet's arrays, given the
+  current difficulties;
+* each item's difficulty takes one Newton step from gradient sums aggregated
+  per item (partial aggregation, so only one row per item per task moves).
+
+Sheets are stored once, one row per sheet with arrays of item indexes and
+correctness, and never shuffled. The difficulties are a vector bounded by the
+answer keys (booklets times positions); it travels to the driver and back as
+an array literal between rounds. Discrimination is the point-biserial
+correlation of each item with the rest of the sheet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLIP = 6.0
 
 
-def _logit(p):
-    return F.log(p / (1 - p))
+def _clip(c: Column) -> Column:
+    return F.greatest(F.lit(-CLIP), F.least(F.lit(CLIP), c))
+
 
+def _clip_value(v: float) -> float:
+    return max(-CLIP, min(CLIP, v))
 
-def _clip(c):
-    return F.greatest(F.lit(-CLIP), F.least(F.lit(CLIP), c))
 
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
 
-def calibrate(responses: DataFrame, rounds: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Fit item difficulties and sheet abilities.
 
-    ``responses`` has one row per (sheet, item) with columns ``sheet`` (any
-    key), ``item_booklet``, ``item_position``, ``x`` (1 correct, 0 otherwise)
-    and ``score`` (the sheet's correct count) and ``length`` (items on the
-    sheet). Returns ``(items, abilities)``: items with p_correct, difficulty,
-    discrimination and sheets; abilities per sheet.
+def abilities(sheets: DataFrame, difficulties: list[float], steps: int = 3) -> DataFrame:
+    """Add ``theta``: each sheet's ability given the difficulties (row-local, no shuffle).
+
+    Each Newton step first materialises the sheet's probability array, then
+    sums it, so every element costs one ``exp``.
     """
-    item = ["item_booklet", "item_position"]
-    stats = responses.withColumn("rest", F.col("score") - F.col("x")).groupBy(*item).agg(
+    b = F.lit(difficulties)
+    n = F.size("marks")
+    out = sheets.withColumn("theta", _clip(F.log((F.col("score") + 0.5) / (n - F.col("score") + 0.5))))
+    for _ in range(steps):
+        theta = F.col("theta")
+        out = out.withColumn("_p", F.transform("items", lambda i: 1 / (1 + F.exp(F.get(b, i) - theta))))
+        g = F.col("score") - _sum(F.col("_p"))
+        h = _sum(F.transform("_p", lambda p: p * (1 - p)))
+        out = out.withColumn("theta", _clip(theta + g / F.greatest(h, F.lit(1e-6)))).drop("_p")
+    return out
+
+
+def item_statistics(sheets: DataFrame) -> DataFrame:
+    """Per item index: sheets, share correct and item-rest correlation."""
+    long = sheets.select("score", F.explode(F.arrays_zip("items", "marks")).alias("e"))
+    x = F.col("e.marks").cast("double")
+    return long.groupBy(F.col("e.items").alias("item")).agg(
         F.count(F.lit(1)).alias("sheets"),
-        F.avg("x").alias("p_correct"),
-        F.corr(F.col("x").cast("double"), F.col("rest").cast("double")).alias("discrimination"),
-    )
-    b = stats.select(*item, _clip(-_logit((F.col("p_correct") * F.col("sheets") + 0.5) / (F.col("sheets") + 1))).alias("b"))
-    theta = responses.groupBy("sheet").agg(F.first("score").alias("s"), F.first("length").alias("n")).select(
-        "sheet", _clip(_logit((F.col("s") + 0.5) / (F.col("n") + 1))).alias("theta")
+        F.avg(x).alias("p_correct"),
+        F.corr(x, (F.col("score") - F.col("e.marks")).cast("double")).alias("discrimination"),
     )
-    theta = theta.checkpoint(eager=True)
-    b = b.checkpoint(eager=True)
+
+
+def calibrate(sheets: DataFrame, n_items: int, rounds: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Fit difficulties for item indexes ``0..n_items-1`` and abilities per sheet.
+
+    ``sheets`` has one row per sheet with ``items`` (array of item indexes),
+    ``marks`` (array of 0/1, same length) and ``score`` (sum of marks).
+    Returns ``(items, sheets_with_theta)``; items has item, sheets, p_correct,
+    difficulty and discrimination.
+    """
+    stats = item_statistics(sheets).checkpoint(eager=True)
+    b = [0.0] * n_items
+    for r in stats.collect():
+        p = (r["p_correct"] * r["sheets"] + 0.5) / (r["sheets"] + 1)
+        b[r["item"]] = _clip_value(-math.log(p / (1 - p)))
     for _ in range(rounds):
-        joined = responses.join(theta, "sheet").join(F.broadcast(b), item)
-        p = 1 / (1 + F.exp(F.col("b") - F.col("theta")))
-        step = joined.select("sheet", *item, (F.col("x") - p).alias("r"), (p * (1 - p)).alias("w"))
-        theta = (
-            step.groupBy("sheet").agg(F.sum("r").alias("g"), F.sum("w").alias("h"))
-            .join(theta, "sheet")
-            .select("sheet", _clip(F.col("theta") + F.col("g") / F.greatest(F.col("h"), F.lit(1e-6))).alias("theta"))
-            .checkpoint(eager=True)
-        )
-        b = (
-            step.groupBy(*item).agg(F.sum("r").alias("g"), F.sum("w").alias("h"))
-            .join(b, item)
-            .select(*item, _clip(F.col("b") - F.col("g") / F.greatest(F.col("h"), F.lit(1e-6))).alias("b"))
-        )
-        b = b.checkpoint(eager=True)
-    items = stats.join(b, item).select(
-        F.col("item_booklet"), F.col("item_position"), "sheets", "p_correct",
-        F.col("b").alias("difficulty"), "discrimination",
-    )
-    return items, theta
+        fitted = abilities(sheets, b)
+        bv = F.lit(b)
+        long = fitted.select("theta", F.explode(F.arrays_zip("items", "marks")).alias("e"))
+        p = 1 / (1 + F.exp(F.get(bv, F.col("e.items")) - F.col("theta")))
+        grads = long.groupBy(F.col("e.items").alias("item")).agg(
+            F.sum(F.col("e.marks") - p).alias("g"), F.sum(p * (1 - p)).alias("h")
+        ).collect()
+        for r in grads:
+            b[r["item"]] = _clip_value(b[r["item"]] - r["g"] / max(r["h"], 1e-6))
+    spark = sheets.sparkSession
+    difficulty = spark.createDataFrame([(i, float(v)) for i, v in enumerate(b)], "item int, difficulty double")
+    items = stats.join(difficulty, "item").select("item", "sheets", "p_correct", "difficulty", "discrimination")
+    return items, abilities(sheets, b)

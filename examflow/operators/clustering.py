@@ -1,9 +1,10 @@
 """k-means over a small table of profiles, with a deterministic start.
 
-Points stay in Spark; each round assigns points to the nearest centre with a
-built-in expression (centres are literals) and moves the centres with one
-aggregate. Only the k centres travel to the driver between rounds. Points are
-checkpointed to the reliable checkpoint folder every round.
+Points stay in Spark; each round is one job that assigns every point to the
+nearest of the current centres (literals in a built-in expression), compares
+with the assignment to the previous centres, and averages the members of each
+cluster. Only the k centres and a change count travel to the driver, and the
+plan does not grow from round to round.
 """
 
 from __future__ import annotations
@@ -23,16 +24,22 @@ def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    return F.sqrt(sum(((F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)), F.lit(0.0)))
+def _distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    return F.array(
+        *[
+            F.sqrt(sum(((F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)), F.lit(0.0)))
+            for centre in centres
+        ]
+    )
+
+
+def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Index of the nearest centre; ties go to the lower index."""
+    d = _distances(features, centres)
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def kmeans(
-    points: DataFrame,
-    features: Sequence[str],
-    centres: list[list[float]],
-    max_rounds: int = 100,
-) -> DataFrame:
+def kmeans(points: DataFrame, features: Sequence[str], centres: list[list[float]], max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means from the given initial centres.
 
     Ties go to the lower cluster number; an empty cluster keeps its centre;
@@ -40,18 +47,23 @@ def kmeans(
     Returns the points with ``cluster`` (int) and ``distance`` to the final centre.
     """
     k = len(centres)
-    previous = points.withColumn("cluster", F.lit(-1))
+    # Profiles are one row per group (bounded by the municipality list): keep
+    # them in one partition so each round is a single one-task stage.
+    points = points.coalesce(1)
+    previous: list[list[float]] | None = None
     for _ in range(max_rounds):
-        dists = F.array(*[_distance(features, c) for c in centres])
-        assigned = previous.withColumnRenamed("cluster", "previous_cluster").withColumn(
-            "cluster", (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
+        cluster = _nearest(features, centres)
+        changed = F.lit(1) if previous is None else (cluster != _nearest(features, previous)).cast("int")
+        rows = (
+            points.select(cluster.alias("cluster"), changed.alias("changed"), *features)
+            .groupBy("cluster")
+            .agg(F.sum("changed").alias("changed"), *[F.avg(f).alias(f) for f in features])
+            .collect()
         )
-        assigned = assigned.checkpoint(eager=True)
-        changed = assigned.where(F.col("cluster") != F.col("previous_cluster")).limit(1).count()
-        moved = {r["cluster"]: [r[f] for f in features] for r in assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()}
-        centres = [moved.get(i, centres[i]) for i in range(k)]
-        previous = assigned.drop("previous_cluster")
-        if changed == 0:
+        moved = {r["cluster"]: [r[f] for f in features] for r in rows}
+        previous, centres = centres, [moved.get(i, centres[i]) for i in range(k)]
+        if sum(r["changed"] for r in rows) == 0:
             break
-    final = F.array(*[_distance(features, c) for c in centres])
-    return previous.withColumn("distance", F.element_at(final, F.col("cluster") + 1))
+    cluster = _nearest(features, previous)
+    final = _distances(features, centres)
+    return points.withColumn("cluster", cluster).withColumn("distance", F.element_at(final, F.col("cluster") + 1))

@@ -243,25 +243,40 @@ FROM answer_keys k LEFT JOIN per USING (SG_AREA, CO_PROVA)
 """
 
 
-def item_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (sheet, compared position): correctness, the sheet's score and length."""
+def sheet_arrays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int], int]:
+    """One row per distinct sheet with its item indexes and 0/1 correctness arrays.
+
+    Item ``i`` is position ``p`` of the booklet ranked ``r`` among the answer
+    keys: ``i = r * width + p - 1``. Returns the sheets, the ordered booklet
+    codes and the width (longest key).
+    """
+    keys = _keys(spark, data_dir).select("CO_PROVA", F.length("TX_GABARITO").alias("n"))
+    shape = keys.agg(F.array_sort(F.collect_list("CO_PROVA")).alias("codes"), F.max("n").alias("width")).first()
+    codes, width = list(shape["codes"] or []), int(shape["width"] or 0)
     s = distinct_sheets(spark, data_dir)
     a, k = F.col("answers"), F.col("TX_GABARITO")
     n = F.least(F.length(a), F.length(k))
-    scored = s.select(
-        F.struct("NU_INSCRICAO", "area", "CO_PROVA", "answers").alias("sheet"),
-        "CO_PROVA", "answers", "TX_GABARITO",
-        correct_count(a, k).alias("score"), n.alias("length"),
-    ).where(F.col("length") > 0)
-    exploded = scored.select("*", F.explode(F.sequence(F.lit(1), F.col("length"))).alias("pos"))
-    return exploded.select(
-        "sheet",
-        F.col("CO_PROVA").alias("item_booklet"),
-        F.col("pos").alias("item_position"),
-        (F.substring(a, F.col("pos"), 1) == F.substring(k, F.col("pos"), 1)).cast("int").alias("x"),
-        "score",
-        "length",
+    base = (F.array_position(F.lit(codes), F.col("CO_PROVA")) - 1) * width
+    positions = F.sequence(F.lit(1), n)
+    sheets = s.where(n > 0).select(
+        "NU_INSCRICAO", "area", "CO_PROVA", "answers",
+        F.transform(positions, lambda i: (base + i - 1).cast("int")).alias("items"),
+        F.transform(positions, lambda i: (F.substring(a, i, 1) == F.substring(k, i, 1)).cast("int")).alias("marks"),
+    ).withColumn("score", F.aggregate("marks", F.lit(0), lambda acc, x: acc + x))
+    return sheets, codes, width
+
+
+def _calibrated(spark: SparkSession, data_dir: str):
+    checkpoint_root(spark)
+    sheets, codes, width = sheet_arrays(spark, data_dir)
+    sheets = sheets.checkpoint(eager=True)
+    items, fitted = calibrate(sheets, max(len(codes) * width, 1))
+    booklets = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "rank int, CO_PROVA int")
+    items = items.withColumn("rank", (F.col("item") / width).cast("int")).join(F.broadcast(booklets), "rank").select(
+        "CO_PROVA", ((F.col("item") % width) + 1).cast("int").alias("position"),
+        "sheets", "p_correct", "difficulty", "discrimination",
     )
+    return items, fitted
 
 
 def item_response_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,18 +285,11 @@ def item_response_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     Candidate abilities per area are fitted alongside; see
     :func:`candidate_abilities` for that table.
     """
-    checkpoint_root(spark)
-    items, _ = calibrate(item_responses(spark, data_dir))
-    return items.select(
-        F.col("item_booklet").alias("CO_PROVA"), F.col("item_position").cast("int").alias("position"),
-        "sheets", "p_correct", "difficulty", "discrimination",
-    )
+    items, _ = _calibrated(spark, data_dir)
+    return items
 
 
 def candidate_abilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted ability (logits) per registration and area, averaged over its sheets."""
-    checkpoint_root(spark)
-    _, theta = calibrate(item_responses(spark, data_dir))
-    return theta.groupBy(F.col("sheet.NU_INSCRICAO").alias("NU_INSCRICAO"), F.col("sheet.area").alias("area")).agg(
-        F.avg("theta").alias("ability")
-    )
+    _, fitted = _calibrated(spark, data_dir)
+    return fitted.groupBy("NU_INSCRICAO", "area").agg(F.avg("theta").alias("ability"))

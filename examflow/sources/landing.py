@@ -83,16 +83,17 @@ def bind_fields(lines: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> D
         pos = F.array_position(F.col("header"), name)
         return F.nullif(F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int"))), F.lit("")).alias(name)
 
-    return joined.select(
-        "file_name",
-        "line_no",
-        "line",
+    bound = F.struct(
         blank.alias("blank"),
         field_count.alias("field_count"),
         header_count.alias("header_count"),
         (~blank & (field_count == header_count)).alias("accepted"),
         *[field(c) for c in columns],
     )
+    # A one-row generator binds all fields from one evaluation of the split.
+    # It also stops later filters on bound columns from being pushed below it,
+    # which would substitute the split into the predicate once per reference.
+    return joined.select("file_name", "line_no", "line", F.inline(F.array(bound)))
 
 
 def scan_text(lines: DataFrame) -> DataFrame:
