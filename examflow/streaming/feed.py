@@ -68,7 +68,9 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     )
 
 
-def run_feed(spark: SparkSession, folder: str, pattern: str, checkpoint: str, on_new_events) -> None:
+def run_feed(
+    spark: SparkSession, folder: str, pattern: str, checkpoint: str, on_new_events, files_per_batch: int | None = None
+) -> None:
     """Run the feed once over what is available, calling ``on_new_events(events, batch_id)``.
 
     ``events`` holds, for each event id first seen in the batch, its earliest
@@ -80,7 +82,8 @@ def run_feed(spark: SparkSession, folder: str, pattern: str, checkpoint: str, on
         fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("e.*")
         on_new_events(fresh, batch_id)
 
-    run_available(first_arrivals(feed_source(spark, folder, pattern)), "update", per_batch, checkpoint)
+    stream = first_arrivals(feed_source(spark, folder, pattern, files_per_batch))
+    run_available(stream, "update", per_batch, checkpoint)
 
 
 def _delta_writer(path: str, build):
@@ -90,16 +93,20 @@ def _delta_writer(path: str, build):
     return write
 
 
-def dedupe_feed(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def dedupe_feed(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Append each event once, from its earliest arrival, to an event log; return the log."""
     log = f"{root}/events"
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/events", _delta_writer(log, lambda e: e))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/events", _delta_writer(log, lambda e: e), files_per_batch)
     return spark.read.parquet(log).drop("batch_id")
 
 
 # --- windowed counts ---------------------------------------------------------------
 
-def hourly_counts(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def hourly_counts(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Distinct events and registrations per UTC hour of event time and event type."""
     log = f"{root}/hourly"
 
@@ -109,7 +116,7 @@ def hourly_counts(spark: SparkSession, folder: str, pattern: str, root: str) ->
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "NU_INSCRICAO", "events"
         )
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/hourly", _delta_writer(log, build))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/hourly", _delta_writer(log, build), files_per_batch)
     return (
         spark.read.parquet(log)
         .groupBy("window_start", "window_end", "event_type")
@@ -117,7 +124,9 @@ def hourly_counts(spark: SparkSession, folder: str, pattern: str, root: str) ->
     )
 
 
-def daily_type_counts(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def daily_type_counts(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Distinct events per UTC day, one column per event type plus the total."""
     log = f"{root}/daily"
     t = F.col("event_type")
@@ -127,13 +136,15 @@ def daily_type_counts(spark: SparkSession, folder: str, pattern: str, root: str)
             *[F.count_if(t == name).alias(name) for name in EVENT_TYPES], F.count(F.lit(1)).alias("total")
         )
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/daily", _delta_writer(log, build))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/daily", _delta_writer(log, build), files_per_batch)
     return spark.read.parquet(log).groupBy("event_date").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in [*EVENT_TYPES, "total"]]
     )
 
 
-def accommodation_counts(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def accommodation_counts(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Events and registrations naming each requested accommodation kind."""
     log = f"{root}/requests"
 
@@ -143,7 +154,7 @@ def accommodation_counts(spark: SparkSession, folder: str, pattern: str, root: s
             F.count(F.lit(1)).alias("events")
         )
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/requests", _delta_writer(log, build))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/requests", _delta_writer(log, build), files_per_batch)
     return spark.read.parquet(log).groupBy("request").agg(
         F.sum("events").cast("bigint").alias("events"), F.count_distinct("NU_INSCRICAO").alias("registrations")
     )
@@ -159,10 +170,12 @@ def lateness_partials(events: DataFrame) -> DataFrame:
     )
 
 
-def lateness_by_day(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def lateness_by_day(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Per UTC day of event time: events, late over 1 hour / 1 day, largest lag in whole seconds."""
     log = f"{root}/lateness"
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/lateness", _delta_writer(log, lateness_partials))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/lateness", _delta_writer(log, lateness_partials), files_per_batch)
     return spark.read.parquet(log).groupBy("event_date").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.sum("late_1h").cast("bigint").alias("late_1h"),
@@ -203,7 +216,9 @@ def merge_state_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def registration_state(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def registration_state(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """One current-state row per registration, upserted as events arrive.
 
     Each batch writes one partial state per registration it touches; the
@@ -212,11 +227,14 @@ def registration_state(spark: SparkSession, folder: str, pattern: str, root: str
     whatever the arrival order.
     """
     log = f"{root}/state"
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/state", _delta_writer(log, _state_partials))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/state", _delta_writer(log, _state_partials), files_per_batch)
     return merge_state_partials(spark.read.parquet(log))
 
 
-def orphan_events(spark: SparkSession, folder: str, pattern: str, known_ids: DataFrame, root: str) -> DataFrame:
+def orphan_events(
+    spark: SparkSession, folder: str, pattern: str, known_ids: DataFrame, root: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Feed registrations with no exam record, with their activity.
 
     Per batch, the candidates table is probed only for the batch's ids (a
@@ -234,7 +252,7 @@ def orphan_events(spark: SparkSession, folder: str, pattern: str, known_ids: Dat
             F.collect_set("event_type").alias("types"),
         )
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/orphans", _delta_writer(log, build))
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/orphans", _delta_writer(log, build), files_per_batch)
     return spark.read.parquet(log).groupBy("NU_INSCRICAO").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.min("first_event").alias("first_event"),
@@ -264,7 +282,9 @@ def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
     ).drop("session")
 
 
-def activity_sessions(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def activity_sessions(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Maintain activity sessions; each micro-batch re-sessionizes only the registrations it touches.
 
     New events are appended to an event log; the batch then rebuilds the
@@ -284,7 +304,7 @@ def activity_sessions(spark: SparkSession, folder: str, pattern: str, root: str)
         sessions = sessionize(logged.join(touched, "NU_INSCRICAO", "left_semi"))
         sessions.write.mode("overwrite").parquet(f"{sessions_log}/batch_id={batch_id}")
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/sessions", on_new)
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/sessions", on_new, files_per_batch)
     log = spark.read.parquet(sessions_log)
     last = log.groupBy("NU_INSCRICAO").agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, ["NU_INSCRICAO", "batch_id"], "left_semi").select(

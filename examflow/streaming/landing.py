@@ -37,7 +37,9 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(NAME).agg(*aggs).where((F.col("count_m") > 0) & (F.col("count_f") > 0))
 
 
-def landing_summary_stream(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
+def landing_summary_stream(
+    spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the stream over landed line files and return the published summary."""
     partials_path, summary_path = f"{root}/partials", f"{root}/municipality_summary"
 
@@ -46,5 +48,5 @@ def landing_summary_stream(spark: SparkSession, folder: str, pattern: str, root:
         current = summary_from_partials(spark.read.parquet(partials_path).where(F.col("batch_id") <= batch_id))
         current.write.mode("overwrite").parquet(summary_path)
 
-    run_available(feed_source(spark, folder, pattern), "append", per_batch, f"{root}/_checkpoints/landing")
+    run_available(feed_source(spark, folder, pattern, files_per_batch), "append", per_batch, f"{root}/_checkpoints/landing")
     return spark.read.parquet(summary_path)
