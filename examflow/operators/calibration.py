@@ -1,98 +1,143 @@
-"""Item calibration from scored answer sheets.
-
-Items follow the Rasch (one-parameter logistic) model: the chance that a
-candidate of ability ``theta`` answers an item of difficulty ``b`` correctly
-is ``1 / (1 + exp(b - theta))``. Parameters are fitted by alternating
-maximisation:
-
-* each sheet's ability is solved row-locally, with a few Newton steps written
-  as built-in higher-order functions over the sheet's arrays, given the
-  current difficulties;
-* each item's difficulty takes one Newton step from gradient sums aggregated
-  per item (partial aggregation, so only one row per item per task moves).
-
-Sheets are stored once, one row per sheet with arrays of item indexes and
-correctness, and never shuffled. The difficulties are a vector bounded by the
-answer keys (booklets times positions); it travels to the driver and back as
-an array literal between rounds. Discrimination is the point-biserial
-correlation of each item with the rest of the sheet.
+"""Item calibration from answer sheets (Rasch model).
+
+The chance that a candidate of ability ``theta`` answers an item of difficulty
+``b`` correctly is ``1 / (1 + exp(b - theta))``. Parameters are fitted by
+alternating maximisation: given the difficulties, every sheet's ability is
+solved locally with a few Newton steps; then every item's difficulty takes a
+Newton step from gradient sums over all sheets.
+
+Spark partitions the sheets (stored once, never shuffled) and merges per-item
+sums with a partially aggregated ``groupBy``; inside each task the numeric
+kernel runs vectorised over an Arrow batch (``mapInPandas``), turning the
+batch's answer strings into matrices. The difficulty vector is bounded by the
+answer keys (booklets times positions) and is shipped to the tasks each round.
+Discrimination is the point-biserial correlation between an item and the rest
+of the sheet.
+
+Sheets need columns ``answers``, ``key`` (the booklet's answer key) and
+``base`` (index of the booklet's first item); item ``base + p - 1`` is
+position ``p``. Positions are compared up to the shorter of the two strings.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CLIP = 6.0
-
-
-def _clip(c: Column) -> Column:
-    return F.greatest(F.lit(-CLIP), F.least(F.lit(CLIP), c))
-
-
-def _clip_value(v: float) -> float:
-    return max(-CLIP, min(CLIP, v))
-
+from examflow.session import materialize
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def abilities(sheets: DataFrame, difficulties: list[float], steps: int = 3) -> DataFrame:
-    """Add ``theta``: each sheet's ability given the difficulties (row-local, no shuffle).
-
-    Each Newton step first materialises the sheet's probability array, then
-    sums it, so every element costs one ``exp``.
-    """
-    b = F.lit(difficulties)
-    n = F.size("marks")
-    out = sheets.withColumn("theta", _clip(F.log((F.col("score") + 0.5) / (n - F.col("score") + 0.5))))
-    for _ in range(steps):
-        theta = F.col("theta")
-        out = out.withColumn("_p", F.transform("items", lambda i: 1 / (1 + F.exp(F.get(b, i) - theta))))
-        g = F.col("score") - _sum(F.col("_p"))
-        h = _sum(F.transform("_p", lambda p: p * (1 - p)))
-        out = out.withColumn("theta", _clip(theta + g / F.greatest(h, F.lit(1e-6)))).drop("_p")
-    return out
-
-
-def item_statistics(sheets: DataFrame) -> DataFrame:
-    """Per item index: sheets, share correct and item-rest correlation."""
-    long = sheets.select("score", F.explode(F.arrays_zip("items", "marks")).alias("e"))
-    x = F.col("e.marks").cast("double")
-    return long.groupBy(F.col("e.items").alias("item")).agg(
-        F.count(F.lit(1)).alias("sheets"),
-        F.avg(x).alias("p_correct"),
-        F.corr(x, (F.col("score") - F.col("e.marks")).cast("double")).alias("discrimination"),
+CLIP = 6.0
+NEWTON_STEPS = 4
+
+
+def _matrix(texts: pd.Series, width: int) -> np.ndarray:
+    raw = b"".join(t.encode("ascii", "replace")[:width].ljust(width, b"\0") for t in texts)
+    return np.frombuffer(raw, dtype=np.uint8).reshape(len(texts), width)
+
+
+def _batch_arrays(pdf: pd.DataFrame, width: int):
+    answers, key = _matrix(pdf["answers"], width), _matrix(pdf["key"], width)
+    n = np.minimum(pdf["answers"].str.len().to_numpy(), pdf["key"].str.len().to_numpy())
+    valid = np.arange(width)[None, :] < n[:, None]
+    marks = ((answers == key) & valid).astype(np.float64)
+    items = pdf["base"].to_numpy()[:, None] + np.arange(width)[None, :]
+    return marks, valid, np.where(valid, items, 0)
+
+
+def _abilities(marks: np.ndarray, valid: np.ndarray, items: np.ndarray, b: np.ndarray) -> np.ndarray:
+    score, n = marks.sum(1), valid.sum(1)
+    theta = np.clip(np.log((score + 0.5) / (n - score + 0.5)), -CLIP, CLIP)
+    bi = b[items]
+    for _ in range(NEWTON_STEPS):
+        p = valid / (1 + np.exp(bi - theta[:, None]))
+        theta = np.clip(theta + (score - p.sum(1)) / np.maximum((p * (1 - p)).sum(1), 1e-6), -CLIP, CLIP)
+    return theta
+
+
+def _gradients(width: int, b: np.ndarray):
+    def run(batches):
+        for pdf in batches:
+            marks, valid, items = _batch_arrays(pdf, width)
+            theta = _abilities(marks, valid, items, b)
+            p = 1 / (1 + np.exp(b[items] - theta[:, None]))
+            it = items[valid]
+            g = np.bincount(it, weights=(marks - p)[valid], minlength=len(b))
+            h = np.bincount(it, weights=(p * (1 - p))[valid], minlength=len(b))
+            used = np.nonzero(np.bincount(it, minlength=len(b)))[0]
+            yield pd.DataFrame({"item": used.astype("int32"), "g": g[used], "h": h[used]})
+
+    return run
+
+
+def _statistics(width: int, n_items: int):
+    def run(batches):
+        for pdf in batches:
+            marks, valid, items = _batch_arrays(pdf, width)
+            rest = marks.sum(1)[:, None] - marks
+            it = items[valid]
+            x, r = marks[valid], rest[valid]
+            sums = {name: np.bincount(it, weights=w, minlength=n_items)
+                    for name, w in (("sx", x), ("sr", r), ("sxx", x * x), ("srr", r * r), ("sxr", x * r))}
+            count = np.bincount(it, minlength=n_items)
+            used = np.nonzero(count)[0]
+            yield pd.DataFrame({"item": used.astype("int32"), "n": count[used].astype("int64"),
+                                **{k: v[used] for k, v in sums.items()}})
+
+    return run
+
+
+def item_statistics(sheets: DataFrame, width: int, n_items: int) -> DataFrame:
+    """Per item: sheets, share correct and item-rest correlation (NULL when undefined)."""
+    parts = sheets.select("answers", "key", "base").mapInPandas(
+        _statistics(width, n_items), "item int, n long, sx double, sr double, sxx double, srr double, sxr double"
+    )
+    s = parts.groupBy("item").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sr", "sxx", "srr", "sxr"]])
+    n, sx, sr = F.col("n"), F.col("sx"), F.col("sr")
+    cov = n * F.col("sxr") - sx * sr
+    var = (n * F.col("sxx") - sx * sx) * (n * F.col("srr") - sr * sr)
+    return s.select(
+        "item", n.alias("sheets"), (sx / n).alias("p_correct"),
+        F.when(var > 0, cov / F.sqrt(var)).alias("discrimination"),
     )
 
 
-def calibrate(sheets: DataFrame, n_items: int, rounds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Fit difficulties for item indexes ``0..n_items-1`` and abilities per sheet.
+def calibrate(sheets: DataFrame, keys: Sequence[str], width: int, n_items: int, rounds: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Fit difficulties for items ``0..n_items-1`` and an ability per sheet.
 
-    ``sheets`` has one row per sheet with ``items`` (array of item indexes),
-    ``marks`` (array of 0/1, same length) and ``score`` (sum of marks).
-    Returns ``(items, sheets_with_theta)``; items has item, sheets, p_correct,
-    difficulty and discrimination.
+    Returns ``(items, abilities)``: items with item, sheets, p_correct,
+    difficulty (logits) and discrimination; abilities with ``keys`` and theta.
     """
-    stats = item_statistics(sheets).checkpoint(eager=True)
-    b = [0.0] * n_items
-    for r in stats.collect():
+    stats = materialize(item_statistics(sheets, width, n_items), "item_statistics")
+    b = np.zeros(n_items)
+    for r in stats.select("item", "sheets", "p_correct").collect():
         p = (r["p_correct"] * r["sheets"] + 0.5) / (r["sheets"] + 1)
-        b[r["item"]] = _clip_value(-math.log(p / (1 - p)))
+        b[r["item"]] = np.clip(-np.log(p / (1 - p)), -CLIP, CLIP)
     for _ in range(rounds):
-        fitted = abilities(sheets, b)
-        bv = F.lit(b)
-        long = fitted.select("theta", F.explode(F.arrays_zip("items", "marks")).alias("e"))
-        p = 1 / (1 + F.exp(F.get(bv, F.col("e.items")) - F.col("theta")))
-        grads = long.groupBy(F.col("e.items").alias("item")).agg(
-            F.sum(F.col("e.marks") - p).alias("g"), F.sum(p * (1 - p)).alias("h")
-        ).collect()
+        grads = (
+            sheets.select("answers", "key", "base")
+            .mapInPandas(_gradients(width, b.copy()), "item int, g double, h double")
+            .groupBy("item").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+            .collect()
+        )
         for r in grads:
-            b[r["item"]] = _clip_value(b[r["item"]] - r["g"] / max(r["h"], 1e-6))
+            b[r["item"]] = np.clip(b[r["item"]] - r["g"] / max(r["h"], 1e-6), -CLIP, CLIP)
     spark = sheets.sparkSession
     difficulty = spark.createDataFrame([(i, float(v)) for i, v in enumerate(b)], "item int, difficulty double")
     items = stats.join(difficulty, "item").select("item", "sheets", "p_correct", "difficulty", "discrimination")
-    return items, abilities(sheets, b)
+    final = b.copy()
+    key_fields = [f for f in sheets.schema.fields if f.name in keys]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields) + ", theta double"
+
+    def fitted(batches):
+        for pdf in batches:
+            marks, valid, items_idx = _batch_arrays(pdf, width)
+            out = pdf[list(keys)].copy()
+            out["theta"] = _abilities(marks, valid, items_idx, final)
+            yield out
+
+    columns = list(dict.fromkeys([*keys, "answers", "key", "base"]))
+    return items, sheets.select(*columns).mapInPandas(fitted, schema)

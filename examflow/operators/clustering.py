@@ -1,10 +1,11 @@
 """k-means over a small table of profiles, with a deterministic start.
 
-Points stay in Spark; each round is one job that assigns every point to the
-nearest of the current centres (literals in a built-in expression), compares
-with the assignment to the previous centres, and averages the members of each
-cluster. Only the k centres and a change count travel to the driver, and the
-plan does not grow from round to round.
+Points stay in Spark; each round is one global aggregate that assigns every
+point to the nearest of the current centres (literals in a built-in
+expression), counts points whose assignment changed from the previous
+centres, and averages the members of each cluster. Only the k centres and a
+change count travel to the driver, and the plan does not grow from round to
+round.
 """
 
 from __future__ import annotations
@@ -24,21 +25,31 @@ def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _distances(features: Sequence[str], centres: Column, k: int) -> Column:
+    """Distances to ``k`` centres held in one flat array (centre-major).
+
+    Centres travel as an array literal, which generated code holds by
+    reference, so every round reuses the same compiled code.
+    """
+    d = len(features)
     return F.array(
         *[
-            F.sqrt(sum(((F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)), F.lit(0.0)))
-            for centre in centres
+            F.sqrt(sum(((F.col(f) - F.get(centres, j * d + i)) ** 2 for i, f in enumerate(features)), F.lit(0.0)))
+            for j in range(k)
         ]
     )
 
 
-def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _nearest(features: Sequence[str], centres: Column, k: int) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
-    d = _distances(features, centres)
+    d = _distances(features, centres, k)
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
+def _flat(centres: Sequence[Sequence[float]]) -> Column:
+    return F.lit([float(v) for c in centres for v in c])
+
+
 def kmeans(points: DataFrame, features: Sequence[str], centres: list[list[float]], max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means from the given initial centres.
 
@@ -52,18 +63,22 @@ def kmeans(points: DataFrame, features: Sequence[str], centres: list[list[float]
     points = points.coalesce(1)
     previous: list[list[float]] | None = None
     for _ in range(max_rounds):
-        cluster = _nearest(features, centres)
-        changed = F.lit(1) if previous is None else (cluster != _nearest(features, previous)).cast("int")
-        rows = (
-            points.select(cluster.alias("cluster"), changed.alias("changed"), *features)
-            .groupBy("cluster")
-            .agg(F.sum("changed").alias("changed"), *[F.avg(f).alias(f) for f in features])
-            .collect()
-        )
-        moved = {r["cluster"]: [r[f] for f in features] for r in rows}
-        previous, centres = centres, [moved.get(i, centres[i]) for i in range(k)]
-        if sum(r["changed"] for r in rows) == 0:
+        changed = F.lit(1) if previous is None else (
+            _nearest(features, _flat(centres), k) != _nearest(features, _flat(previous), k)
+        ).cast("int")
+        assigned = points.select(_nearest(features, _flat(centres), k).alias("cluster"), changed.alias("changed"), *features)
+        aggs = [F.sum("changed").alias("changed")]
+        for j in range(k):
+            member = F.col("cluster") == j
+            aggs += [F.avg(F.when(member, F.col(f))).alias(f"c{j}_{i}") for i, f in enumerate(features)]
+        row = assigned.agg(*aggs).first()
+        previous = centres
+        centres = [
+            [row[f"c{j}_{i}"] for i in range(len(features))] if row[f"c{j}_0"] is not None else centres[j]
+            for j in range(k)
+        ]
+        if (row["changed"] or 0) == 0:
             break
-    cluster = _nearest(features, previous)
-    final = _distances(features, centres)
+    cluster = _nearest(features, _flat(previous), k)
+    final = _distances(features, _flat(centres), k)
     return points.withColumn("cluster", cluster).withColumn("distance", F.element_at(final, F.col("cluster") + 1))

@@ -4,12 +4,15 @@ Nodes are linked when they share a group (for instance, registrations sharing
 an identical answer string). Instead of emitting all pairs inside a group,
 which is quadratic in the group size, labels travel along the star edges
 node -> group -> node: each round a group takes the smallest label of its
-members and each node the smallest label of its groups. After the rounds
-converge, every node carries the smallest node id of its component.
-
-Each round is two partially aggregated ``min`` shuffles; the labels are
-checkpointed to the session's reliable checkpoint folder every round, so
-lineage stays short and a lost executor only recomputes one round.
+members and each node the smallest label of its groups. A pointer-jumping
+step then lets every node adopt its label's own label, which collapses long
+chains, so the number of rounds grows with the logarithm of the diameter.
+When no label changes, every node carries the smallest node id of its
+component.
+
+Each round is a few partially aggregated ``min`` shuffles over the edges; the
+labels are written to the shared checkpoint folder every round, so lineage
+stays short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examflow.session import materialize
+
 
 def connected_components(
     edges: DataFrame, node: str, groups: Sequence[str], max_rounds: int = 100
@@ -29,14 +34,20 @@ def connected_components(
     Raises if the labels have not converged after ``max_rounds``.
     """
     groups = list(groups)
-    edges = edges.select(node, *groups).distinct().checkpoint(eager=True)
-    labels = edges.groupBy(node).agg(F.min(node).alias("label")).checkpoint(eager=True)
+    edges = materialize(edges.select(node, *groups).distinct(), "component_edges")
+    labels = edges.select(node).distinct().withColumn("label", F.col(node))
     for _ in range(max_rounds):
         group_label = edges.join(labels, node).groupBy(*groups).agg(F.min("label").alias("glabel"))
-        new = edges.join(group_label, groups).groupBy(node).agg(F.min("glabel").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        hop = edges.join(group_label, groups).groupBy(node).agg(F.min("glabel").alias("hop"))
+        parent = labels.select(F.col(node).alias("hop"), F.col("label").alias("jump"))
+        new = (
+            hop.join(parent, "hop", "left")
+            .join(labels.withColumnRenamed("label", "old"), node)
+            .select(node, F.least("hop", "jump", "old").alias("label"), "old")
+        )
+        new = materialize(new.withColumn("changed", F.col("label") != F.col("old")), "component_labels")
+        labels = new.select(node, "label")
+        if new.where("changed").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examflow.session import materialize
+
 
 def _misra_gries(column: str, k: int):
     def summarize(batches):
@@ -45,10 +47,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     """
     k = math.ceil(2 / error)  # per-value error <= N / (k + 1) < error * N / 2
     summaries = df.select(column).mapInPandas(_misra_gries(column, k), "value long, count double, total long")
-    # At most k rows per task: small enough to checkpoint and scan twice.
-    merged = (
-        summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-        .checkpoint(eager=True)
+    # At most k rows per task: small enough to stage and scan twice.
+    merged = materialize(
+        summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("total").alias("total")), "heavy_hitters"
     )
     n = merged.agg(F.sum("total")).first()[0] or 0
     slack = error / 2

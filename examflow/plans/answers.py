@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from examflow.functions.answers import correct_count, count_char, mark_count
 from examflow.operators.calibration import calibrate
 from examflow.operators.components import connected_components, with_component_size
-from examflow.session import checkpoint_root
+from examflow.session import checkpoint_root, materialize
 from examflow.tables import broadcast_if_small, read_table
 
 AREAS = ["CN", "CH", "LC", "MT"]
@@ -243,34 +243,37 @@ FROM answer_keys k LEFT JOIN per USING (SG_AREA, CO_PROVA)
 """
 
 
-def sheet_arrays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int], int]:
-    """One row per distinct sheet with its item indexes and 0/1 correctness arrays.
+SHEET_KEY = ["NU_INSCRICAO", "area", "CO_PROVA", "answers"]
 
-    Item ``i`` is position ``p`` of the booklet ranked ``r`` among the answer
-    keys: ``i = r * width + p - 1``. Returns the sheets, the ordered booklet
-    codes and the width (longest key).
+
+def calibration_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int], int]:
+    """Distinct sheets with their key and the index of their booklet's first item.
+
+    Item ``r * width + p - 1`` is position ``p`` of the booklet ranked ``r``
+    among the answer keys. Returns the sheets (spread over the shuffle
+    partitions and checkpointed), the ordered booklet codes and the width.
     """
     keys = _keys(spark, data_dir).select("CO_PROVA", F.length("TX_GABARITO").alias("n"))
     shape = keys.agg(F.array_sort(F.collect_list("CO_PROVA")).alias("codes"), F.max("n").alias("width")).first()
     codes, width = list(shape["codes"] or []), int(shape["width"] or 0)
-    s = distinct_sheets(spark, data_dir)
-    a, k = F.col("answers"), F.col("TX_GABARITO")
-    n = F.least(F.length(a), F.length(k))
-    base = (F.array_position(F.lit(codes), F.col("CO_PROVA")) - 1) * width
-    positions = F.sequence(F.lit(1), n)
-    sheets = s.where(n > 0).select(
-        "NU_INSCRICAO", "area", "CO_PROVA", "answers",
-        F.transform(positions, lambda i: (base + i - 1).cast("int")).alias("items"),
-        F.transform(positions, lambda i: (F.substring(a, i, 1) == F.substring(k, i, 1)).cast("int")).alias("marks"),
-    ).withColumn("score", F.aggregate("marks", F.lit(0), lambda acc, x: acc + x))
-    return sheets, codes, width
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sheets = (
+        distinct_sheets(spark, data_dir)
+        .where((F.length("answers") > 0) & (F.length("TX_GABARITO") > 0))
+        .select(
+            *SHEET_KEY,
+            F.col("TX_GABARITO").alias("key"),
+            ((F.array_position(F.lit(codes), F.col("CO_PROVA")) - 1) * width).cast("int").alias("base"),
+        )
+        .repartition(parts)
+    )
+    return materialize(sheets, "calibration_sheets"), codes, width
 
 
 def _calibrated(spark: SparkSession, data_dir: str):
     checkpoint_root(spark)
-    sheets, codes, width = sheet_arrays(spark, data_dir)
-    sheets = sheets.checkpoint(eager=True)
-    items, fitted = calibrate(sheets, max(len(codes) * width, 1))
+    sheets, codes, width = calibration_sheets(spark, data_dir)
+    items, fitted = calibrate(sheets, SHEET_KEY, width, max(len(codes) * width, 1))
     booklets = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "rank int, CO_PROVA int")
     items = items.withColumn("rank", (F.col("item") / width).cast("int")).join(F.broadcast(booklets), "rank").select(
         "CO_PROVA", ((F.col("item") % width) + 1).cast("int").alias("position"),

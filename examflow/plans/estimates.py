@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from examflow.operators.clustering import kmeans, standardize
 from examflow.operators.models import fit_predict_classifier, fit_predict_regression
 from examflow.operators.sketches import heavy_hitters
-from examflow.session import checkpoint_root
+from examflow.session import checkpoint_root, materialize
 from examflow.tables import read_table
 
 STATE = "SG_UF_PROVA"
@@ -76,7 +76,7 @@ def kmeans_municipality_profiles(spark: SparkSession, data_dir: str, k: int = 5)
     qualifying rows (ties to the smaller code) are the initial centres.
     """
     checkpoint_root(spark)
-    profiles = standardize(municipality_profiles(spark, data_dir), SCORES).checkpoint(eager=True)
+    profiles = materialize(standardize(municipality_profiles(spark, data_dir), SCORES), "profiles")
     seeds = profiles.orderBy(F.col("n").desc(), F.col(CODE).asc()).limit(k).collect()
     if not seeds:
         return profiles.select(CODE, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")).limit(0)

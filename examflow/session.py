@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +72,15 @@ def workspace(spark: SparkSession, name: str) -> str:
     cannot clobber what an earlier, still-lazy DataFrame reads.
     """
     return f"{checkpoint_root(spark)}/examflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (an eager RDD checkpoint runs it a second time to save it), and
+    the copy survives the loss of any executor.
+    """
+    path = workspace(df.sparkSession, f"staged/{label}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
