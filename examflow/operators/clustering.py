@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 
 def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature minus its mean, over its population standard deviation."""
+    """Each feature minus its mean, over its population standard deviation (0 when constant)."""
     stats = df.agg(*[F.avg(f).alias(f"m_{f}") for f in features], *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
     return df.select(
         *[c for c in df.columns if c not in features],
-        *[F.try_divide(F.col(f) - F.lit(stats[f"m_{f}"]), F.lit(stats[f"s_{f}"])).alias(f) for f in features],
+        *[
+            F.coalesce(F.try_divide(F.col(f) - F.lit(stats[f"m_{f}"]), F.lit(stats[f"s_{f}"])), F.lit(0.0)).alias(f)
+            for f in features
+        ],
     )
 
 

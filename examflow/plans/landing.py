@@ -199,7 +199,14 @@ def upsert_landing_into_candidates(spark: SparkSession, data_dir: str) -> DataFr
     dst = f"{workspace(spark, 'merged')}/candidates"
     overwrite_parquet(merged_candidates(spark, data_dir), dst,
                       sources=[table_path(data_dir, "candidates"), table_path(data_dir, "landing_lines")])
-    return spark.read.parquet(dst)
+    return spark.read.parquet(dst).select(*UPSERT_COLUMNS)
+
+
+#: Columns returned by the merge job; the written table keeps all landing columns and ``source``.
+UPSERT_COLUMNS = [
+    "NU_INSCRICAO", "TP_SEXO", NAME, "SG_UF_PROVA", "NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_MT",
+    "NU_NOTA_REDACAO", "source",
+]
 
 
 def summary_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
