@@ -679,3 +679,76 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     + f" AS nan_values FROM candidates"
     for c in CANDIDATE_COLUMNS
 )
+
+
+# --- text and score consistency ----------------------------------------------------
+
+def essay_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normally graded essays whose total is not the sum of the five competence scores, per state.
+
+    ``graded`` counts rows with status 1 and a total; ``missing_components``
+    counts those lacking any competence; ``mismatched`` counts those with all
+    five whose sum differs from the total by more than 0.001.
+    """
+    comps = [F.col(f"NU_NOTA_COMP{i}") for i in range(1, 6)]
+    graded = (F.col("TP_STATUS_REDACAO") == 1) & F.col("NU_NOTA_REDACAO").isNotNull()
+    complete = comps[0].isNotNull() & comps[1].isNotNull() & comps[2].isNotNull() & comps[3].isNotNull() & comps[4].isNotNull()
+    total = comps[0] + comps[1] + comps[2] + comps[3] + comps[4]
+    return (
+        _cand(spark, data_dir)
+        .where(F.col(STATE).isNotNull())
+        .groupBy(STATE)
+        .agg(
+            F.count_if(graded).alias("graded"),
+            F.count_if(graded & ~complete).alias("missing_components"),
+            F.count_if(graded & complete & (F.abs(total - F.col("NU_NOTA_REDACAO")) > 0.001)).alias("mismatched"),
+        )
+    )
+
+
+ESSAY_TOTAL_MISMATCHES_SQL = """
+SELECT SG_UF_PROVA,
+  count(*) FILTER (WHERE g) AS graded,
+  count(*) FILTER (WHERE g AND NOT c) AS missing_components,
+  count(*) FILTER (WHERE g AND c AND abs(NU_NOTA_COMP1 + NU_NOTA_COMP2 + NU_NOTA_COMP3 + NU_NOTA_COMP4
+                                         + NU_NOTA_COMP5 - NU_NOTA_REDACAO) > 0.001) AS mismatched
+FROM (SELECT *, TP_STATUS_REDACAO = 1 AND NU_NOTA_REDACAO IS NOT NULL AS g,
+             NU_NOTA_COMP1 IS NOT NULL AND NU_NOTA_COMP2 IS NOT NULL AND NU_NOTA_COMP3 IS NOT NULL
+             AND NU_NOTA_COMP4 IS NOT NULL AND NU_NOTA_COMP5 IS NOT NULL AS c
+      FROM candidates WHERE SG_UF_PROVA IS NOT NULL)
+GROUP BY 1
+"""
+
+
+def municipality_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam municipality names that differ from the official name of their code.
+
+    One row per (listed code, name variant) with the rows carrying it;
+    ``case_or_space_only`` is true when trimming and lower-casing both names
+    makes them equal, i.e. a mechanical fix would merge the variant back.
+    Variants like these split one town across several name-keyed summary rows.
+    """
+    towns = broadcast_if_small(_towns(spark, data_dir).select(F.col("CO_MUNICIPIO").alias(CODE), "NO_MUNICIPIO"))
+    per_name = (
+        _cand(spark, data_dir)
+        .where(F.col(CODE).isNotNull() & F.col(NAME).isNotNull())
+        .groupBy(CODE, NAME)
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        per_name.join(towns, CODE, "inner")
+        .where(F.col(NAME) != F.col("NO_MUNICIPIO"))
+        .select(
+            CODE, "NO_MUNICIPIO", F.col(NAME).alias("variant"), "rows",
+            (F.lower(F.trim(F.col(NAME))) == F.lower(F.col("NO_MUNICIPIO"))).alias("case_or_space_only"),
+        )
+    )
+
+
+MUNICIPALITY_NAME_VARIANTS_SQL = """
+SELECT c.CO_MUNICIPIO_PROVA, m.NO_MUNICIPIO, c.NO_MUNICIPIO_PROVA AS variant, count(*) AS rows,
+       lower(trim(c.NO_MUNICIPIO_PROVA)) = lower(m.NO_MUNICIPIO) AS case_or_space_only
+FROM candidates c JOIN municipalities m ON m.CO_MUNICIPIO = c.CO_MUNICIPIO_PROVA
+WHERE c.NO_MUNICIPIO_PROVA IS NOT NULL AND c.NO_MUNICIPIO_PROVA <> m.NO_MUNICIPIO
+GROUP BY 1, 2, 3
+"""

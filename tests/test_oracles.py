@@ -8,6 +8,8 @@ from compare import diff, duck_connection
 from examflow.plans import answers, feed, landing, municipality, reports
 
 CASES = [
+    (reports.essay_total_mismatches, reports.ESSAY_TOTAL_MISMATCHES_SQL),
+    (reports.municipality_name_variants, reports.MUNICIPALITY_NAME_VARIANTS_SQL),
     (municipality.parquet_scan, municipality.PARQUET_SCAN_SQL),
     (municipality.parquet_overwrite, municipality.PARQUET_OVERWRITE_SQL),
     (municipality.filter_equals, municipality.FILTER_EQUALS_SQL),
