@@ -20,7 +20,7 @@ from examflow.operators.summaries import (
     join_summaries,
     measure_means,
 )
-from examflow.session import workspace
+from examflow.session import materialize, workspace
 from examflow.sources.files import overwrite_parquet, register_views
 from examflow.tables import broadcast_if_small, read_table, table_path
 
@@ -96,11 +96,13 @@ GROUPED_MEAN_SQL = "SELECT NO_MUNICIPIO_PROVA, avg(NU_NOTA_MT) AS med_mt FROM ca
 def inner_join_using(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner USING join of the grouped count and grouped mean on the name.
 
-    Both sides come from one aggregate over one scan (the shuffle is reused),
-    so the join only moves one row per name; the NULL name never matches.
+    Both sides are projections of one per-name aggregate, computed in one scan
+    and staged as a small table (one row per name), so the join moves only
+    aggregated rows; the NULL name never matches.
     """
-    agg = candidates(spark, data_dir).groupBy(NAME).agg(
-        F.count("TP_SEXO").alias("n"), F.avg("NU_NOTA_MT").alias("med_mt")
+    agg = materialize(
+        candidates(spark, data_dir).groupBy(NAME).agg(F.count("TP_SEXO").alias("n"), F.avg("NU_NOTA_MT").alias("med_mt")),
+        "name_aggregate",
     )
     return join_summaries([agg.select(NAME, "n"), agg.select(NAME, "med_mt")], NAME)
 
@@ -113,10 +115,11 @@ SELECT * FROM ({GROUPED_COUNT_SQL}) c JOIN ({GROUPED_MEAN_SQL}) m USING (NO_MUNI
 def multiway_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four per-name means placed side by side by a chain of inner joins.
 
-    The four inputs are projections of one aggregate, so the table is scanned
-    and shuffled once; the joins run on one row per name.
+    The four inputs are projections of one aggregate, computed in one scan and
+    staged as a small table (left unstaged, column pruning would turn them
+    into four separate scans); the joins run on one row per name.
     """
-    agg = measure_means(candidates(spark, data_dir), NAME)
+    agg = materialize(measure_means(candidates(spark, data_dir), NAME), "name_means")
     return join_summaries([agg.select(NAME, out) for out in SCORE_MEANS.values()], NAME)
 
 
