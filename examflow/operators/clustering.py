@@ -61,9 +61,6 @@ def kmeans(points: DataFrame, features: Sequence[str], centres: list[list[float]
     Returns the points with ``cluster`` (int) and ``distance`` to the final centre.
     """
     k = len(centres)
-    # Profiles are one row per group (bounded by the municipality list): keep
-    # them in one partition so each round is a single one-task stage.
-    points = points.coalesce(1)
     previous: list[list[float]] | None = None
     for _ in range(max_rounds):
         changed = F.lit(1) if previous is None else (

@@ -9,9 +9,10 @@ the window of their ``event_time``, however late.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.operators.sessions import sessionize
 from examflow.streaming.sinks import run_available
 from examflow.tables import broadcast_if_small
 
@@ -262,26 +263,6 @@ def orphan_events(
 
 # --- sessions -----------------------------------------------------------------------
 
-def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Activity sessions per registration from distinct events (batch).
-
-    A session starts at the first event and whenever an event comes ``gap``
-    or more after the previous one; it ends at its last event plus the gap.
-    """
-    gap = gap_minutes * 60_000_000
-    w = Window.partitionBy("NU_INSCRICAO").orderBy("event_time", "event_id")
-    t = F.unix_micros("event_time")
-    marked = events.withColumn(
-        "new_session", F.coalesce((t - F.lag(t).over(w)) >= gap, F.lit(True)).cast("int")
-    ).withColumn("session", F.sum("new_session").over(w))
-    return marked.groupBy("NU_INSCRICAO", "session").agg(
-        F.min("event_time").alias("session_start"),
-        (F.max("event_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.array_sort(F.collect_set("event_type")).alias("types"),
-    ).drop("session")
-
-
 def activity_sessions(
     spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -301,7 +282,9 @@ def activity_sessions(
         )
         logged = spark.read.parquet(events_log).where(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = broadcast_if_small(fresh.select("NU_INSCRICAO").distinct())
-        sessions = sessionize(logged.join(touched, "NU_INSCRICAO", "left_semi"))
+        sessions = sessionize(
+            logged.join(touched, "NU_INSCRICAO", "left_semi"), "NU_INSCRICAO", "event_time", SESSION_GAP_MINUTES
+        )
         sessions.write.mode("overwrite").parquet(f"{sessions_log}/batch_id={batch_id}")
 
     run_feed(spark, folder, pattern, f"{root}/_checkpoints/sessions", on_new, files_per_batch)
