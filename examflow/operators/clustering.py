@@ -1,9 +1,10 @@
 """k-means over a small table of profiles, with a deterministic start.
 
-Points stay in Spark; each round is one global aggregate that assigns every
-point to the nearest of the current centres (literals in a built-in
-expression), counts points whose assignment changed from the previous
-centres, and averages the members of each cluster. Only the k centres and a
+Points stay in Spark; each round is one aggregate that assigns every point to
+the nearest of the current centres (a nested array literal, compared with one
+higher-order expression per row, which keeps the plan small), counts points
+whose assignment changed from the previous centres, and averages the members
+of each cluster. Only the k centres and a
 change count travel to the driver, and the plan does not grow from round to
 round.
 """
@@ -28,31 +29,25 @@ def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _distances(features: Sequence[str], centres: Column, k: int) -> Column:
-    """Distances to ``k`` centres held in one flat array (centre-major).
+def _centres(centres: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
 
-    Centres travel as an array literal, which generated code holds by
-    reference, so every round reuses the same compiled code.
-    """
-    d = len(features)
-    return F.array(
-        *[
-            F.sqrt(sum(((F.col(f) - F.get(centres, j * d + i)) ** 2 for i, f in enumerate(features)), F.lit(0.0)))
-            for j in range(k)
-        ]
+
+def _squared_distances(features: Sequence[str], centres: Column) -> Column:
+    """Squared distance from the row's point to every centre, as one compact expression."""
+    point = F.array(*[F.col(f).cast("double") for f in features])
+    return F.transform(
+        centres,
+        lambda c: F.aggregate(F.zip_with(c, point, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v),
     )
 
 
-def _nearest(features: Sequence[str], centres: Column, k: int) -> Column:
+def _nearest(features: Sequence[str], centres: Column) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
-    d = _distances(features, centres, k)
+    d = _squared_distances(features, centres)
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def _flat(centres: Sequence[Sequence[float]]) -> Column:
-    return F.lit([float(v) for c in centres for v in c])
-
-
 def kmeans(points: DataFrame, features: Sequence[str], centres: list[list[float]], max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means from the given initial centres.
 
@@ -63,22 +58,21 @@ def kmeans(points: DataFrame, features: Sequence[str], centres: list[list[float]
     k = len(centres)
     previous: list[list[float]] | None = None
     for _ in range(max_rounds):
-        changed = F.lit(1) if previous is None else (
-            _nearest(features, _flat(centres), k) != _nearest(features, _flat(previous), k)
-        ).cast("int")
-        assigned = points.select(_nearest(features, _flat(centres), k).alias("cluster"), changed.alias("changed"), *features)
-        aggs = [F.sum("changed").alias("changed")]
-        for j in range(k):
-            member = F.col("cluster") == j
-            aggs += [F.avg(F.when(member, F.col(f))).alias(f"c{j}_{i}") for i, f in enumerate(features)]
-        row = assigned.agg(*aggs).first()
-        previous = centres
-        centres = [
-            [row[f"c{j}_{i}"] for i in range(len(features))] if row[f"c{j}_0"] is not None else centres[j]
-            for j in range(k)
-        ]
-        if (row["changed"] or 0) == 0:
+        cluster = _nearest(features, _centres(centres))
+        before = F.lit(-1) if previous is None else _nearest(features, _centres(previous))
+        rows = (
+            points.select(cluster.alias("cluster"), before.alias("before"), *features)
+            .groupBy("cluster")
+            .agg(
+                F.count_if(F.col("cluster") != F.col("before")).alias("changed"),
+                *[F.avg(f).alias(f"c{i}") for i, f in enumerate(features)],
+            )
+            .collect()
+        )
+        moved = {r["cluster"]: [r[f"c{i}"] for i in range(len(features))] for r in rows}
+        previous, centres = centres, [moved.get(j, centres[j]) for j in range(k)]
+        if sum(r["changed"] for r in rows) == 0:
             break
-    cluster = _nearest(features, _flat(previous), k)
-    final = _distances(features, _flat(centres), k)
-    return points.withColumn("cluster", cluster).withColumn("distance", F.element_at(final, F.col("cluster") + 1))
+    assigned = points.withColumn("cluster", _nearest(features, _centres(previous)))
+    final = _squared_distances(features, _centres(centres))
+    return assigned.withColumn("distance", F.sqrt(F.element_at(final, F.col("cluster") + 1)))
