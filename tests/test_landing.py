@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import landing_reference as ref
+import brute_force_landing as ref
 from examflow.plans import landing
 from examflow.sources.incremental import ingest_run, pending_files, read_ingested, write_file_rows
 from examflow.sources.landing import LANDING_COLUMNS, parse_landing
