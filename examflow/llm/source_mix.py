@@ -29,8 +29,6 @@ WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 #: Documents that settle their chances together.
 BLOCK_DOCUMENTS = 4096
-#: Documents that may change sides after the last chances are settled.
-MAX_SWITCHES = 12
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +111,7 @@ def settle(chances: Sequence[float], sizes: Sequence[float], rng: random.Random,
         for i, value in zip(open_units, best, strict=True):
             chances[i] = float(value)
         weights = np.asarray(sizes, float)
-        for _ in range(MAX_SWITCHES):
+        for _ in range(len(chances)):
             taken = np.asarray(chances)
             excess = ((taken - given) * weights).sum()
             after = np.abs(excess + np.where(taken > 0, -1, 1) * weights)

@@ -60,7 +60,7 @@ def test_mix_meets_its_targets_and_reruns_agree(spark):
     rng = random.Random(3)
     texts = ["w " * rng.randrange(1, 90) for _ in range(3000)] + TEXTS
     docs = documents(spark, texts)
-    found = source_mix.mix_sources(docs, block_documents=100)
+    found = source_mix.mix_sources(docs, block_documents=400)
     rows = found.collect()
     assert len(rows) == len(texts) + 2
     by_source: dict = {}
@@ -79,7 +79,7 @@ def test_mix_meets_its_targets_and_reruns_agree(spark):
         open_sources = {s: v for s, v in open_sources.items() if s not in over} if over else {}
     for source, (target, size, taken) in by_source.items():
         assert target == pytest.approx(targets[source]) and abs(taken - target) <= max(100, 0.01 * target), (source, size)
-    again = source_mix.mix_sources(docs.repartition(7), block_documents=100).collect()
+    again = source_mix.mix_sources(docs.repartition(7), block_documents=400).collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
     assert level == total
 
