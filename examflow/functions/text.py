@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Split on ';' only where an even number of double quotes follows, i.e. outside quotes.
-SEMICOLON_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Possessive, so that a line with very many quotes neither backtracks nor recurses.
+SEMICOLON_OUTSIDE_QUOTES = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 #: Text damage markers: the replacement character, or 'Ã' followed by a
 #: character in U+0080..U+00BF (UTF-8 bytes decoded twice).
@@ -20,7 +21,7 @@ def _c(col: str | Column) -> Column:
 def clean_line(col: str | Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     c = _c(col)
-    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r\\z", "")
 
 
 def split_outside_quotes(

@@ -64,20 +64,3 @@ def percent_rank_by_value(df: DataFrame, keys: Sequence[str], value: str) -> Dat
         .otherwise(F.col("below") / (F.col("n") - 1))
         .alias("pct"),
     )
-
-
-def top_ranked(df: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
-    """Rows whose value ranks within the top ``k`` of their group, ties included.
-
-    rank = 1 + rows with a strictly greater value. Values are ranked on the
-    per-value counts, and the few qualifying (group, value) pairs are joined
-    back to the rows.
-    """
-    freq = value_frequencies(df, keys, value)
-    above = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
-        freq.withColumn("rank", F.coalesce(F.sum("freq").over(above), F.lit(0)) + 1)
-        .where(F.col("rank") <= k)
-        .select(*keys, value, F.col("rank").cast("int").alias("rank"))
-    )
-    return df.join(cut, [*keys, value], "inner")

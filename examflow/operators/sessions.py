@@ -1,91 +1,22 @@
-"""Gap-based sessionization that never sorts a whole key in one task.
-
-Events are range-partitioned on (key, time), so a key holding a large share
-of the data spreads over several consecutive partitions in time order. Each
-partition is sessionized locally (sorted, Arrow-batched ``mapInPandas``).
-Sessions strictly inside a partition's run of a key are final; only the first
-and last session of each (key, partition) run can continue into a neighbour,
-and those boundary sessions, at most two per key and partition, are stitched
-with a small window per key.
-"""
+"""Activity sessions per key."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARTIAL_SCHEMA = (
-    "key long, part int, seq long, start timestamp, last timestamp, events long, types array<string>, "
-    "boundary boolean"
-)
-
-
-def _local_sessions(gap_us: int):
-    def run(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["key", "t", "event_id"], kind="stable")
-        t = pdf["t"].to_numpy()
-        key = pdf["key"].to_numpy()
-        new = (key != pd.Series(key).shift().to_numpy()) | ((t - pd.Series(t).shift().to_numpy()) >= gap_us)
-        new[0] = True
-        pdf["session"] = new.cumsum()
-        grouped = pdf.groupby("session", sort=True)
-        out = pd.DataFrame({
-            "key": grouped["key"].first(),
-            "part": grouped["part"].first(),
-            "start": grouped["event_time"].min(),
-            "last": grouped["event_time"].max(),
-            "events": grouped.size(),
-            "types": grouped["event_type"].agg(lambda s: sorted(set(s))),
-        }).reset_index(drop=True)
-        out["seq"] = out.groupby("key").cumcount()
-        runs = out.groupby("key")["seq"]
-        out["boundary"] = (out["seq"] == 0) | (out["seq"] == runs.transform("max"))
-        yield out[["key", "part", "seq", "start", "last", "events", "types", "boundary"]]
-
-    return run
 
+def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int) -> DataFrame:
+    """Sessions of events less than ``gap_minutes`` apart, with their event types.
 
-def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int, partitions: int | None = None) -> DataFrame:
-    """Sessions per ``key``: a new one starts when an event comes ``gap`` or more after the previous.
-
-    ``events`` needs ``key``, ``time``, ``event_id`` and ``event_type``.
-    Returns ``key, session_start, session_end`` (last event plus the gap),
-    ``events`` and the sorted distinct ``types``.
+    A session ends one gap after its last event. Events exactly one gap apart
+    belong to different sessions, hence the window's gap of one microsecond less.
     """
-    spark = events.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gap_us = gap_minutes * 60_000_000
-    ranged = (
-        events.select(
-            F.col(key).alias("key"), F.col(time).alias("event_time"), "event_id", "event_type",
-            F.unix_micros(F.col(time)).alias("t"),
-        )
-        .repartitionByRange(parts, "key", "t", "event_id")
-        .withColumn("part", F.spark_partition_id())
-    )
-    partial = ranged.mapInPandas(_local_sessions(gap_us), PARTIAL_SCHEMA)
-    interior = partial.where(~F.col("boundary"))
-    edge = partial.where("boundary")
-    w = Window.partitionBy("key").orderBy("part", "seq")
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    stitched = (
-        edge.withColumn(
-            "opens", F.coalesce(F.col("start") >= F.lag("last").over(w) + gap, F.lit(True)).cast("int")
-        )
-        .withColumn("group", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("key", "group")
-        .agg(
-            F.min("start").alias("start"), F.max("last").alias("last"), F.sum("events").alias("events"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("types"),
-        )
-        .drop("group")
-    )
-    merged = interior.select("key", "start", "last", "events", "types").unionByName(stitched)
-    return merged.select(
-        F.col("key").alias(key), F.col("start").alias("session_start"), (F.col("last") + gap).alias("session_end"),
-        F.col("events").cast("bigint").alias("events"), "types",
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    sessions = events.groupBy(key, F.session_window(time, gap)).agg(
+        F.min(time).alias("session_start"),
+        (F.max(time) + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.array_sort(F.collect_set("event_type")).alias("types"),
     )
+    return sessions.drop("session_window")

@@ -1,59 +1,24 @@
-"""Bounded-memory frequency summaries.
-
-:func:`heavy_hitters` keeps a Misra-Gries summary of at most ``k`` counters per
-task (``mapInPandas`` over Arrow batches), so memory never grows with the
-number of distinct values. Each summary undercounts a value by at most
-``rows_in_task / (k + 1)``; adding the per-task summaries in one small
-aggregate gives estimates that undercount by at most ``N / (k + 1)``.
-"""
+"""Frequency estimates in bounded memory."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examflow.session import materialize
-
-
-def _misra_gries(column: str, k: int):
-    def summarize(batches):
-        counters = pd.Series(dtype="float64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            counters = counters.add(values.dropna().value_counts(), fill_value=0.0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {"value": counters.index.astype("int64"), "count": counters.values.astype("float64"), "total": 0}
-        )
-        yield pd.DataFrame({"value": pd.array([None], dtype="Int64"), "count": [0.0], "total": [total]})
-
-    return summarize
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
-    """Values of an integer column holding at least ``support`` of all rows, in one pass.
+    """Values of a column holding at least ``support`` of all rows, in one pass.
 
     Every value with true share >= ``support`` is reported; none with share
     below ``support - error`` is; ``est_rows`` is within ``error * N`` of the
     true count. NULLs count in N but are never reported. Returns
     ``(value, est_rows, est_share)``.
     """
-    k = math.ceil(2 / error)  # per-value error <= N / (k + 1) < error * N / 2
-    summaries = df.select(column).mapInPandas(_misra_gries(column, k), "value long, count double, total long")
-    # At most k rows per task: small enough to stage and scan twice.
-    merged = materialize(
-        summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("total").alias("total")), "heavy_hitters"
+    # At most 1 / support values can qualify; tracking more of them makes the counts closer.
+    listed, tracked = int(2 / support), int(20 / error)
+    found = df.agg(F.expr(f"approx_top_k({column}, {listed}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    values = found.select("n", F.inline("top")).toDF("n", "value", "count")
+    estimate = F.col("count").cast("double")
+    return values.where(F.col("value").isNotNull() & (estimate >= (support - error / 2) * F.col("n"))).select(
+        "value", estimate.alias("est_rows"), (estimate / F.col("n")).alias("est_share")
     )
-    n = merged.agg(F.sum("total")).first()[0] or 0
-    slack = error / 2
-    est = F.col("count") + F.lit(slack / 2 * n)
-    return merged.where(
-        F.col("value").isNotNull() & (F.col("count") >= F.lit((support - slack) * n))
-    ).select(F.col("value"), est.alias("est_rows"), (est / F.lit(max(n, 1))).alias("est_share"))

@@ -76,7 +76,8 @@ def kmeans_municipality_profiles(spark: SparkSession, data_dir: str, k: int = 5)
     qualifying rows (ties to the smaller code) are the initial centres.
     """
     checkpoint_root(spark)
-    profiles = materialize(standardize(municipality_profiles(spark, data_dir), SCORES), "profiles")
+    profiles = materialize(municipality_profiles(spark, data_dir), "profiles")
+    profiles = materialize(standardize(profiles, SCORES), "standardised-profiles")
     seeds = profiles.orderBy(F.col("n").desc(), F.col(CODE).asc()).limit(k).collect()
     if not seeds:
         return profiles.select(CODE, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")).limit(0)

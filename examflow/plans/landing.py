@@ -14,8 +14,8 @@ from examflow.operators.summaries import (
     summary_aggregates,
 )
 from examflow.plans.municipality import SUMMARY_COLUMNS, masked_extract
-from examflow.session import workspace
-from examflow.sources.files import check_destination, overwrite_parquet, require_columns
+from examflow.session import materialize, workspace
+from examflow.sources.files import check_destination, overwrite_parquet
 from examflow.sources.incremental import ingest_run, read_ingested
 from examflow.sources.landing import (
     LANDING_COLUMNS,
@@ -24,6 +24,7 @@ from examflow.sources.landing import (
     inferred_types,
     parse_landing,
     rejected_lines,
+    require_headers,
     scan_text,
     type_columns,
     validation_reasons,
@@ -37,6 +38,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
+#: Columns that every landed file must name before its rows replace any table.
+REQUIRED_COLUMNS = ["NU_INSCRICAO", NAME, "TP_SEXO", *SCORE_MEANS]
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 
@@ -61,8 +66,8 @@ def convert_landing(spark: SparkSession, lines: DataFrame, root: str, sources: l
     """
     check_destination(root, sources)
     table, rejects, schema = f"{root}/candidates", f"{root}/rejected_lines", f"{root}/schema"
+    require_headers(lines, REQUIRED_COLUMNS)
     parsed = parse_landing(lines)
-    require_columns(parsed, LANDING_COLUMNS)
     overwrite_parquet(parsed, table, sources=sources)
     overwrite_parquet(rejected_lines(lines), rejects, sources=sources)
     converted = spark.read.parquet(table)
@@ -179,7 +184,8 @@ def latest_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_landing(_lines(spark, data_dir), keep_source=True)
     landed = parsed.join(broadcast_if_small(_files(spark, data_dir).select("file_name", "landed_at")), "file_name")
     latest = latest_by_key(landed, "NU_INSCRICAO", ["landed_at", "file_name", "line_no"])
-    return latest.select(*LANDING_COLUMNS)
+    # Stored, because a merge reads it twice: for the keys it replaces and for the new rows.
+    return materialize(latest.select(*LANDING_COLUMNS), "latest-landed-rows")
 
 
 def merged_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +219,11 @@ def summary_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the municipality summary changes when landed records are merged in."""
     old = group_summary(read_table(spark, data_dir, "candidates"), NAME)
     new = group_summary(merged_candidates(spark, data_dir), NAME)
+    return summary_changes(old, new)
+
+
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new counts and maths mean per name; two missing or two NaN means are equal."""
     o = old.select(NAME, *[F.col(c).alias(f"old_{c}") for c in ["count_m", "count_f", "med_mt"]])
     n = new.select(NAME, *[F.col(c).alias(f"new_{c}") for c in ["count_m", "count_f", "med_mt"]])
     j = o.join(n, NAME, "full_outer")
@@ -220,7 +231,7 @@ def summary_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     mt_same = (
         (om.isNull() & nm.isNull())
         | (F.isnan(om) & F.isnan(nm))
-        | (F.abs(om - nm) <= F.lit(1e-9) * F.greatest(F.abs(om), F.abs(nm)))
+        | (~F.isnan(om) & ~F.isnan(nm) & (F.abs(om - nm) <= F.lit(1e-9) * F.greatest(F.abs(om), F.abs(nm))))
     )
     changed = (
         ~F.col("old_count_m").eqNullSafe(F.col("new_count_m"))
@@ -254,8 +265,8 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, sources: list[str]
     or lies inside an input path is refused before anything is written.
     """
     check_destination(root, sources)
+    require_headers(lines, REQUIRED_COLUMNS)
     parsed = parse_landing(lines)
-    require_columns(parsed, ["NU_INSCRICAO", NAME, "TP_SEXO", *SCORE_MEANS])
     paths = {
         "candidates": f"{root}/processing/candidates",
         "aggregate": f"{root}/processing/municipality_aggregate",

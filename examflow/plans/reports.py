@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examflow.functions.masking import mask_digits
-from examflow.operators.distribution import exact_median, percent_rank_by_value, top_ranked
+from examflow.operators.distribution import exact_median, percent_rank_by_value
 from examflow.session import workspace
 from examflow.sources.files import overwrite_parquet
 from examflow.tables import broadcast_if_small, read_table, table_path
@@ -483,7 +483,9 @@ def top_candidates_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(STATE, "NU_INSCRICAO", ((s[0] + s[1] + s[2] + s[3]) / 4).alias("overall"))
         .distinct()
     )
-    return top_ranked(triples, [STATE], "overall", 3).select(STATE, "NU_INSCRICAO", "overall", "rank")
+    # Spark trims each task to its own best three before the shuffle.
+    place = F.rank().over(Window.partitionBy(STATE).orderBy(F.col("overall").desc()))
+    return triples.withColumn("rank", place).where(F.col("rank") <= 3).select(STATE, "NU_INSCRICAO", "overall", "rank")
 
 
 TOP_CANDIDATES_PER_STATE_SQL = """
@@ -620,18 +622,16 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partitioned_write_by_state(spark: SparkSession, data_dir: str, files_per_state: int = 4) -> DataFrame:
+def partitioned_write_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write candidates with one folder per exam state; report rows per folder read back.
 
-    Rows are shuffled on (state, a hash bucket of the row) before the write, so
-    each state lands in a handful of files, and a state holding a third of the
-    data is still spread over ``files_per_state`` tasks.
+    The rows are rebalanced on the state: small states land in few files, and a
+    large one is split by its size.
     """
     df = _cand(spark, data_dir)
     dst = f"{workspace(spark, 'by_state')}/candidates"
-    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_state))
     overwrite_parquet(
-        df.repartition(F.col(STATE), bucket), dst, sources=[table_path(data_dir, "candidates")], partition_by=[STATE]
+        df.hint("rebalance", F.col(STATE)), dst, sources=[table_path(data_dir, "candidates")], partition_by=[STATE]
     )
     back = spark.read.parquet(dst)
     return back.groupBy(STATE).agg(
@@ -648,14 +648,13 @@ FROM candidates GROUP BY 1
 def stratified_sample_by_state(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20200117) -> DataFrame:
     """A reproducible Bernoulli sample: each row with a state is kept with ``fraction``.
 
-    Keeping rows independently with the same probability samples every state
-    at that rate; the same seed and input give the same rows.
+    Whether a row stays follows from the seed and the row's place in its stored file,
+    so the same seed and input give the same rows however the files are split.
     """
-    return (
-        _cand(spark, data_dir)
-        .where(F.col(STATE).isNotNull())
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .select("NU_INSCRICAO", STATE, NAME, "TP_SEXO", "NU_NOTA_MT")
+    df = _cand(spark, data_dir)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30)) / F.lit(1 << 30)
+    return df.where(F.col(STATE).isNotNull() & (draw < fraction)).select(
+        "NU_INSCRICAO", STATE, NAME, "TP_SEXO", "NU_NOTA_MT"
     )
 
 

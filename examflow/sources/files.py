@@ -4,7 +4,7 @@ Every write replaces its target (whole-table overwrite). An overwrite is not
 atomic: if the job fails half-way the old table is gone, and overwriting a
 path the job itself reads deletes the input before it is read. So writes
 refuse a destination that overlaps any declared source, and callers check
-required columns before the first write. Callers needing isolation write each
+the inputs' headers before the first write. Callers needing isolation write each
 run to a new root and switch readers to it afterwards.
 """
 
@@ -16,29 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path that its file system gives it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString().rstrip("/")
 
 
-def paths_overlap(a: str, b: str) -> bool:
-    """True when one path is the other or lies inside it."""
-    a, b = _norm(a), _norm(b)
+def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
+    """True when one path is the other or lies inside it, however they are written."""
+    a, b = qualified(spark, a), qualified(spark, b)
     return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
 def check_destination(dst: str, sources: Iterable[str]) -> None:
+    spark = SparkSession.active()
     for src in sources:
-        if paths_overlap(dst, src):
+        if paths_overlap(spark, dst, src):
             raise ValueError(f"refusing to overwrite {dst!r}: it overlaps input {src!r}")
 
 
-def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing required columns: {missing}")
-
-
 def overwrite_parquet(
     df: DataFrame,
     dst: str,
@@ -53,12 +49,6 @@ def overwrite_parquet(
     writer.parquet(dst)
 
 
-def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a Parquet table; selecting columns prunes the scan's read schema."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
 def write_csv(df: DataFrame, dst: str, sep: str = ";", sources: Sequence[str] = ()) -> None:
     """Write ``df`` as delimited text with a header line, replacing ``dst``."""
     check_destination(dst, sources)
@@ -105,11 +95,6 @@ def csv_to_parquet(
     return spark.read.parquet(dst)
 
 
-def schema_rows(df: DataFrame) -> list[tuple[int, str, str]]:
-    """(ordinal, column name, simple type name) for each column, as printed by a conversion."""
-    return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-
-
 def register_views(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Expose stored tables as named SQL views, for SQL clients and dashboards."""
     for name, path in paths.items():

@@ -61,6 +61,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def require_headers(lines: DataFrame, columns: Sequence[str]) -> None:
+    """Raise unless the header of every landed file names all ``columns``."""
+    lacking = F.array_except(F.array(*[F.lit(c) for c in columns]), F.col("header"))
+    short = file_headers(lines).select("file_name", lacking.alias("missing")).where(F.size("missing") > 0)
+    found = short.orderBy("file_name").limit(5).collect()
+    if found:
+        raise ValueError("missing required columns: " + "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in found))
+
+
 def bind_fields(lines: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
     """Split every data line and bind its fields to columns by header name.
 
@@ -191,7 +200,7 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
     Data lines are those after line 1 that are not empty once a trailing
     carriage return is dropped.
     """
-    stripped = F.regexp_replace(F.col("line"), "\r$", "")
+    stripped = F.regexp_replace(F.col("line"), "\r\\z", "")
     data = F.col("line_no") > 1
     is_data = data & (stripped != "")
     per_file = lines.groupBy("file_name").agg(

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators.sessions import sessionize
-from examflow.streaming.sinks import run_available
+from examflow.session import materialize
+from examflow.streaming.sinks import read_version, run_available, write_version
 from examflow.tables import broadcast_if_small
 
 EVENT_TYPES = ["created", "updated", "site_changed", "fee_paid", "fee_waived", "request_added", "cancelled"]
@@ -21,12 +22,18 @@ SESSION_GAP_MINUTES = 30
 
 
 def feed_source(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``, as they appear."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Stream Parquet files of ``folder`` as they appear.
+
+    A ``pattern`` with a wildcard selects files by name. Any other names one table,
+    stored as a single file or as a folder of part files.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if "*" in pattern:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        return reader.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    table = f"{folder.rstrip('/')}/{pattern}"
+    # As a glob, the path may be a file as well as a folder.
+    return reader.schema(spark.read.parquet(table).schema).parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -108,21 +115,37 @@ def dedupe_feed(
 def hourly_counts(
     spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Distinct events and registrations per UTC hour of event time and event type."""
-    log = f"{root}/hourly"
+    """Distinct events and registrations per UTC hour of event time and event type.
 
-    def build(events: DataFrame) -> DataFrame:
+    The counts are a stored table that every batch updates. Registrations already
+    counted in a window are kept beside it, so that none counts twice.
+    """
+    counts, counted = f"{root}/hourly", f"{root}/hourly_registrations"
+    key = ["window_start", "window_end", "event_type"]
+
+    def update(events: DataFrame, batch_id: int) -> None:
         w = F.window("event_time", "1 hour")
-        return events.groupBy(w.alias("w"), "event_type", "NU_INSCRICAO").agg(F.count(F.lit(1)).alias("events")).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "NU_INSCRICAO", "events"
+        per_registration = materialize(
+            events.groupBy(w.alias("w"), "event_type", "NU_INSCRICAO").agg(F.count(F.lit(1)).alias("events")).select(
+                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "NU_INSCRICAO", "events"
+            ),
+            "hourly-batch",
+        )
+        new = per_registration.select(*key, "NU_INSCRICAO")
+        if batch_id > 0:
+            earlier = spark.read.parquet(counted).where(F.col("batch_id") < batch_id).select(*key, "NU_INSCRICAO")
+            new = new.join(earlier, [*key, "NU_INSCRICAO"], "left_anti")
+        new.write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}")
+        added = spark.read.parquet(f"{counted}/batch_id={batch_id}").select(*key, F.lit(0).alias("events"), F.lit(1).alias("registrations"))
+        changes = per_registration.select(*key, "events", F.lit(0).alias("registrations")).unionByName(added)
+        stored = read_version(spark, counts, batch_id - 1)
+        merged = changes if stored is None else changes.unionByName(stored)
+        write_version(
+            merged.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("events", "registrations")]), counts, batch_id
         )
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/hourly", _delta_writer(log, build), files_per_batch)
-    return (
-        spark.read.parquet(log)
-        .groupBy("window_start", "window_end", "event_type")
-        .agg(F.sum("events").cast("bigint").alias("events"), F.count_distinct("NU_INSCRICAO").alias("registrations"))
-    )
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/hourly", update, files_per_batch)
+    return read_version(spark, counts)
 
 
 def daily_type_counts(
@@ -199,7 +222,7 @@ def _state_partials(events: DataFrame) -> DataFrame:
         F.max_by(F.struct(order.alias("o"), F.col("TP_SEXO").alias("v")),
                  F.when(F.col("TP_SEXO").isNotNull(), order)).alias("last_sex"),
         F.max(F.col("event_type").isin("fee_paid", "fee_waived")).alias("fee_settled"),
-        F.array_distinct(F.array_compact(F.flatten(F.collect_list(F.coalesce("requests", F.array()))))).alias("requests"),
+        F.array_distinct(F.array_compact(F.flatten(F.collect_set(F.coalesce("requests", F.array()))))).alias("requests"),
     )
 
 
@@ -209,11 +232,9 @@ def merge_state_partials(partials: DataFrame) -> DataFrame:
         F.sum("events").cast("bigint").alias("events"),
         F.min("first_event").alias("first_event"),
         F.max("last_event_time").alias("last_event_time"),
-        F.max_by("last_type.v", "last_type.o").alias("last_event_type"),
-        F.max_by("last_site.v", "last_site.o").alias("site"),
-        F.max_by("last_sex.v", "last_sex.o").alias("sex"),
+        *[F.max_by(c, F.col(c)["o"]).alias(c) for c in ("last_type", "last_site", "last_sex")],
         F.coalesce(F.max("fee_settled"), F.lit(False)).alias("fee_settled"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("requests")))).alias("requests"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("requests")))).alias("requests"),
     )
 
 
@@ -222,14 +243,23 @@ def registration_state(
 ) -> DataFrame:
     """One current-state row per registration, upserted as events arrive.
 
-    Each batch writes one partial state per registration it touches; the
-    current table merges them with ``max_by`` on (event_time, event_id), so a
-    late event older than the stored state never overwrites newer values,
-    whatever the arrival order.
+    The state is a stored table keyed by registration. Each batch merges its events
+    into it with ``max_by`` on (event_time, event_id), so a late event older than the
+    stored state never overwrites newer values, whatever the arrival order.
     """
-    log = f"{root}/state"
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/state", _delta_writer(log, _state_partials), files_per_batch)
-    return merge_state_partials(spark.read.parquet(log))
+    table = f"{root}/state"
+
+    def update(events: DataFrame, batch_id: int) -> None:
+        changes, stored = _state_partials(events), read_version(spark, table, batch_id - 1)
+        merged = changes if stored is None else changes.unionByName(stored)
+        write_version(merge_state_partials(merged), table, batch_id)
+
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/state", update, files_per_batch)
+    last = {"last_type": "last_event_type", "last_site": "site", "last_sex": "sex"}
+    return read_version(spark, table).select(
+        "NU_INSCRICAO", "events", "first_event", "last_event_time",
+        *[F.col(f"{c}.v").alias(name) for c, name in last.items()], "fee_settled", "requests",
+    )
 
 
 def orphan_events(

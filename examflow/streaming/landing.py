@@ -1,10 +1,12 @@
 """Keep the municipality summary current as landed files arrive.
 
-Each micro-batch holds whole landed files (header line included). The batch
-is parsed, reduced to per-name partial sums (sex counts, score sums and
-counts) and written as ``partials/batch_id=<n>``; the summary is then rebuilt
-from all partials, which are one row per name per batch, and overwritten.
-Replaying a batch rewrites its own partials, so nothing is counted twice.
+A micro-batch may hold any part of the landed files. Headers are stored as they
+arrive, and lines wait in a stored table until the header of their file is there.
+The lines that can be read are parsed and reduced to per-name partial sums (sex
+counts, score sums and counts), written as ``partials/batch_id=<n>``; the summary is
+then rebuilt from all partials, which are one row per name per batch. Sums do not
+depend on the order in which files arrive. Replaying a batch rewrites its own
+partials, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -42,9 +44,21 @@ def landing_summary_stream(
 ) -> DataFrame:
     """Run the stream over landed line files and return the published summary."""
     partials_path, summary_path = f"{root}/partials", f"{root}/municipality_summary"
+    headers_path, waiting_path = f"{root}/headers", f"{root}/waiting"
+
+    def readable(batch: DataFrame, batch_id: int) -> DataFrame:
+        """Lines whose header has arrived, with those headers; the others are stored to wait."""
+        lines = batch.select("file_name", "line_no", "line")
+        lines.where("line_no = 1").write.mode("overwrite").parquet(f"{headers_path}/batch_id={batch_id}")
+        headers = spark.read.parquet(headers_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        data = lines.where("line_no > 1")
+        if batch_id > 0:
+            data = data.unionByName(spark.read.parquet(f"{waiting_path}/batch_id={batch_id - 1}"))
+        data.join(headers, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting_path}/batch_id={batch_id}")
+        return data.join(headers, "file_name", "left_semi").unionByName(headers.dropDuplicates(["file_name"]))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial_sums(parse_landing(batch)).write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
+        partial_sums(parse_landing(readable(batch, batch_id))).write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
         current = summary_from_partials(spark.read.parquet(partials_path).where(F.col("batch_id") <= batch_id))
         current.write.mode("overwrite").parquet(summary_path)
 

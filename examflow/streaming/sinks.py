@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_available(stream: DataFrame, output_mode: str, sink, checkpoint: str, name: str | None = None) -> None:
@@ -18,3 +19,21 @@ def run_available(stream: DataFrame, output_mode: str, sink, checkpoint: str, na
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store the table as it stands after a batch.
+
+    Two versions alternate, so the one before stays whole until this one is written, and
+    a replayed batch starts from it again.
+    """
+    df.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}")
+
+
+def read_version(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
+    """The table as it stood after ``batch_id``, or its latest version; None before the first batch."""
+    if batch_id is not None:
+        return None if batch_id < 0 else spark.read.parquet(f"{path}/slot={batch_id % 2}").drop("version")
+    stored = spark.read.parquet(path)
+    latest = stored.agg(F.max("version")).first()[0]
+    return stored.where(F.col("version") == latest if latest is not None else F.lit(True)).drop("version", "slot")

@@ -41,6 +41,6 @@ def test_hot_key_sessions_match_brute_force(spark):
     df = spark.createDataFrame(rows, "NU_INSCRICAO long, event_time timestamp, event_id string, event_type string")
     got = Counter(
         (r.NU_INSCRICAO, r.session_start, r.session_end, r.events, tuple(r.types))
-        for r in sessionize(df, "NU_INSCRICAO", "event_time", 30, partitions=16).collect()
+        for r in sessionize(df, "NU_INSCRICAO", "event_time", 30).collect()
     )
     assert got == brute_force(rows, dt.timedelta(minutes=30))

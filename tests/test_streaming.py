@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from examflow.streaming import feed
 from examflow.streaming.landing import landing_summary_stream
@@ -214,3 +216,40 @@ def test_landing_summary_stream_matches_batch_summary(spark, scratch):
         return sorted((r[0], r[1], r[2], *[None if v is None else round(v, 9) for v in r[3:]]) for r in df.collect())
 
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_landing_summary_waits_for_headers_that_arrive_last(spark, scratch):
+    from examflow.operators.summaries import group_summary
+    from examflow.sources.landing import parse_landing
+
+    table = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "landing_lines.parquet"))
+    folder = f"{scratch}/split"
+    os.makedirs(folder)
+    is_header = pc.equal(table.column("line_no"), 1)
+    odd_line = pc.equal(pc.bit_wise_and(table.column("line_no"), 1), 1)
+    data = pc.invert(is_header)
+    for i, rows in enumerate([pc.and_(data, odd_line), pc.and_(data, pc.invert(odd_line)), is_header]):
+        pq.write_table(table.filter(rows), os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (1_600_000_000 + i, 1_600_000_000 + i))
+    got = landing_summary_stream(spark, folder, "*.parquet", f"{scratch}/split-run", files_per_batch=1)
+    want = group_summary(parse_landing(spark.read.parquet(folder)), "NO_MUNICIPIO_PROVA").select(*got.columns)
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in got.dtypes]
+    assert got.count() == want.count() > 0
+    assert got.select(*rounded).exceptAll(want.select(*rounded)).count() == 0
+
+
+@pytest.mark.parametrize("name", [
+    "stream_event_dedupe", "stream_registrations_hourly", "stream_latest_registration_state", "stream_late_event_report",
+    "stream_activity_sessions", "stream_daily_event_types", "stream_accommodation_requests", "stream_orphan_events",
+    "stream_landing_summary",
+])
+def test_streams_read_tables_stored_as_folders(spark, scratch, name):
+    from examflow.plans import feed as jobs
+
+    single = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for table in ("registration_events", "landing_lines", "candidates"):
+        spark.read.parquet(f"{single}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    one, parts = (getattr(jobs, name)(spark, folder) for folder in (single, scratch))
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in one.dtypes]
+    assert one.count() == parts.count() > 0
+    assert one.select(*rounded).exceptAll(parts.select(*rounded)).count() == 0
