@@ -36,8 +36,10 @@ SIMILAR_PERCENT = 80
 #: A shingle in a larger share of all documents counts as frequent. At most the mean
 #: number of shingles of a document divided by this share can be frequent.
 FREQUENT_SHARE = 0.004
-#: Groups that shingles are hashed into, points in a leaf, documents in a cell.
-GROUPS, LEAF, CELL = 64, 64, 1024
+#: Groups that shingles are hashed into, by the size of the set from which they apply.
+GROUPS_FROM = {0: 64, 800: 256, 5000: 1024}
+#: Points in a leaf, documents in a cell.
+LEAF, CELL = 64, 1024
 _MIX = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -64,9 +66,15 @@ def set_code(shingles: np.ndarray) -> int:
 
 
 def point_of(shingles: np.ndarray) -> np.ndarray:
-    """Shingles per group; 255 stands for that many or more."""
-    groups = (shingles >> np.uint64(58)).astype(np.int64)
-    return np.minimum(np.bincount(groups, minlength=GROUPS), 255).astype(np.uint8)
+    """Shingles per group; 255 stands for that many or more. Larger sets have more groups."""
+    groups = max(count for size, count in GROUPS_FROM.items() if size <= len(shingles))
+    codes = (shingles >> np.uint64(65 - groups.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(codes, minlength=groups), 255).astype(np.uint8)
+
+
+def folded(points: np.ndarray, groups: int) -> np.ndarray:
+    """The same points over fewer groups."""
+    return np.minimum(points.reshape(len(points), groups, -1).sum(axis=2, dtype=np.int64), 255).astype(np.uint8)
 
 
 def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndarray:
@@ -227,23 +235,43 @@ def tree_links(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return forest.roots()
 
 
+def tile_links(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Links (set, linked_to) within each tile, at most one fewer than it has points."""
+    edges = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1], [True])))
+    starts, lengths = edges[:-1], np.diff(edges)
+    pairs = starts[lengths == 2]
+    bound = np.minimum(points[pairs], points[pairs + 1]).sum(axis=1, dtype=np.int64)
+    full = (points[pairs] == 255).any(axis=1) & (points[pairs + 1] == 255).any(axis=1)
+    fits = full | ((100 + SIMILAR_PERCENT) * bound >= SIMILAR_PERCENT * (sizes[pairs] + sizes[pairs + 1]))
+    found = [np.column_stack((sets[pairs[fits] + 1], sets[pairs[fits]]))]
+    for start, length in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist(), strict=True):
+        own = slice(start, start + length)
+        roots = tree_links(points[own], sizes[own])
+        linked = np.flatnonzero(roots != np.arange(length))
+        found.append(np.column_stack((sets[own][linked], sets[own][roots[linked]])))
+    return np.concatenate(found)
+
+
 def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (set, linked_to) that survive the bound, at most one fewer than a tile has points."""
+    """Links that survive the bound.
+
+    Sets are compared over the groups of their size. Those just large enough for more
+    groups also meet the smaller ones, over fewer groups.
+    """
+    steps = [*GROUPS_FROM.items(), (np.inf, 0)]
     for table in _runs(batches, ["shingle"]):
         shingles, sets, sizes = (table.column(name).to_numpy() for name in ("shingle", "set", "n_shingles"))
-        points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)
-        edges = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1], [True])))
-        starts, lengths = edges[:-1], np.diff(edges)
-        pairs = starts[lengths == 2]
-        bound = np.minimum(points[pairs], points[pairs + 1]).sum(axis=1, dtype=np.int64)
-        full = (points[pairs] == 255).any(axis=1) & (points[pairs + 1] == 255).any(axis=1)
-        fits = full | ((100 + SIMILAR_PERCENT) * bound >= SIMILAR_PERCENT * (sizes[pairs] + sizes[pairs + 1]))
-        found = [np.column_stack((sets[pairs[fits] + 1], sets[pairs[fits]]))]
-        for start, length in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist(), strict=True):
-            own = slice(start, start + length)
-            roots = tree_links(points[own], sizes[own])
-            linked = np.flatnonzero(roots != np.arange(length))
-            found.append(np.column_stack((sets[own][linked], sets[own][roots[linked]])))
+        points = np.array(table.column("point").to_pylist(), object)
+        found = [np.empty((0, 2), np.int64)]
+        for (least, groups), (above, _) in zip(steps[:-1], steps[1:], strict=True):
+            rows = np.flatnonzero((sizes >= least) & (SIMILAR_PERCENT * sizes < 100 * above))
+            matrix = np.empty((len(rows), groups), np.uint8)
+            for size in set(map(len, points[rows])):
+                own = np.flatnonzero([len(point) == size for point in points[rows]])
+                held = np.frombuffer(b"".join(points[rows][own]), np.uint8).reshape(-1, size)
+                matrix[own] = held if size == groups else folded(held, groups)
+            if len(rows) > 1:
+                found.append(tile_links(shingles[rows], sets[rows], sizes[rows], matrix))
         links = np.unique(np.concatenate(found), axis=0)
         yield pa.record_batch([links[:, 0], links[:, 1]], ["set", "linked_to"])
 
@@ -307,13 +335,17 @@ def exact_classes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact classes within each cell; shingles are passed on where a cluster has other cells."""
+    names = ["set", "cluster", "cell", "cells"]
     for table in _runs(batches, ["cluster", "cell"]):
-        cluster, cell, codes = (table.column(name).to_numpy() for name in ("cluster", "cell", "set"))
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        codes, cluster, cell, cells = (table.column(name).to_numpy() for name in names)
+        stored = table.column("shingles").to_pylist()
+        sets = [np.frombuffer(x, np.uint64) for x in stored]
         parted = (cluster[1:] != cluster[:-1]) | (cell[1:] != cell[:-1])
         edges = np.flatnonzero(np.concatenate(([True], parted, [True]))).tolist()
         labels = np.concatenate([codes[s:e][exact_classes(sets[s:e])] for s, e in zip(edges[:-1], edges[1:], strict=True)])
-        yield pa.record_batch([codes, labels], ["set", "label"])
+        needed = [x if count > 1 else None for x, count in zip(stored, cells.tolist(), strict=True)]
+        yield pa.record_batch([codes, cluster, cell, cells, pa.array(needed, pa.binary()), labels], [*names, "shingles", "label"])
 
 
 def _answer_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -389,13 +421,15 @@ def verified_classes(docs: DataFrame, prints: DataFrame, clusters: DataFrame) ->
     sets = (
         _texts(docs).join(placed, "doc_id").mapInArrow(collect_sets, "set long, cluster long, cell long, cells long, shingles binary")
     )
-    sets = materialize(sets, "shingle-sets")
     cells = sets.repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "set")
-    labels = materialize(cells.mapInArrow(_link_cells, "set long, label long").distinct(), "cell-classes")
-    large = sets.where("cells > 1")
+    found = materialize(
+        cells.mapInArrow(_link_cells, "set long, cluster long, cell long, cells long, shingles binary, label long"), "cell-classes"
+    )
+    labels = found.select("set", "label").distinct()
+    large = found.where("cells > 1")
     if large.isEmpty():
         return labels
-    merged = link_across_cells(large.join(labels, "set")).distinct()
+    merged = link_across_cells(large).distinct()
     return labels.join(merged.select("set"), "set", "left_anti").unionByName(merged)
 
 

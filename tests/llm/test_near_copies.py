@@ -20,7 +20,7 @@ def edited_copies(seed: int) -> list[str]:
     passage = rng.choices(vocabulary, k=40)
     texts = []
     for _ in range(60):
-        base = rng.choices(vocabulary, k=rng.choice([3, 5, 6, 8, 12, 40, 150, 400]))
+        base = rng.choices(vocabulary, k=rng.choice([3, 5, 6, 8, 12, 40, 150, 400, 840]))
         if rng.random() < 0.5:
             base += passage
         texts.append(base)
@@ -69,6 +69,8 @@ def test_bound_never_drops_a_similar_pair():
     for size in (5, 40, 900, 30_000):
         shingles = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
         other = shingles[: len(shingles) - len(shingles) // 6]
-        points = np.stack([shingle_join.point_of(s) for s in (shingles, other)])
+        points = [shingle_join.point_of(s) for s in (shingles, other)]
+        groups = min(map(len, points))
+        points = np.concatenate([shingle_join.folded(point[None], groups) for point in points])
         sizes = np.array([len(shingles), len(other)])
         assert shingle_join.tree_links(points, sizes).tolist() == [0, 0]
