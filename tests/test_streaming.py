@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from examflow.streaming import feed
 from examflow.streaming.landing import landing_summary_stream
