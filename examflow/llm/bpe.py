@@ -12,16 +12,16 @@ from __future__ import annotations
 import json
 
 #: States kept before the transducer is compiled anew; this bounds its memory.
-MAX_STATES = 200_000
+MAX_STATES = 120_000
 #: Stands for the mark that ends a word in vocabularies that have one.
 WORD_END = "\U000f0000"
 
 
-def byte_characters() -> dict[int, str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = iter(range(256, 512))
-    return {ord(chr(byte)): chr(byte if byte in shown else next(hidden)) for byte in range(256)}
+    return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
 
 
 class BpeTransducer:
@@ -54,7 +54,9 @@ class BpeTransducer:
         start = ("", (-1,), (0,))
         self.states = {start: 0}
         self.contents = [start]
-        self.transitions: dict[tuple[int, str], tuple[int, int, int]] = {}
+        #: By state and symbol: next state, last token and change in the number of
+        #: tokens, packed in one number because there are hundreds of thousands.
+        self.transitions: dict[int, int] = {}
         self.follows: dict[tuple[int, int], bool] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
@@ -83,9 +85,11 @@ class BpeTransducer:
         self.follows[pair] = apart
         return apart
 
-    def _compile(self, state: int, character: str) -> tuple[int, int, int]:
-        """Next state, change in the number of tokens, and the last token after ``character``."""
-        ending, last, counts = self.contents[state]
+    def _compile(self, key: int) -> int:
+        """The transition for a state and a symbol, packed as ``_forget`` tells."""
+        ending, last, counts = self.contents[key >> 9]
+        symbol = key & 511
+        character = self.characters[symbol & 255] + (self.word_end if symbol > 255 else "")
         grown = ending + character
         for place in range(len(ending) + 1):
             token = self.vocabulary.get(grown[place:])
@@ -102,34 +106,38 @@ class BpeTransducer:
         number = self.states.setdefault(content, len(self.contents))
         if number == len(self.contents):
             self.contents.append(content)
-        result = self.transitions[state, character] = (number, change, token)
+        result = self.transitions[key] = (number << 17 | token) << 9 | (change + 256)
         return result
 
-    def _symbols(self, word: str) -> list[str]:
-        symbols = list(word.encode("utf-8").decode("latin-1").translate(self.characters))
-        symbols[-1] += self.word_end
+    def _symbols(self, word: str) -> list[int]:
+        """Bytes of a word; the last one is marked, for it may have tokens of its own."""
+        symbols = list(word.encode("utf-8"))
+        symbols[-1] += 256
         if len(self.contents) > MAX_STATES:
             self._forget()
         return symbols
 
     def count(self, word: str) -> int:
         """Number of tokens of a word that isn't empty."""
+        symbols, known = self._symbols(word), self.transitions.get
         state = total = 0
-        symbols, transitions = self._symbols(word), self.transitions
         for symbol in symbols:
-            state, change, _ = transitions.get((state, symbol)) or self._compile(state, symbol)
-            total += change
+            found = known(state << 9 | symbol) or self._compile(state << 9 | symbol)
+            state = found >> 26
+            total += (found & 511) - 256
         return total
 
     def encode(self, word: str) -> list[int]:
         """Token ids of a word that isn't empty."""
+        symbols, known = self._symbols(word), self.transitions.get
         state, last = 0, []
-        symbols, transitions = self._symbols(word), self.transitions
         for symbol in symbols:
-            state, _, token = transitions.get((state, symbol)) or self._compile(state, symbol)
-            last.append(token)
+            found = known(state << 9 | symbol) or self._compile(state << 9 | symbol)
+            state = found >> 26
+            last.append(found)
         ids, end = [], len(last)
         while end:
-            ids.append(last[end - 1])
-            end -= self.lengths[ids[-1]]
+            token = last[end - 1] >> 9 & 0x1FFFF
+            ids.append(token)
+            end -= self.lengths[token]
         return ids[::-1]

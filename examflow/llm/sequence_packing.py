@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tokens that are packed together, and words whose tokens a task remembers.
 BLOCK_TOKENS = 1 << 20
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Up to here no character composes with another one.
 LAST_LATIN = "\u024f"
 
