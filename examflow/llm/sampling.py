@@ -10,12 +10,17 @@ def bounded_ids(rows: DataFrame, per_class: int, label: str) -> DataFrame:
     """At most ``per_class`` document ids of each class, with the class.
 
     The choice follows a hash of the id, so reruns agree. Rows without id or class are
-    left out; of a repeated id one row is taken.
+    left out; of a repeated id one row is taken. Classes are few: one row for each is
+    broadcast.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     known = rows.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    chosen = known.select(F.col("doc_id").cast("long").alias("doc_id"), label).withColumn("_place", F.row_number().over(order))
-    return chosen.where(F.col("_place") <= per_class).drop("_place").dropDuplicates(["doc_id"])
+    known = known.select(F.col("doc_id").cast("long").alias("doc_id"), label).withColumn("_draw", F.xxhash64("doc_id"))
+    # Draws beyond about twice the rows wanted never reach the task that ranks a class.
+    sizes = known.groupBy(label).agg(F.count("*").alias("_size"))
+    early = F.pmod("_draw", F.lit(1 << 30)).cast("double") * F.col("_size") < (2 * per_class + 100) * (1 << 30)
+    order = Window.partitionBy(label).orderBy(F.pmod("_draw", F.lit(1 << 30)), "doc_id")
+    chosen = known.join(F.broadcast(sizes), label).where(early).withColumn("_place", F.row_number().over(order))
+    return chosen.where(F.col("_place") <= per_class).select("doc_id", label).dropDuplicates(["doc_id"])
 
 
 def sampled_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
