@@ -13,8 +13,9 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cached_property
 from itertools import filterfalse
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from examflow.llm.bpe import BpeTransducer
 from examflow.tables import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Tokens of a sequence, and the token that ends every document.
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -47,14 +51,19 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         import regex
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.transducer = BpeTransducer(path)
         self.parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
         self.words: dict[str, bytes] = {"": b""}
         self.encoded: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _part(self, part: str) -> bytes:
         ids = self.encoded.get(part)
         if ids is None:
@@ -79,11 +88,6 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
-@cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 @dataclass
 class Piece:
     """Part of a document: its row, its token ids and where the part starts."""
@@ -199,7 +203,7 @@ def pack_documents(
     end = np.array([end_token], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)  # freed with the task: later stages need the memory
         packer = Packer(sequence_tokens)
         context = TaskContext.get()
         next_id = (context.partitionId() if context else 0) << 40
