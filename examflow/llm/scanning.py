@@ -1,6 +1,6 @@
 """Scan whole texts inside Arrow batches as byte arrays, without a Python object per word.
 
-A task reads its documents in blocks of a few megabytes. Every text in a block is
+A task reads its documents in blocks of about a megabyte. Every text in a block is
 followed by one line feed, so words and lines never run across documents.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text scanned at a time; a longer text forms a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 LINE_FEED = 10
 _LINE_END, _NOTHING = (pa.scalar(text, pa.large_string()) for text in ("\n", ""))
@@ -43,12 +43,14 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+#: The tables stay with a worker, so they grow by no more than a text needs.
+_POWER_STEP = 1 << 18
 _POWERS = {_BASE: powers(_BASE, 1 << 16), _INVERSE: powers(_INVERSE, 1 << 16)}
 
 
 def _power_table(base: int, count: int) -> np.ndarray:
     if len(_POWERS[base]) < count:
-        _POWERS[base] = powers(base, max(count, 2 * len(_POWERS[base])))
+        _POWERS[base] = powers(base, -(-count // _POWER_STEP) * _POWER_STEP)
     return _POWERS[base][:count]
 
 

@@ -36,6 +36,8 @@ SIMILAR_PERCENT = 80
 #: A shingle in a larger share of all documents counts as frequent. At most the mean
 #: number of shingles of a document divided by this share can be frequent.
 FREQUENT_SHARE = 0.004
+#: Shingles whose frequencies a task counts at a time.
+COUNTED_TOGETHER = 1_500_000
 #: Groups that shingles are hashed into, by the size of the set from which they apply.
 GROUPS_FROM = {0: 64, 800: 256, 5000: 1024}
 #: Points in a leaf, documents in a cell.
@@ -80,20 +82,31 @@ def folded(points: np.ndarray, groups: int) -> np.ndarray:
 def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndarray:
     """Shingles in many documents, in order. They steer the routing, not the result."""
 
+    def often(hashes: list[np.ndarray], documents: int) -> pa.RecordBatch:
+        ordered = np.sort(np.concatenate(hashes))
+        edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
+        counts = np.diff(edges)
+        many = counts >= max(4, share * documents)
+        return pa.record_batch(
+            [
+                np.append(ordered[edges[:-1][many]].view(np.int64), 0),
+                np.append(counts[many], 0),
+                np.append(np.zeros(many.sum(), np.int64), documents),
+            ],
+            ["shingle", "found", "documents"],
+        )
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, lower=True, block_bytes=8 << 20):
-            ordered = np.sort(window_hashes(block.word_hashes, SHINGLE_WORDS))
-            edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
-            counts = np.diff(edges)
-            often = counts >= max(4, share * block.count)
-            yield pa.record_batch(
-                [
-                    np.append(ordered[edges[:-1][often]].view(np.int64), 0),
-                    np.append(counts[often], 0),
-                    np.append(np.zeros(often.sum(), np.int64), block.count),
-                ],
-                ["shingle", "found", "documents"],
-            )
+        hashes: list[np.ndarray] = []
+        documents = 0
+        for block in text_blocks(batches, lower=True):
+            hashes.append(window_hashes(block.word_hashes, SHINGLE_WORDS))
+            documents += block.count
+            if sum(map(len, hashes)) > COUNTED_TOGETHER:
+                yield often(hashes, documents)
+                hashes, documents = [], 0
+        if documents:
+            yield often(hashes, documents)
 
     counts = materialize(docs.select("text").mapInArrow(scan, "shingle long, found long, documents long"), "frequent-shingles")
     documents = counts.agg(F.sum("documents")).first()[0] or 0
