@@ -13,6 +13,8 @@ import json
 
 #: States kept before the transducer is compiled anew; this bounds its memory.
 MAX_STATES = 120_000
+#: Up to so many bytes a word is encoded faster by merging its pairs one by one.
+SHORT_WORD = 32
 #: Stands for the mark that ends a word in vocabularies that have one.
 WORD_END = "\U000f0000"
 
@@ -43,11 +45,16 @@ class BpeTransducer:
         #: When a pair of tokens merges, and which merge made a token first.
         self.merges: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
+        #: The token that each merge gives, and the token of each symbol by itself.
+        self.results: list[int] = []
+        self.single = [self.vocabulary.get(character) for character in self.characters]
+        self.single += [self.vocabulary.get(character + self.word_end) for character in self.characters]
         for order, merge in enumerate(model["merges"]):
             left, right = (plain(part) for part in (merge.split(" ") if isinstance(merge, str) else merge))
             pair = self.vocabulary[left], self.vocabulary[right]
             self.merges.setdefault(pair, order)
             self.made.setdefault(self.vocabulary[left + right], (order, *pair))
+            self.results.append(self.vocabulary[left + right])
         self._forget()
 
     def _forget(self) -> None:
@@ -130,6 +137,8 @@ class BpeTransducer:
     def encode(self, word: str) -> list[int]:
         """Token ids of a word that isn't empty."""
         symbols, known = self._symbols(word), self.transitions.get
+        if len(symbols) <= SHORT_WORD:
+            return self._merge(symbols)
         state, last = 0, []
         for symbol in symbols:
             found = known(state << 9 | symbol) or self._compile(state << 9 | symbol)
@@ -141,3 +150,17 @@ class BpeTransducer:
             ids.append(token)
             end -= self.lengths[token]
         return ids[::-1]
+
+    def _merge(self, symbols: list[int]) -> list[int]:
+        """Token ids by the merges themselves: the earliest first, and of equal ones the left one."""
+        ids, find, never = [self.single[symbol] for symbol in symbols], self.merges.get, len(self.results)
+        orders = [find(pair, never) for pair in zip(ids, ids[1:], strict=False)]
+        while orders and (order := min(orders)) < never:
+            at = orders.index(order)
+            ids[at : at + 2] = (self.results[order],)
+            del orders[at]
+            if at:
+                orders[at - 1] = find((ids[at - 1], ids[at]), never)
+            if at < len(orders):
+                orders[at] = find((ids[at], ids[at + 1]), never)
+        return ids

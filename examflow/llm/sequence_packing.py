@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import filterfalse
+from itertools import filterfalse, islice
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -35,7 +35,7 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tokens that are packed together, and words whose tokens a task remembers.
 BLOCK_TOKENS = 1 << 20
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
 #: Up to here no character composes with another one.
 LAST_LATIN = "\u024f"
 
@@ -73,16 +73,20 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         if max(word) > LAST_LATIN or "<|" in word:
             return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self._part, self.parts(word.lower())))
+        word = word.lower()
+        if word.isalpha():
+            return self._part(word)
+        if word[-1] in ",.;:!?" and word[:-1].isalpha():
+            return self._part(word[:-1]) + self._part(word[-1])
+        return b"".join(map(self._part, self.parts(word)))
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
         words = text.replace("\n", " ").split(" ")
         known = self.words
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            self.encoded.clear()
-            known[""] = b""
+        if len(known) > REMEMBERED_WORDS:  # the words met first are the most common ones
+            known = self.words = dict(islice(known.items(), REMEMBERED_WORDS // 2))
+            self.encoded = dict(islice(self.encoded.items(), REMEMBERED_WORDS // 2))
         for word in filterfalse(known.__contains__, words):
             known[word] = self._word(word)
         return b"".join(map(known.__getitem__, words))
