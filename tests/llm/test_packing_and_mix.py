@@ -22,6 +22,7 @@ def test_packed_pieces_give_every_document_back(spark, word_tokenizer):
     from tokenizers import Tokenizer
 
     texts = [*TEXTS, "<|endoftext|> x", "İ ΑΣ Σσς é", *random_texts("ab'strelvmd!? \n\té1Σ", 300, 60), *random_texts("the and ", 30, 9000)]
+    texts += random_texts("antherié", 60, 200)  # words too long to be merged pair by pair
     library = Tokenizer.from_file(word_tokenizer)
     pieces = sequence_packing.pack_documents(documents(spark, texts).dropDuplicates(["doc_id"]), word_tokenizer, 512).collect()
     back: dict = {}
