@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGITS = r"^[0-9]+\z"
 PLAIN_INTEGER = r"^-?[0-9]+\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 

@@ -4,7 +4,9 @@ The chance that a candidate of ability ``theta`` answers an item of difficulty
 ``b`` correctly is ``1 / (1 + exp(b - theta))``. Parameters are fitted by
 alternating maximisation: given the difficulties, every sheet's ability is
 solved locally with a few Newton steps; then every item's difficulty takes a
-Newton step from gradient sums over all sheets.
+Newton step from gradient sums over all sheets. Rounds end when no difficulty moves
+any more. Only differences between abilities and difficulties matter to the model, so
+the mean difficulty of each booklet is set to zero.
 
 Spark partitions the sheets (stored once, never shuffled) and merges per-item
 sums with a partially aggregated ``groupBy``; inside each task the numeric
@@ -105,26 +107,45 @@ def item_statistics(sheets: DataFrame, width: int, n_items: int) -> DataFrame:
     )
 
 
-def calibrate(sheets: DataFrame, keys: Sequence[str], width: int, n_items: int, rounds: int = 8) -> tuple[DataFrame, DataFrame]:
+def _centred(b: np.ndarray, used: np.ndarray, width: int) -> np.ndarray:
+    """Difficulties with a mean of zero over the used items of each booklet; 0 for the others."""
+    b = np.where(used, b, 0.0)
+    for first in range(0, len(b), width):
+        booklet = slice(first, first + width)
+        b[booklet] -= used[booklet] * b[booklet].sum() / max(used[booklet].sum(), 1)
+    return b
+
+
+def calibrate(
+    sheets: DataFrame, keys: Sequence[str], width: int, n_items: int, tolerance: float = 1e-3, max_rounds: int = 200
+) -> tuple[DataFrame, DataFrame]:
     """Fit difficulties for items ``0..n_items-1`` and an ability per sheet.
 
+    Raises if some difficulty still moves by ``tolerance`` or more after ``max_rounds``.
     Returns ``(items, abilities)``: items with item, sheets, p_correct,
     difficulty (logits) and discrimination; abilities with ``keys`` and theta.
     """
     stats = materialize(item_statistics(sheets, width, n_items), "item_statistics")
-    b = np.zeros(n_items)
+    b, used = np.zeros(n_items), np.zeros(n_items, bool)
     for r in stats.select("item", "sheets", "p_correct").collect():
         p = (r["p_correct"] * r["sheets"] + 0.5) / (r["sheets"] + 1)
-        b[r["item"]] = np.clip(-np.log(p / (1 - p)), -CLIP, CLIP)
-    for _ in range(rounds):
+        b[r["item"]], used[r["item"]] = np.clip(-np.log(p / (1 - p)), -CLIP, CLIP), True
+    b = _centred(b, used, max(width, 1))
+    for _ in range(max_rounds):
         grads = (
             sheets.select("answers", "key", "base")
-            .mapInPandas(_gradients(width, b.copy()), "item int, g double, h double")
+            .mapInPandas(_gradients(width, b), "item int, g double, h double")
             .groupBy("item").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
             .collect()
         )
+        stepped = b.copy()
         for r in grads:
-            b[r["item"]] = np.clip(b[r["item"]] - r["g"] / max(r["h"], 1e-6), -CLIP, CLIP)
+            stepped[r["item"]] = np.clip(b[r["item"]] - r["g"] / max(r["h"], 1e-6), -CLIP, CLIP)
+        before, b = b, _centred(stepped, used, max(width, 1))
+        if np.abs(b - before).max(initial=0) < tolerance:
+            break
+    else:
+        raise RuntimeError(f"item difficulties did not settle in {max_rounds} rounds")
     spark = sheets.sparkSession
     difficulty = spark.createDataFrame([(i, float(v)) for i, v in enumerate(b)], "item int, difficulty double")
     items = stats.join(difficulty, "item").select("item", "sheets", "p_correct", "difficulty", "discrimination")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.functions.answers import correct_count, count_char, mark_count
+from examflow.functions.answers import compared_positions, correct_count, count_char, mark_count
 from examflow.operators.calibration import calibrate
 from examflow.operators.components import connected_components, with_component_size
 from examflow.session import checkpoint_root, materialize
@@ -81,24 +81,23 @@ def item_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each sheet is exploded into its compared positions inside the map stage
     and immediately combined by the partial aggregate, so the shuffle carries
-    at most one row per (booklet, position) per task.
+    at most one row per (booklet, position) per task. Position 0 stands for the
+    sheet itself, so that the small stored counts also tell which booklets were used.
     """
-    s = distinct_sheets(spark, data_dir)
     n = F.least(F.length("answers"), F.length("TX_GABARITO"))
-    pos = s.select(
-        "CO_PROVA", "answers", "TX_GABARITO",
-        F.explode(F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))).alias("position"),
+    pos = distinct_sheets(spark, data_dir).select(
+        "CO_PROVA", "answers", "TX_GABARITO", F.explode(F.sequence(F.lit(0), n)).alias("position")
     )
     mark = F.substring("answers", F.col("position"), 1)
-    counts = pos.groupBy("CO_PROVA", "position").agg(
+    counts = materialize(pos.groupBy("CO_PROVA", "position").agg(
         F.count(F.lit(1)).alias("sheets"),
         F.count_if(mark == F.substring("TX_GABARITO", F.col("position"), 1)).alias("correct"),
         F.count_if(mark == ".").alias("blank"),
-    )
-    used = s.select("CO_PROVA").distinct()
+    ), "item-counts")
     grid = (
         _keys(spark, data_dir)
-        .join(used, "CO_PROVA", "left_semi")
+        .join(counts.where(F.col("position") == 0), "CO_PROVA", "left_semi")
+        .where(F.length("TX_GABARITO") > 0)
         .select("CO_PROVA", F.explode(F.sequence(F.lit(1), F.length("TX_GABARITO"))).alias("position"))
     )
     out = grid.join(counts, ["CO_PROVA", "position"], "left")
@@ -128,6 +127,57 @@ FROM grid LEFT JOIN counts USING (CO_PROVA, position)
 """
 
 
+def item_bias_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mantel-Haenszel odds ratio of a right answer, men to women of equal result, per booklet question.
+
+    Only registrations recorded with one sex take part. Above 1, a question favours men.
+    """
+    sex = (
+        _cand(spark, data_dir)
+        .where(F.col("TP_SEXO").isin("M", "F") & F.col("NU_INSCRICAO").isNotNull())
+        .groupBy("NU_INSCRICAO")
+        .agg(F.min("TP_SEXO").alias("sex"), F.max("TP_SEXO").alias("other"))
+        .where(F.col("sex") == F.col("other"))
+        .select("NU_INSCRICAO", "sex")
+    )
+    answers, key = F.col("answers"), F.col("TX_GABARITO")
+    marks = F.transform(compared_positions(answers, key), lambda i: F.substring(answers, i, 1) == F.substring(key, i, 1))
+    # The result of a sheet is counted before its positions become rows, so once a sheet.
+    scored = distinct_sheets(spark, data_dir).join(sex, "NU_INSCRICAO").select("CO_PROVA", "sex", marks.alias("marks"))
+    scored = scored.withColumn("correct", F.size(F.filter("marks", lambda right: right)))
+    sheets = scored.select("CO_PROVA", "sex", "correct", F.posexplode("marks").alias("index", "right"))
+    men, right = F.col("sex") == "M", F.col("right")
+    groups = {"a": men & right, "b": men & ~right, "c": ~men & right, "d": ~men & ~right}
+    equals = sheets.groupBy("CO_PROVA", (F.col("index") + 1).alias("position"), "correct").agg(
+        *[F.count_if(rows).alias(name) for name, rows in groups.items()]
+    )
+    a, b, c, d = map(F.col, groups)
+    n = a + b + c + d
+    return equals.groupBy("CO_PROVA", "position").agg(
+        F.sum(a + b).alias("sheets_m"), F.sum(c + d).alias("sheets_f"),
+        F.try_divide(F.sum(a * d / n), F.sum(b * c / n)).alias("odds_ratio"),
+    )
+
+
+ITEM_BIAS_BY_SEX_SQL = "WITH " + _SHEETS_SQL + """,
+sexes AS (SELECT NU_INSCRICAO, min(TP_SEXO) AS sex FROM candidates WHERE TP_SEXO IN ('M', 'F')
+          GROUP BY 1 HAVING count(DISTINCT TP_SEXO) = 1),
+scored AS (SELECT CO_PROVA, sex, answers, g, n,
+                  len(list_filter(range(1, n + 1), lambda i: substr(answers, i, 1) = substr(g, i, 1))) AS correct
+           FROM keyed JOIN sexes USING (NU_INSCRICAO)),
+pos AS (SELECT *, unnest(range(1, n + 1)) AS position FROM scored),
+strata AS (SELECT CO_PROVA, position, correct,
+                  count(*) FILTER (WHERE sex = 'M' AND substr(answers, position, 1) = substr(g, position, 1)) AS a,
+                  count(*) FILTER (WHERE sex = 'M' AND substr(answers, position, 1) <> substr(g, position, 1)) AS b,
+                  count(*) FILTER (WHERE sex = 'F' AND substr(answers, position, 1) = substr(g, position, 1)) AS c,
+                  count(*) FILTER (WHERE sex = 'F' AND substr(answers, position, 1) <> substr(g, position, 1)) AS d
+           FROM pos GROUP BY 1, 2, 3)
+SELECT CO_PROVA, CAST(position AS INTEGER) AS position, sum(a + b)::BIGINT AS sheets_m, sum(c + d)::BIGINT AS sheets_f,
+       sum(a * d / (a + b + c + d)) / nullif(sum(b * c / (a + b + c + d)), 0) AS odds_ratio
+FROM strata GROUP BY 1, 2
+"""
+
+
 def qualifying_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """(area, answers, NU_INSCRICAO) for sheets with enough A-E marks to signal copying."""
     cand = _cand(spark, data_dir).where(F.col("NU_INSCRICAO").isNotNull())
@@ -169,7 +219,7 @@ FROM q GROUP BY 1, 2 HAVING count(*) >= 2
 def answer_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations linked through shared answer strings, grouped into components."""
     checkpoint_root(spark)
-    edges = qualifying_answers(spark, data_dir)
+    edges = materialize(qualifying_answers(spark, data_dir), "qualifying-answers")
     shared = edges.groupBy("area", "answers").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     edges = edges.join(shared.select("area", "answers"), ["area", "answers"], "left_semi")
     comps = connected_components(edges, "NU_INSCRICAO", ["area", "answers"])

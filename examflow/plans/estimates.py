@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators.clustering import kmeans, standardize
+from examflow.operators.factors import factor_effects
 from examflow.operators.models import fit_predict_classifier, fit_predict_regression
 from examflow.operators.sketches import heavy_hitters
 from examflow.session import checkpoint_root, materialize
@@ -114,3 +115,11 @@ def predict_day2_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     held = F.pmod(F.col("NU_INSCRICAO"), F.lit(5)) == 0
     scored = fit_predict_classifier(labelled.where(~held), labelled.where(held), "label", [], ABSENCE_FEATURES)
     return scored.select("NU_INSCRICAO", (F.col("label") == 1).alias("absent"), F.col("probability_1").alias("probability"))
+
+
+SCORE_FACTORS = ["TP_SEXO", "TP_ESCOLA", "Q006", "TP_COR_RACA"]
+
+
+def maths_score_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sex, school type, income and colour/race relate to the maths score, the others held equal."""
+    return factor_effects(_cand(spark, data_dir).where(F.col("TP_SEXO").isin("M", "F")), "NU_NOTA_MT", SCORE_FACTORS)

@@ -1,4 +1,4 @@
-"""Streaming jobs run over the dataset folder.
+"""Jobs over the registration feed and the landed files of the dataset folder, mostly streams.
 
 The registration feed and the landed lines are read as file streams from the
 dataset folder; each job processes everything available, stops, and returns
@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examflow.session import workspace
+from examflow.operators.seats import daily_seats
+from examflow.session import materialize, workspace
 from examflow.streaming import feed
 from examflow.streaming.landing import landing_summary_stream
 from examflow.tables import read_table
@@ -64,12 +65,19 @@ def stream_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_summary_stream(spark, data_dir, LINES, workspace(spark, "landing_stream"))
 
 
+def daily_seat_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats needed per exam municipality at the end of each day of the registration period, for planning sites."""
+    columns = ["event_id", "NU_INSCRICAO", "event_type", "event_time", "CO_MUNICIPIO_PROVA"]
+    events = feed.distinct_events(read_table(spark, data_dir, "registration_events").select(*feed.EVENT_COLUMNS))
+    return daily_seats(materialize(events.select(*columns), "distinct-events"))
+
+
 _DISTINCT_EVENTS = """
 events AS (SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY event_id
-      ORDER BY ingest_time, event_time, event_type, NU_INSCRICAO, channel, CO_MUNICIPIO_PROVA NULLS FIRST,
-               TP_SEXO NULLS FIRST, requests NULLS FIRST, note NULLS FIRST) AS rn
+      ORDER BY ingest_time, NU_INSCRICAO, event_type, event_time, CO_MUNICIPIO_PROVA NULLS FIRST,
+               TP_SEXO NULLS FIRST, channel, requests NULLS FIRST, note NULLS FIRST) AS rn
     FROM registration_events) WHERE rn = 1)
 """
 
@@ -138,3 +146,15 @@ SELECT NU_INSCRICAO, min(event_time) AS session_start, max(event_time) + INTERVA
        count(*) AS events, list_sort(list(DISTINCT event_type)) AS types
 FROM numbered GROUP BY NU_INSCRICAO, s
 """
+
+DAILY_SEAT_DEMAND_SQL = "WITH " + _DISTINCT_EVENTS + """,
+deciding AS (SELECT NU_INSCRICAO, event_time, event_id,
+                    CASE WHEN event_type <> 'cancelled' THEN CO_MUNICIPIO_PROVA END AS site
+             FROM events WHERE event_type = 'cancelled' OR CO_MUNICIPIO_PROVA IS NOT NULL),
+days AS (SELECT CAST(unnest(range(min(event_time)::DATE, max(event_time)::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM events),
+seated AS (SELECT d, site, row_number() OVER (PARTITION BY d, NU_INSCRICAO ORDER BY event_time DESC, event_id DESC) AS rn
+           FROM days JOIN deciding ON event_time < d + INTERVAL 1 DAY)
+SELECT d AS seat_date, site AS CO_MUNICIPIO_PROVA, count(*) AS seats
+FROM seated WHERE rn = 1 AND site IS NOT NULL GROUP BY 1, 2
+"""

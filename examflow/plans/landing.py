@@ -19,6 +19,8 @@ from examflow.sources.files import check_destination, overwrite_parquet
 from examflow.sources.incremental import ingest_run, read_ingested
 from examflow.sources.landing import (
     LANDING_COLUMNS,
+    accepted_rows,
+    bind_fields,
     file_line_stats,
     header_drift,
     inferred_types,
@@ -67,9 +69,9 @@ def convert_landing(spark: SparkSession, lines: DataFrame, root: str, sources: l
     check_destination(root, sources)
     table, rejects, schema = f"{root}/candidates", f"{root}/rejected_lines", f"{root}/schema"
     require_headers(lines, REQUIRED_COLUMNS)
-    parsed = parse_landing(lines)
-    overwrite_parquet(parsed, table, sources=sources)
-    overwrite_parquet(rejected_lines(lines), rejects, sources=sources)
+    bound = materialize(bind_fields(lines), "bound-lines")  # split once, for the rows and the rejects
+    overwrite_parquet(type_columns(accepted_rows(bound)), table, sources=sources)
+    overwrite_parquet(rejected_lines(bound), rejects, sources=sources)
     converted = spark.read.parquet(table)
     report = spark.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(converted.schema.fields)],
@@ -96,7 +98,7 @@ def validate_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = workspace(spark, "validated")
     src = [table_path(data_dir, "landing_lines")]
-    checked = validation_reasons(_lines(spark, data_dir))
+    checked = materialize(validation_reasons(_lines(spark, data_dir)), "checked-lines")
     valid = checked.where(F.col("reason").isNull()).select(*LANDING_COLUMNS)
     overwrite_parquet(type_columns(valid), f"{root}/candidates", sources=src)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")

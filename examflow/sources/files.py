@@ -10,10 +10,11 @@ run to a new root and switch readers to it afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -95,6 +96,59 @@ def csv_to_parquet(
     return spark.read.parquet(dst)
 
 
+#: Missing values in exchange files. Text never reads like this, as its backslashes are doubled.
+MISSING = r"\N"
+
+
+def _escaped(text: Column) -> Column:
+    """Text on one line: backslashes doubled, line breaks written as ``\\n`` and ``\\r``."""
+    for plain, written in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    parts = F.transform(
+        F.split(text, r"\\\\", -1),
+        lambda part: F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r")),
+    )
+    return F.when(text.contains("\\"), F.array_join(parts, "\\")).otherwise(text)
+
+
+def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[
+        change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema
+    ])
+
+
+_EXACT = {
+    "header": True, "quote": '"', "escape": '"', "nullValue": MISSING,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def export_exchange_files(df: DataFrame, dst: str, sep: str = ";", sources: Sequence[str] = ()) -> None:
+    """Write a table as delimited UTF-8 files that give back every value exactly.
+
+    Each file starts with a header. A missing value is ``\\N`` and empty text ``""``. Line
+    breaks and backslashes in text are escaped, so a line is a record and large files can
+    be read in parts.
+    """
+    check_destination(dst, sources)
+    _on_text(df, _escaped).write.mode("overwrite").options(**_EXACT, sep=sep).csv(dst)
+
+
+def import_exchange_files(spark: SparkSession, src: str, dst: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """Convert files of :func:`export_exchange_files` to a Parquet table and return it, read back.
+
+    A header that differs from the schema, or a value that does not fit its type, fails the job.
+    """
+    check_destination(dst, [src])
+    exact = _EXACT | {"emptyValue": "", "mode": "FAILFAST"}
+    overwrite_parquet(_on_text(read_csv(spark, src, sep, schema=schema, options=exact), _unescaped), dst, [src])
+    return spark.read.parquet(dst)
+
+
 def register_views(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Expose stored tables as named SQL views, for SQL clients and dashboards."""
     for name, path in paths.items():

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from examflow.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER, parse_typed
+from examflow.functions.numbers import DIGITS, PLAIN_DECIMAL, PLAIN_INTEGER, parse_typed
 from examflow.functions.text import clean_line, has_encoding_damage, split_outside_quotes
 from examflow.tables import broadcast_if_small
 
@@ -105,9 +105,28 @@ def bind_fields(lines: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> D
     return joined.select("file_name", "line_no", "line", F.inline(F.array(bound)))
 
 
+def registration_numbers(lines: DataFrame, name: str) -> DataFrame:
+    """All landed lines, with the registration number of each data line as column ``name``.
+
+    The number is read from accepted and rejected lines alike, where the file's header
+    has it. Headers, blank lines and fields that are no plain number give NULL.
+    """
+    headers = broadcast_if_small(
+        file_headers(lines).select("file_name", F.array_position("header", "NU_INSCRICAO").cast("int").alias("_at"))
+    )
+    field = F.get(split_outside_quotes(clean_line("line")), F.col("_at") - 1)
+    number = F.when((F.col("line_no") > 1) & (F.col("_at") > 0), F.when(field.rlike(DIGITS), field.try_cast("bigint")))
+    return lines.join(headers, "file_name", "left").select(*lines.columns, number.alias(name))
+
+
+def accepted_rows(bound: DataFrame) -> DataFrame:
+    """The rows among bound lines, as untyped text columns with file name and line number."""
+    return bound.where("accepted").select("file_name", "line_no", *LANDING_COLUMNS)
+
+
 def scan_text(lines: DataFrame) -> DataFrame:
     """Accepted data lines as untyped text columns, with file name and line number."""
-    return bind_fields(lines).where("accepted").select("file_name", "line_no", *LANDING_COLUMNS)
+    return accepted_rows(bind_fields(lines))
 
 
 def type_columns(text_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -123,12 +142,10 @@ def parse_landing(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     return type_columns(scan_text(lines), keep)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank data lines that are not rows, with their field counts."""
-    return (
-        bind_fields(lines)
-        .where(~F.col("blank") & ~F.col("accepted"))
-        .select("file_name", "line_no", "line", "field_count", "header_count")
+def rejected_lines(bound: DataFrame) -> DataFrame:
+    """Non-blank lines among bound ones that are not rows, with their field counts."""
+    return bound.where(~F.col("blank") & ~F.col("accepted")).select(
+        "file_name", "line_no", "line", "field_count", "header_count"
     )
 
 

@@ -47,7 +47,7 @@ def utc_date(ts: str | Column) -> Column:
 #: Arrival order of copies of one event id: earliest ingest first, then the
 #: event's own fields as a deterministic tie-break.
 ARRIVAL_ORDER = [
-    "ingest_time", "event_time", "event_type", "NU_INSCRICAO", "channel", "CO_MUNICIPIO_PROVA", "TP_SEXO",
+    "ingest_time", "NU_INSCRICAO", "event_type", "event_time", "CO_MUNICIPIO_PROVA", "TP_SEXO", "channel",
     "requests", "note",
 ]
 
@@ -57,6 +57,12 @@ EVENT_COLUMNS = [
 ]
 
 
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event of a stored feed once, as its earliest copy."""
+    order = F.struct(*[c for c in ARRIVAL_ORDER if c in events.columns])
+    return events.groupBy("event_id").agg(F.min_by(F.struct(*events.columns), order).alias("e")).select("e.*")
+
+
 def first_arrivals(events: DataFrame) -> DataFrame:
     """Streaming aggregate per event id: its earliest copy and the batches it was seen in.
 

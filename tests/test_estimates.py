@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from examflow.operators.calibration import calibrate
+from examflow.operators.factors import factor_effects
 from examflow.operators.sketches import heavy_hitters
 from examflow.plans import answers, estimates, landing
 
@@ -181,8 +183,45 @@ def test_dedupe_keeps_one_version_per_registration(spark, data):
 def test_calibration_orders_items_by_difficulty(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     items = answers.item_response_calibration(spark, path).toPandas().dropna()
-    assert items.p_correct.rank().corr(items.difficulty.rank()) < -0.9
+    for _, booklet in items.groupby("CO_PROVA"):  # each booklet has its own zero
+        assert booklet.p_correct.rank().corr(booklet.difficulty.rank()) < -0.95
     abilities = answers.candidate_abilities(spark, path).toPandas()
     scored = answers.score_answer_sheets(spark, path).toPandas()
     merged = scored.groupby(["NU_INSCRICAO", "area"]).correct.mean().reset_index().merge(abilities)
     assert merged.correct.rank().corr(merged.ability.rank()) > 0.9
+
+
+def test_calibration_recovers_known_difficulties_and_abilities(spark):
+    # Simulated sheets: 4,000 candidates answer one booklet of 40 questions by the model itself.
+    rng = np.random.default_rng(11)
+    difficulty = np.linspace(-2, 2, 40)
+    ability = rng.normal(0, 1.5, 4_000)
+    right = rng.random((4_000, 40)) < 1 / (1 + np.exp(difficulty - ability[:, None]))
+    texts = ["".join("A" if r else "B" for r in row) for row in right]
+    sheets = spark.createDataFrame(pd.DataFrame({"id": range(4_000), "answers": texts, "key": "A" * 40, "base": 0}))
+    items, fitted = calibrate(sheets.withColumn("base", F.col("base").cast("int")), ["id"], 40, 40)
+    got = items.toPandas().sort_values("item").difficulty.to_numpy()
+    assert abs(got.mean()) < 1e-9
+    assert np.abs(got - difficulty).max() < 0.2
+    # The shares of right answers alone, from which the fit starts, are too flat to pass.
+    start = -np.log(right.mean(0) / (1 - right.mean(0)))
+    assert np.abs(start - start.mean() - difficulty).max() > 0.3
+    theta = fitted.toPandas().sort_values("id").theta.to_numpy()
+    inner = (right.sum(1) > 5) & (right.sum(1) < 35)
+    assert np.abs(theta - ability)[inner].mean() < 0.4
+
+
+def test_factor_effects_match_least_squares_and_leave_out_dependent_terms(spark):
+    rng = np.random.default_rng(5)
+    df = pd.DataFrame({"sex": rng.choice(["F", "M"], 500), "school": rng.integers(1, 4, 500)})
+    df["same"] = df.sex.map({"F": "x", "M": "y"})  # tells nothing beyond sex
+    df["score"] = 500 + 20 * (df.sex == "M") - 7 * (df.school == 3) + rng.normal(0, 10, 500)
+    got = {(r.factor, r.level): r for r in factor_effects(spark.createDataFrame(df), "score", ["sex", "school", "same"]).collect()}
+    x = np.column_stack([np.ones(500), df.sex == "M", df.school == 2, df.school == 3]).astype(float)
+    want, (rss,), *_ = np.linalg.lstsq(x, df.score, rcond=None)
+    errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * rss / 496)
+    keys = [("intercept", "intercept"), ("sex", "M"), ("school", "2"), ("school", "3")]
+    assert [got[k].coefficient for k in keys] == pytest.approx(list(want))
+    assert [got[k].std_error for k in keys] == pytest.approx(list(errors))
+    assert got["same", "y"].coefficient is None and got["same", "y"].rows == (df.sex == "M").sum()
+    assert factor_effects(spark.createDataFrame(df).limit(0), "score", ["sex"]).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connection
-from examflow.plans import answers, feed, landing, municipality, reports
+from examflow.plans import answers, feed, landing, municipality, names, publishing, reports
 
 CASES = [
     (reports.essay_total_mismatches, reports.ESSAY_TOTAL_MISMATCHES_SQL),
@@ -57,6 +57,12 @@ CASES = [
     (answers.identical_answer_sheets, answers.IDENTICAL_ANSWER_SHEETS_SQL),
     (answers.mark_quality_by_state, answers.MARK_QUALITY_BY_STATE_SQL),
     (answers.booklet_score_comparison, answers.BOOKLET_SCORE_COMPARISON_SQL),
+    (answers.item_bias_by_sex, answers.ITEM_BIAS_BY_SEX_SQL),
+    (names.municipality_name_repair, names.MUNICIPALITY_NAME_REPAIR_SQL),
+    (names.summary_by_code_with_quality, names.SUMMARY_BY_CODE_WITH_QUALITY_SQL),
+    (publishing.csv_export_reload, publishing.CSV_EXPORT_RELOAD_SQL),
+    (publishing.k_anonymous_release, publishing.K_ANONYMOUS_RELEASE_SQL),
+    (feed.daily_seat_demand, feed.DAILY_SEAT_DEMAND_SQL),
     (feed.stream_event_dedupe, feed.STREAM_EVENT_DEDUPE_SQL),
     (feed.stream_registrations_hourly, feed.STREAM_REGISTRATIONS_HOURLY_SQL),
     (feed.stream_latest_registration_state, feed.STREAM_LATEST_REGISTRATION_STATE_SQL),
