@@ -5,19 +5,22 @@ point. Two documents cannot share more shingles than the smaller count of every
 group, summed; a box around many points bounds all of them at once in the same way.
 
 1. *Routing.* Documents similar enough share one of their first shingles, in an order
-   where very frequent shingles come last. One tile per such shingle meets in a task.
+   where very frequent shingles come last. One tile per such shingle meets in a task;
+   a large tile is cut into cells that meet in many.
 2. *Tree search.* In each tile an R-tree over the points leaves the pairs whose bound
    reaches the overlap needed. Linked up, they give clusters that no true link leaves.
 3. *Verification.* Inside a cluster, shingle sets are intersected exactly. Large
-   clusters are cut into cells; a document outside the main class of its cluster is
-   compared with every cell.
+   clusters are cut into cells as well.
+
+Where a tile or cluster has several cells, classes are found within each cell first. A
+document outside the main class of all is then compared with every cell.
 
 Classes come out without listing the pairs inside them, and no document is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,9 +43,12 @@ FREQUENT_SHARE = 0.004
 COUNTED_TOGETHER = 1_500_000
 #: Groups that shingles are hashed into, by the size of the set from which they apply.
 GROUPS_FROM = {0: 64, 800: 256, 5000: 1024}
-#: Points in a leaf, documents in a cell.
-LEAF, CELL = 64, 1024
+#: Points in a leaf, documents in a cell of a cluster, points in a cell of a tile.
+LEAF, CELL, TILE = 64, 1024, 4096
+#: Documents of a cluster or tile that ask all its cells first, however large it is.
+PIVOTS = 64
 _MIX = np.uint64(0x9FB21C651E98DF25)
+Answer = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def shingle_sets(block: TextBlock, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -114,25 +120,26 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndar
     return np.sort(np.array([row.shingle for row in found.select("shingle").collect()], np.int64).view(np.uint64))
 
 
-_PRINT = "doc_id long, set long, n_shingles long, first array<long>, point binary"
+_PRINT = "doc_id long, set long, n_shingles long, first array<long>, often array<long>, point binary"
 
 
 def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Per document: code and size of its set, the shingles that route it, and its point.
 
-    Copies within one task route once.
+    The frequent ones of these shingles stand apart. Copies within one task route once.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for block in text_blocks(batches, lower=True):
-            codes, sizes, first, points = [], [], [], []
+            codes, sizes, first, often, points = [], [], [], [], []
             for shingles in shingle_sets(block):
                 code, size = set_code(shingles), len(shingles)
                 codes.append(code)
                 sizes.append(size)
                 if not size or code in seen:
                     first.append(None)
+                    often.append(None)
                     points.append(None)
                     continue
                 seen.add(code)
@@ -141,7 +148,8 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(frequent):
                     place = np.searchsorted(frequent, shingles).clip(max=len(frequent) - 1)
                     late = frequent[place] == shingles
-                first.append(np.concatenate((shingles[~late][:routed], shingles[late]))[:routed].view(np.int64))
+                first.append(shingles[~late][:routed].view(np.int64))
+                often.append(shingles[late][: routed - len(first[-1])].view(np.int64))
                 points.append(point_of(shingles).tobytes())
             yield pa.record_batch(
                 [
@@ -149,9 +157,10 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     np.array(codes, np.uint64).view(np.int64),
                     np.array(sizes, np.int64),
                     pa.array(first, pa.list_(pa.int64())),
+                    pa.array(often, pa.list_(pa.int64())),
                     pa.array(points, pa.binary()),
                 ],
-                ["doc_id", "set", "n_shingles", "first", "point"],
+                ["doc_id", "set", "n_shingles", "first", "often", "point"],
             )
 
     return _texts(docs).mapInArrow(scan, _PRINT)
@@ -230,13 +239,17 @@ def may_link(points: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_si
     return full | ((100 + SIMILAR_PERCENT) * bound >= SIMILAR_PERCENT * (sizes[:, None] + other_sizes[None, :]))
 
 
+def _leaves(points: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Neighbouring points together, the highest corner of each leaf, and its smallest size."""
+    order = np.lexsort((points[:, 0], sizes))
+    leaves = [order[start : start + LEAF] for start in range(0, len(order), LEAF)]
+    return leaves, np.stack([points[leaf].max(axis=0) for leaf in leaves]), np.array([sizes[leaf].min() for leaf in leaves])
+
+
 def tree_links(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Class of every point of a tile, linked through pairs that the bound leaves."""
     forest = _Forest(len(points))
-    order = np.lexsort((points[:, 0], sizes))
-    leaves = [order[start : start + LEAF] for start in range(0, len(order), LEAF)]
-    corners = np.stack([points[leaf].max(axis=0) for leaf in leaves])
-    least = np.array([sizes[leaf].min() for leaf in leaves])
+    leaves, corners, least = _leaves(points, sizes)
     for at, leaf in enumerate(leaves):
         near = at + np.flatnonzero(may_link(corners[at : at + 1], least[at : at + 1], corners[at:], least[at:])[0])
         for other in (leaves[number] for number in near):
@@ -248,9 +261,30 @@ def tree_links(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return forest.roots()
 
 
-def tile_links(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> np.ndarray:
+def label_links(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """Links between the labels of asking points and of the others, through pairs that the bound leaves."""
+    names, own = np.unique(labels, return_inverse=True)
+    forest = _Forest(len(names))
+    asking, members = np.flatnonzero(asks), np.flatnonzero(asks == 0)
+    if len(asking) and len(members):
+        leaves, corners, least = _leaves(points[members], sizes[members])
+        for query in (asking[leaf] for leaf in _leaves(points[asking], sizes[asking])[0]):
+            corner, smallest = points[query].max(axis=0)[None], sizes[query].min()[None]
+            for number in np.flatnonzero(may_link(corner, smallest, corners, least)[0]):
+                other = members[leaves[number]]
+                if len({forest.root(item) for item in {*own[query].tolist(), *own[other].tolist()}}) == 1:
+                    continue
+                rows, columns = np.nonzero(may_link(points[query], sizes[query], points[other], sizes[other]))
+                for one, two in set(zip(own[query[rows]].tolist(), own[other[columns]].tolist(), strict=True)):
+                    forest.link(one, two)
+    roots = forest.roots()
+    linked = np.flatnonzero(roots != np.arange(len(names)))
+    return np.column_stack((names[linked], names[roots[linked]]))
+
+
+def tile_links(tiles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Links (set, linked_to) within each tile, at most one fewer than it has points."""
-    edges = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1], [True])))
+    edges = np.flatnonzero(np.concatenate(([True], tiles[1:] != tiles[:-1], [True])))
     starts, lengths = edges[:-1], np.diff(edges)
     pairs = starts[lengths == 2]
     bound = np.minimum(points[pairs], points[pairs + 1]).sum(axis=1, dtype=np.int64)
@@ -265,41 +299,93 @@ def tile_links(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, points
     return np.concatenate(found)
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that survive the bound.
+def _comparable(sizes: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that can be similar to each other by size, and their points over equal groups.
 
     Sets are compared over the groups of their size. Those just large enough for more
     groups also meet the smaller ones, over fewer groups.
     """
     steps = [*GROUPS_FROM.items(), (np.inf, 0)]
-    for table in _runs(batches, ["shingle"]):
-        shingles, sets, sizes = (table.column(name).to_numpy() for name in ("shingle", "set", "n_shingles"))
+    for (least, groups), (above, _) in zip(steps[:-1], steps[1:], strict=True):
+        rows = np.flatnonzero((sizes >= least) & (SIMILAR_PERCENT * sizes < 100 * above))
+        matrix = np.empty((len(rows), groups), np.uint8)
+        for size in set(map(len, points[rows])):
+            own = np.flatnonzero([len(point) == size for point in points[rows]])
+            held = np.frombuffer(b"".join(points[rows][own]), np.uint8).reshape(-1, size)
+            matrix[own] = held if size == groups else folded(held, groups)
+        if len(rows) > 1:
+            yield rows, matrix
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that survive the bound, within each cell of a tile."""
+    for table in _runs(batches, ["shingle", "cell"]):
+        shingles, cells, sets, sizes = (table.column(name).to_numpy() for name in ("shingle", "cell", "set", "n_shingles"))
+        tiles = np.cumsum(np.concatenate(([False], (shingles[1:] != shingles[:-1]) | (cells[1:] != cells[:-1]))))
         points = np.array(table.column("point").to_pylist(), object)
         found = [np.empty((0, 2), np.int64)]
-        for (least, groups), (above, _) in zip(steps[:-1], steps[1:], strict=True):
-            rows = np.flatnonzero((sizes >= least) & (SIMILAR_PERCENT * sizes < 100 * above))
-            matrix = np.empty((len(rows), groups), np.uint8)
-            for size in set(map(len, points[rows])):
-                own = np.flatnonzero([len(point) == size for point in points[rows]])
-                held = np.frombuffer(b"".join(points[rows][own]), np.uint8).reshape(-1, size)
-                matrix[own] = held if size == groups else folded(held, groups)
-            if len(rows) > 1:
-                found.append(tile_links(shingles[rows], sets[rows], sizes[rows], matrix))
+        for rows, matrix in _comparable(sizes, points):
+            found.append(tile_links(tiles[rows], sets[rows], sizes[rows], matrix))
         links = np.unique(np.concatenate(found), axis=0)
         yield pa.record_batch([links[:, 0], links[:, 1]], ["set", "linked_to"])
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The members of each cell with the queries put to it, which follow them, a batch of queries at a time."""
+    members: list[pa.RecordBatch] = []
+    place: list[int] = []
+    for batch in batches:
+        keys = np.column_stack([batch.column(name).to_numpy() for name in ("cluster", "cell", "asks")])
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))) if len(keys) else []
+        for start, end in zip(starts, [*starts[1:], len(keys)], strict=False):
+            part, (*own, asks) = batch.slice(start, end - start), keys[start].tolist()
+            if not asks:
+                members, place = [*(members if own == place else []), part], own
+            elif own == place:
+                yield pa.Table.from_batches([*members, part])
+
+
+def _answer_by_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the classes of queries and of the members of a cell that the bound leaves."""
+    for table in _meetings(batches):
+        sizes, labels, asks = (table.column(name).to_numpy() for name in ("n_shingles", "label", "asks"))
+        points = np.array(table.column("point").to_pylist(), object)
+        for rows, matrix in _comparable(sizes, points):
+            links = label_links(matrix, sizes[rows], labels[rows], asks[rows])
+            yield pa.record_batch([links[:, 0], links[:, 1]], ["set", "linked_to"])
+
+
+def in_cells(shared: DataFrame) -> DataFrame:
+    """Add to (shingle, set) rows the ``cells`` of their tile and the ``cell`` of the set.
+
+    No cell has many more than ``TILE`` sets, however many share the shingle.
+    """
+    counts = shared.groupBy("shingle").agg(F.ceil(F.count("*") / TILE).alias("cells")).where("cells > 1")
+    large = materialize(counts, "large-tiles")
+    cells = F.coalesce("cells", F.lit(1).cast("long"))
+    tiles = shared.join(F.broadcast(large), "shingle", "left").withColumn("cells", cells)
+    return tiles.withColumn("cell", F.pmod(F.xxhash64("shingle", "set"), F.col("cells")))
+
+
 def candidate_clusters(prints: DataFrame) -> DataFrame:
     """(set, cluster) of all sets that the bound links to another one."""
     routed = prints.where(F.col("point").isNotNull())
     postings = routed.select(F.explode("first").alias("shingle"), "set")
-    shared = (
-        postings.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_shared_only, "shingle long, set long")
-    )
+    rare = postings.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_shared_only, "shingle long, set long")
+    often = routed.select(F.explode("often").alias("shingle"), "set").distinct()
+    shared = in_cells(materialize(rare.unionByName(often), "shared-shingles"))
     points = routed.select("set", "n_shingles", "point").dropDuplicates(["set"])
-    tiles = shared.join(points, "set").repartition("shingle").sortWithinPartitions("shingle", "set")
+    tiles = shared.join(points, "set").repartition("shingle", "cell").sortWithinPartitions("shingle", "cell", "set")
     links = materialize(tiles.mapInArrow(_search_tiles, "set long, linked_to long").distinct(), "bounded-links")
-    return _classes(links)
+    clusters = _classes(links)
+    large = shared.where("cells > 1").withColumnRenamed("shingle", "cluster")
+    if large.isEmpty():
+        return clusters
+    labels = clusters.select("set", F.col("cluster").alias("label"))
+    members = large.join(points, "set").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
+    merged = link_across_cells(materialize(members, "large-tile-members"), TILE, _answer_by_bound)
+    across = merged.where("set <> label").select("set", F.col("label").alias("linked_to"))
+    return _classes(links.unionByName(across))
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -361,23 +447,17 @@ def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([codes, cluster, cell, cells, pa.array(needed, pa.binary()), labels], [*names, "shingles", "label"])
 
 
-def _answer_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the classes of queries and of the members of a cell."""
-    for table in _runs(batches, ["cluster", "cell"]):
-        cluster, cell, labels = (table.column(name).to_numpy() for name in ("cluster", "cell", "label"))
-        asks = table.column("asks").to_numpy()
+    for table in _meetings(batches):
+        labels, asks = (table.column(name).to_numpy() for name in ("label", "asks"))
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        parted = (cluster[1:] != cluster[:-1]) | (cell[1:] != cell[:-1])
-        edges = np.flatnonzero(np.concatenate(([True], parted, [True]))).tolist()
+        members = int((asks == 0).sum())
+        held = _Cell.of(sets[:members])
         found: set[tuple[int, int]] = set()
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            members = start + int((asks[start:end] == 0).sum())
-            if members == start:
-                continue
-            held = _Cell.of(sets[start:members])
-            for query in range(members, end):
-                for label in set(labels[start:members][held.similar(sets[query])].tolist()) - {int(labels[query])}:
-                    found.add((max(label, int(labels[query])), min(label, int(labels[query]))))
+        for query in range(members, len(sets)):
+            for label in set(labels[:members][held.similar(sets[query])].tolist()) - {int(labels[query])}:
+                found.add((max(label, int(labels[query])), min(label, int(labels[query]))))
         links = np.array(sorted(found), np.int64).reshape(-1, 2)
         yield pa.record_batch([links[:, 0], links[:, 1]], ["set", "linked_to"])
 
@@ -387,10 +467,10 @@ def _relabel(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(classes, "label", "left").withColumn("label", F.coalesce("_new", "label")).drop("_new")
 
 
-def link_across_cells(members: DataFrame, pivots: int = 8) -> DataFrame:
+def link_across_cells(members: DataFrame, cell_size: int, answer: Answer) -> DataFrame:
     """Merge the classes of clusters that fill several cells; returns (set, label).
 
-    First a few documents of each cell ask all cells, which joins the main classes.
+    First a few documents of each cluster ask all cells, which joins the main classes.
     Then every document outside the largest class of its cluster asks all cells, so
     that no link between two classes can be missed.
     """
@@ -400,13 +480,13 @@ def link_across_cells(members: DataFrame, pivots: int = 8) -> DataFrame:
         queries = asking.withColumn("cell", every_cell).withColumn("asks", F.lit(1))
         met = rows.withColumn("asks", F.lit(0)).unionByName(queries)
         met = met.repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "asks")
-        return _relabel(rows, met.mapInArrow(_answer_queries, "set long, linked_to long"))
+        return _relabel(rows, met.mapInArrow(answer, "set long, linked_to long"))
 
-    few = F.pmod(F.xxhash64("set"), F.lit(max(1, CELL // pivots))) == 0
+    few = F.pmod(F.xxhash64("cluster", "set", F.lit(1)), F.col("cells") * cell_size) < PIVOTS
     members = materialize(ask(members, members.where(few)), "linked-members")
     sizes = members.groupBy("cluster", "label").count()
     largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    rest = members.join(largest, "cluster").where("label <> main").drop("main")
+    rest = members.join(F.broadcast(largest), "cluster").where("label <> main").drop("main")
     return ask(members, rest).select("set", "label")
 
 
@@ -442,7 +522,7 @@ def verified_classes(docs: DataFrame, prints: DataFrame, clusters: DataFrame) ->
     large = found.where("cells > 1")
     if large.isEmpty():
         return labels
-    merged = link_across_cells(large).distinct()
+    merged = link_across_cells(large, CELL, _answer_exactly).distinct()
     return labels.join(merged.select("set"), "set", "left_anti").unionByName(merged)
 
 

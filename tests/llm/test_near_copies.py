@@ -46,9 +46,11 @@ def classes_by_all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, i
     return {number: (len(sets[number]), lowest[number]) for number in sets}
 
 
-@pytest.mark.parametrize("cell", [1024, 4])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, cell):
+@pytest.mark.parametrize(("cell", "tile", "pivots"), [(1024, 4096, 64), (4, 4096, 64), (4, 3, 1)])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, cell, tile, pivots):
     monkeypatch.setattr(shingle_join, "CELL", cell)
+    monkeypatch.setattr(shingle_join, "TILE", tile)
+    monkeypatch.setattr(shingle_join, "PIVOTS", pivots)
     texts = dict(enumerate([*TEXTS, *edited_copies(cell)]))
     docs = documents(spark, list(texts.values()))
     found = shingle_join.link_near_copies(docs).collect()
@@ -56,6 +58,20 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, cell):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found if row.doc_id is not None} == classes_by_all_pairs(texts)
 
 
+def test_no_task_has_to_hold_a_whole_large_group(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE", 50)
+    rng = random.Random(3)
+    template = [f"w{n}" for n in range(200)]
+    texts = [" ".join([*template[:at], f"x{n}", *template[at + 1 :]]) for n in range(600) for at in [rng.randrange(200)]]
+    docs = documents(spark, texts)
+    prints = shingle_join.fingerprints(docs, shingle_join.frequent_shingles(docs))
+    shared = prints.selectExpr("explode(concat(first, often)) AS shingle", "set").distinct()
+    assert shared.groupBy("shingle").count().agg({"count": "max"}).first()[0] > 300
+    assert shingle_join.in_cells(shared).groupBy("shingle", "cell").count().agg({"count": "max"}).first()[0] < 100
+    found = shingle_join.link_near_copies(docs).where("n_shingles > 1")
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = documents(spark, ["a b c d e f g", "A b c d e f g", "x", None, None]).dropDuplicates(["doc_id"])
     kept = shingle_join.drop_near_copies(docs)
