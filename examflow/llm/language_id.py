@@ -144,6 +144,17 @@ def fit_languages(
     return LanguageModel(weights, np.concatenate(centres), names, np.array(least)) if names else None
 
 
+def nearest_languages(block: TextBlock, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: the nearest centroid (-1 for none), the cosine with it, and whether the text is rejected."""
+    if not model:
+        return np.full(block.count, -1), np.zeros(block.count), np.ones(block.count, bool)
+    similar = normalised(gram_counts(block), model.weights) @ model.centroids.T
+    known = has_letter(block)
+    best = np.where(known, similar.argmax(axis=1), -1)
+    score = np.where(known, similar.max(axis=1), 0).clip(0, 1).astype(float)
+    return best, score, ~known | (score < model.least[best])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Language of every document, from its text alone.
 
@@ -156,14 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes=1 << 19):
-            best, score = np.full(block.count, -1), np.zeros(block.count)
-            rejected = np.ones(block.count, bool)
-            if model:
-                similar = normalised(gram_counts(block), model.weights) @ model.centroids.T
-                known = has_letter(block)
-                best = np.where(known, similar.argmax(axis=1), -1)
-                score = np.where(known, similar.max(axis=1), 0).clip(0, 1).astype(float)
-                rejected = ~known | (score < model.least[best])
+            best, score, rejected = nearest_languages(block, model)
             yield pa.record_batch(
                 [block.rows.column("doc_id"), pa.array(labels[best], pa.string()), score, rejected],
                 ["doc_id", "lang_pred", "score", "rejected"],
@@ -194,5 +198,9 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     a ``lang``.
     """
     model = fit_languages(docs.where(~held_out_from_languages()))
-    decided = identify_languages(docs, model).where("rejected").select(F.col("doc_id").alias("_rejected_id")).distinct()
-    return docs.join(decided, F.col("doc_id").eqNullSafe(F.col("_rejected_id")), "left_anti")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, block_bytes=1 << 19):
+            yield block.rows.filter(pa.array(~nearest_languages(block, model)[2]))
+
+    return docs.mapInArrow(scan, docs.schema)

@@ -120,7 +120,7 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndar
     return np.sort(np.array([row.shingle for row in found.select("shingle").collect()], np.int64).view(np.uint64))
 
 
-_PRINT = "doc_id long, set long, n_shingles long, first array<long>, often array<long>, point binary"
+_PRINT = "doc_id long, key long, set long, n_shingles long, first array<long>, often array<long>, point binary"
 
 
 def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -154,20 +154,23 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             yield pa.record_batch(
                 [
                     block.rows.column("doc_id"),
+                    block.rows.column("key"),
                     np.array(codes, np.uint64).view(np.int64),
                     np.array(sizes, np.int64),
                     pa.array(first, pa.list_(pa.int64())),
                     pa.array(often, pa.list_(pa.int64())),
                     pa.array(points, pa.binary()),
                 ],
-                ["doc_id", "set", "n_shingles", "first", "often", "point"],
+                ["doc_id", "key", "set", "n_shingles", "first", "often", "point"],
             )
 
     return _texts(docs).mapInArrow(scan, _PRINT)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    """Ids and texts, with a ``key`` to find a text again: its id, or a hash of the text if it has none."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
 
 
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -493,26 +496,31 @@ def link_across_cells(members: DataFrame, cell_size: int, answer: Answer) -> Dat
 def verified_classes(docs: DataFrame, prints: DataFrame, clusters: DataFrame) -> DataFrame:
     """(set, label): sets with equal labels are linked, directly or through others."""
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
-    holders = prints.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    holders = prints.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("key"))
     placed = (
         clusters.join(sizes, "cluster")
         .withColumn("cells", F.ceil(F.col("members") / CELL))
         .withColumn("cell", F.pmod(F.xxhash64("set"), F.col("cells")))
         .join(holders, "set")
-        .select("doc_id", "set", "cluster", "cell", "cells")
+        .select("key", "set", "cluster", "cell", "cells")
     )
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["set", "cluster", "cell", "cells"]
+        seen: set[int] = set()
         for block in text_blocks(batches, lower=True):
             sets = shingle_sets(block)
-            codes = np.array([set_code(shingles) for shingles in sets], np.uint64).view(np.int64)
-            own = codes == block.rows.column("set").to_numpy()  # a repeated id can bring another text
+            own = []
+            for shingles, placed_set in zip(sets, block.rows.column("set").to_pylist(), strict=True):
+                code = int(np.uint64(set_code(shingles)).view(np.int64))
+                own.append(code == placed_set and code not in seen)  # a repeated key can bring another text, or a copy
+                if own[-1]:
+                    seen.add(code)
             rows = [*(block.rows.column(name) for name in names), pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.record_batch(rows, [*names, "shingles"]).filter(pa.array(own))
 
     sets = (
-        _texts(docs).join(placed, "doc_id").mapInArrow(collect_sets, "set long, cluster long, cell long, cells long, shingles binary")
+        _texts(docs).join(placed, "key").mapInArrow(collect_sets, "set long, cluster long, cell long, cells long, shingles binary")
     )
     cells = sets.repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "set")
     found = materialize(
@@ -555,6 +563,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents without near copies, with the columns given: the smallest ``doc_id`` of a class stays."""
-    gone = link_near_copies(docs).where("doc_id <> component_id").select(F.col("doc_id").cast("long").alias("_gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone_id")), "left_anti")
+    """The documents without near copies, with the columns given.
+
+    One row of each class stays: that with the smallest ``doc_id``, or any if none has one.
+    Rows are told apart by a stored number, as ids can be missing or repeated.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    linked = link_near_copies(numbered.select(F.col("_row").alias("doc_id"), "text")).where("doc_id <> component_id")
+    copies = materialize(linked.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_class")), "near-copies")
+    members = copies.unionByName(copies.select(F.col("_class").alias("_row"), "_class").distinct())
+    members = members.join(numbered.select("_row", F.col("doc_id").cast("long").alias("_id")), "_row")
+    stays = members.groupBy("_class").agg(F.min(F.struct(F.isnull("_id"), "_id", "_row"))["_row"].alias("_stays"))
+    gone = members.join(stays, "_class").where("_row <> _stays").select("_row")
+    return numbered.join(gone, "_row", "left_anti").select(*docs.columns)

@@ -80,6 +80,17 @@ def test_one_document_of_each_class_stays(spark):
     assert shingle_join.drop_near_copies(without_rows(spark)).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_decided_one_by_one(spark):
+    one, two, three = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "abc")
+    rows = [(1, one), (2, one + " x"), (2, two), (None, two + " x"), (None, three), (None, three + " x"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(row.doc_id, row.text) for row in shingle_join.drop_near_copies(docs).collect()]
+    assert len(kept) == 4 and {(1, one), (2, two), (None, None)} < set(kept)
+    chain = [(None, three), (None, three + " x y z p q r s"), (5, three + " x y z p q r s t u v w k l m")]
+    found = shingle_join.link_near_copies(spark.createDataFrame(chain, "doc_id long, text string"))
+    assert [row.component_id for row in found.collect()] == [5, 5, 5]
+
+
 def test_bound_never_drops_a_similar_pair():
     rng = np.random.default_rng(1)
     for size in (5, 40, 900, 30_000):

@@ -39,6 +39,15 @@ def test_languages_of_odd_texts(spark):
     assert language_id.fit_languages(empty) is None and language_id.keep_identified(empty).count() == 0
 
 
+def test_rows_are_kept_by_their_own_text(spark):
+    clean = "the cat and the dog of the house"
+    learned = [(n, clean, "en") for n in range(20)]
+    rows = [(None, None, None), (None, clean, None), (50, "12 34", None), (50, clean, None)]
+    kept = language_id.keep_identified(spark.createDataFrame([*learned, *rows], "doc_id long, text string, lang string"))
+    assert sorted(str(row.doc_id) for row in kept.where("lang IS NULL").collect()) == ["50", "None"]
+    assert kept.where("text IS NULL OR text = '12 34'").count() == 0
+
+
 def test_held_out_toxic_documents_are_found(spark, dataset):
     found = toxicity.toxicity(spark, dataset).where("held_out").join(read_table(spark, dataset, "labels"), "doc_id")
     counts = {(row.toxic, row.predicted): row["count"] for row in found.groupBy("toxic", "predicted").count().collect()}
