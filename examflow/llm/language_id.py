@@ -147,7 +147,7 @@ def fit_languages(
 def nearest_languages(block: TextBlock, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: the nearest centroid (-1 for none), the cosine with it, and whether the text is rejected."""
     if not model:
-        return np.full(block.count, -1), np.zeros(block.count), np.ones(block.count, bool)
+        return np.full(block.count, -1), np.zeros(block.count), ~has_letter(block)
     similar = normalised(gram_counts(block), model.weights) @ model.centroids.T
     known = has_letter(block)
     best = np.where(known, similar.argmax(axis=1), -1)
@@ -160,8 +160,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (cosine with the nearest centroid, 0 to 1)
     and ``rejected``. Null texts and texts without a letter are ``und``, score 0 and are
-    rejected, as is everything without a model. One row per row given; other columns
-    are ignored.
+    rejected. Without a model every text is ``und`` with score 0, but those with a letter
+    are not rejected. One row per row given; other columns are ignored.
     """
     labels = np.array([*(model.languages if model else []), UNDETERMINED], object)
 
@@ -194,10 +194,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised, with the columns given.
 
-    A row stays or goes by its own text; the model is learned from the rows that have
-    a ``lang``.
+    A row stays or goes by its own text; the model is learned from all rows that have
+    a ``lang``. If none has, only texts without a letter go.
     """
-    model = fit_languages(docs.where(~held_out_from_languages()))
+    model = fit_languages(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes=1 << 19):

@@ -48,6 +48,13 @@ def test_rows_are_kept_by_their_own_text(spark):
     assert kept.where("text IS NULL OR text = '12 34'").count() == 0
 
 
+def test_texts_stay_where_no_language_can_be_learned(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "12 34", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert [row.doc_id for row in language_id.keep_identified(docs).collect()] == [1]
+    found = language_id.identify_languages(docs, None).collect()
+    assert [(row.lang_pred, row.rejected) for row in sorted(found)] == [("und", False), ("und", True), ("und", True)]
+
+
 def test_held_out_toxic_documents_are_found(spark, dataset):
     found = toxicity.toxicity(spark, dataset).where("held_out").join(read_table(spark, dataset, "labels"), "doc_id")
     counts = {(row.toxic, row.predicted): row["count"] for row in found.groupBy("toxic", "predicted").count().collect()}
