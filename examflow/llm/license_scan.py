@@ -102,11 +102,12 @@ SENTENCES = (
     ("proprietary", 35, 0.70, r"(?:proprietary and confidential|may not be (?:copied|reproduced|redistributed))"),
 )
 
-#: A text without any of these is not looked at by the rules.
+#: A text without any of these is not looked at by the rules. Punctuation and line ends
+#: can leave several spaces between two words.
 KEYWORDS = re.compile(
-    rb"licen[cs]|lizenz|copyright|spdx|creativecommons|creative commons|cc by|cc0|"
-    rb"rights reserved|public domain|permission|redistribut|unencumbered|confidential|plainly marked|"
-    rb"contributors|may not be|gpl|released|distributed|available|published|provided|subject to|governed|covered by|sous |unter |bajo "
+    rb"licen[cs]|lizenz|copyright|spdx|creativecommons|creative +commons|cc +by|cc0|"
+    rb"rights +reserved|public +domain|permission|redistribut|unencumbered|confidential|plainly +marked|"
+    rb"contributors|may +not +be|gpl|released|distributed|available|published|provided|subject +to|governed|covered +by|according +to|sous |unter |bajo "
 )
 #: Bytes on either side of a keyword that the rules read.
 REACH = 240

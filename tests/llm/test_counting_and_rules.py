@@ -115,6 +115,12 @@ def test_license_phrases_and_rules(spark):
     assert license_scan.scan_licenses(without_rows(spark)).count() == 0
 
 
+def test_license_keywords_are_found_across_line_ends_and_punctuation(spark):
+    texts = ["All rights\r\n * reserved.", "Use it according to the MPL 2.0."]
+    rows = rows_by_id(license_scan.scan_licenses(documents(spark, texts)))
+    assert [rows[n].labels for n in range(2)] == ["proprietary", "mpl-2"]
+
+
 def test_stronger_license_rule_suppresses_the_one_inside_it():
     found = license_scan.detect("licensed under the gnu lesser general public license version 2 1")
     assert [detection.rule.label for detection in found] == ["lgpl-2.1"]
