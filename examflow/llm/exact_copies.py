@@ -1,9 +1,8 @@
-"""Exact deduplication by a tree merge of sorted digest runs.
+"""Exact deduplication by grouping text digests in a tree of lanes.
 
-Every task turns its documents into a run of digests. Runs are then merged in
-binomial rounds: rows start in one of ``lanes`` lanes, each round merges blocks of
-``fan_in`` neighbouring lanes into one, and the last round leaves one row per
-digest. On every level the rows of a digest shrink to one that carries the
+Every task turns its documents into digests. Rows start in one of ``lanes`` lanes and
+are grouped by digest within each; every round joins blocks of ``fan_in`` neighbouring
+lanes into one and groups again, and the last round leaves one row per digest. On every level the rows of a digest shrink to one that carries the
 surviving identifier and the copies below it. The outcome travels back down the
 same tree, so no task ever holds all copies of one text, however many there are.
 """
