@@ -31,9 +31,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("num", round(v, 6))
+        return ("num", v)
     if isinstance(v, Decimal):
-        return ("num", round(float(v), 6))
+        return ("num", float(v))
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):
@@ -55,8 +55,16 @@ def _norm(v):
     return ("str", str(v))
 
 
+def _rounded(v):
+    """For sorting only: numbers that differ by rounding errors sort alike."""
+    if v[0] == "num":
+        return ("num", round(v[1], 6))
+    return ("list", tuple(map(_rounded, v[1]))) if v[0] == "list" else v
+
+
 def _rows(records) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    rows = (tuple(_norm(v) for v in r) for r in records)
+    return sorted(rows, key=lambda row: repr(tuple(map(_rounded, row))))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
