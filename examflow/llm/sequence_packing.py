@@ -13,7 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import filterfalse, islice
 from typing import TYPE_CHECKING
 
@@ -33,7 +33,7 @@ if TYPE_CHECKING:
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Tokens that are packed together, and words whose tokens a task remembers.
+#: Tokens that are packed together, and words whose tokens a worker remembers.
 BLOCK_TOKENS = 1 << 20
 REMEMBERED_WORDS = 600_000
 #: Up to here no character composes with another one.
@@ -92,6 +92,12 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker: its tables and the common words are the same for each."""
+    return WordTokenizer(path)
+
+
 @dataclass
 class Piece:
     """Part of a document: its row, its token ids and where the part starts."""
@@ -207,7 +213,7 @@ def pack_documents(
     end = np.array([end_token], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)  # freed with the task: later stages need the memory
+        tokenizer = word_tokenizer(tokenizer_path)
         packer = Packer(sequence_tokens)
         context = TaskContext.get()
         next_id = (context.partitionId() if context else 0) << 40
