@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,8 @@ class TokenCounter:
             span_hashes(mix(points + np.uint64(1)), starts, ends), return_index=True, return_inverse=True
         )
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            # The words met first are the most common ones.
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
         counts = np.empty(len(codes), np.int64)
         for row, (code, start, end) in enumerate(zip(codes.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True)):
             tokens = self.known.get(code)
