@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int) -> DataFrame:
-    """Sessions of events less than ``gap_minutes`` apart, with their event types.
+def sessionize(events: DataFrame, key: str | list[str], time: str, gap_minutes: int) -> DataFrame:
+    """Sessions of events less than ``gap_minutes`` apart per key, with their event types.
 
     A session ends one gap after its last event. Events exactly one gap apart
     belong to different sessions, hence the window's gap of one microsecond less.
     """
     gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
-    sessions = events.groupBy(key, F.session_window(time, gap)).agg(
+    keys = [key] if isinstance(key, str) else key
+    sessions = events.groupBy(*keys, F.session_window(time, gap)).agg(
         F.min(time).alias("session_start"),
         (F.max(time) + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"),
         F.count(F.lit(1)).alias("events"),

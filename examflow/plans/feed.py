@@ -72,7 +72,7 @@ def daily_seat_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_seats(materialize(events.select(*columns), "distinct-events"))
 
 
-_DISTINCT_EVENTS = """
+DISTINCT_EVENTS_SQL = """
 events AS (SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY event_id
@@ -81,18 +81,18 @@ events AS (SELECT * FROM (
     FROM registration_events) WHERE rn = 1)
 """
 
-STREAM_EVENT_DEDUPE_SQL = "WITH " + _DISTINCT_EVENTS + """
+STREAM_EVENT_DEDUPE_SQL = "WITH " + DISTINCT_EVENTS_SQL + """
 SELECT event_id, NU_INSCRICAO, event_type, event_time, ingest_time, CO_MUNICIPIO_PROVA, TP_SEXO, channel, requests
 FROM events
 """
 
-STREAM_REGISTRATIONS_HOURLY_SQL = "WITH " + _DISTINCT_EVENTS + """
+STREAM_REGISTRATIONS_HOURLY_SQL = "WITH " + DISTINCT_EVENTS_SQL + """
 SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
        event_type, count(*) AS events, count(DISTINCT NU_INSCRICAO) AS registrations
 FROM events GROUP BY 1, 2, 3
 """
 
-STREAM_LATE_EVENT_REPORT_SQL = "WITH " + _DISTINCT_EVENTS + """
+STREAM_LATE_EVENT_REPORT_SQL = "WITH " + DISTINCT_EVENTS_SQL + """
 SELECT CAST(event_time AS DATE) AS event_date, count(*) AS events,
        count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time) > 3600000000) AS late_1h,
        count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time) > 86400000000) AS late_1d,
@@ -100,7 +100,7 @@ SELECT CAST(event_time AS DATE) AS event_date, count(*) AS events,
 FROM events GROUP BY 1
 """
 
-STREAM_DAILY_EVENT_TYPES_SQL = "WITH " + _DISTINCT_EVENTS + """
+STREAM_DAILY_EVENT_TYPES_SQL = "WITH " + DISTINCT_EVENTS_SQL + """
 SELECT CAST(event_time AS DATE) AS event_date,
   count(*) FILTER (WHERE event_type = 'created') AS created,
   count(*) FILTER (WHERE event_type = 'updated') AS updated,
@@ -113,20 +113,20 @@ SELECT CAST(event_time AS DATE) AS event_date,
 FROM events GROUP BY 1
 """
 
-STREAM_ACCOMMODATION_REQUESTS_SQL = "WITH " + _DISTINCT_EVENTS + """,
+STREAM_ACCOMMODATION_REQUESTS_SQL = "WITH " + DISTINCT_EVENTS_SQL + """,
 kinds AS (SELECT DISTINCT event_id, NU_INSCRICAO, unnest(requests) AS request FROM events)
 SELECT request, count(*) AS events, count(DISTINCT NU_INSCRICAO) AS registrations
 FROM kinds WHERE request IS NOT NULL GROUP BY 1
 """
 
-STREAM_ORPHAN_EVENTS_SQL = "WITH " + _DISTINCT_EVENTS + """
+STREAM_ORPHAN_EVENTS_SQL = "WITH " + DISTINCT_EVENTS_SQL + """
 SELECT NU_INSCRICAO, count(*) AS events, min(event_time) AS first_event, list_sort(list(DISTINCT event_type)) AS types
 FROM events e
 WHERE NOT EXISTS (SELECT 1 FROM candidates c WHERE c.NU_INSCRICAO = e.NU_INSCRICAO)
 GROUP BY 1
 """
 
-STREAM_LATEST_REGISTRATION_STATE_SQL = "WITH " + _DISTINCT_EVENTS + """
+STREAM_LATEST_REGISTRATION_STATE_SQL = "WITH " + DISTINCT_EVENTS_SQL + """
 SELECT NU_INSCRICAO, count(*) AS events, min(event_time) AS first_event, max(event_time) AS last_event_time,
        arg_max(event_type, (event_time, event_id)) AS last_event_type,
        arg_max(CO_MUNICIPIO_PROVA, (event_time, event_id)) FILTER (WHERE CO_MUNICIPIO_PROVA IS NOT NULL) AS site,
@@ -136,7 +136,7 @@ SELECT NU_INSCRICAO, count(*) AS events, min(event_time) AS first_event, max(eve
 FROM events GROUP BY 1
 """
 
-STREAM_ACTIVITY_SESSIONS_SQL = "WITH " + _DISTINCT_EVENTS + """,
+STREAM_ACTIVITY_SESSIONS_SQL = "WITH " + DISTINCT_EVENTS_SQL + """,
 marked AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                             OR event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_s
            FROM events WINDOW w AS (PARTITION BY NU_INSCRICAO ORDER BY event_time, event_id)),
@@ -147,7 +147,7 @@ SELECT NU_INSCRICAO, min(event_time) AS session_start, max(event_time) + INTERVA
 FROM numbered GROUP BY NU_INSCRICAO, s
 """
 
-DAILY_SEAT_DEMAND_SQL = "WITH " + _DISTINCT_EVENTS + """,
+DAILY_SEAT_DEMAND_SQL = "WITH " + DISTINCT_EVENTS_SQL + """,
 deciding AS (SELECT NU_INSCRICAO, event_time, event_id,
                     CASE WHEN event_type <> 'cancelled' THEN CO_MUNICIPIO_PROVA END AS site
              FROM events WHERE event_type = 'cancelled' OR CO_MUNICIPIO_PROVA IS NOT NULL),

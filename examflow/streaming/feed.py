@@ -63,8 +63,8 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(F.min_by(F.struct(*events.columns), order).alias("e")).select("e.*")
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Streaming aggregate per event id: its earliest copy and the batches it was seen in.
+def first_arrivals(events: DataFrame, *more: Column) -> DataFrame:
+    """Streaming aggregate per event id: its earliest copy, the batches it was seen in, and ``more``.
 
     ``current_timestamp()`` is the micro-batch timestamp, recorded in the
     offset log and reused on replay, so ``first_seen == last_seen`` marks,
@@ -78,6 +78,7 @@ def first_arrivals(events: DataFrame) -> DataFrame:
             F.min_by(F.struct(*events.columns), order).alias("e"),
             F.min("_batch_ts").alias("first_seen"),
             F.max("_batch_ts").alias("last_seen"),
+            *more,
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connection
-from examflow.plans import answers, feed, landing, municipality, names, publishing, reports
+from examflow.plans import answers, feed, landing, municipality, names, payments, publishing, reports
 
 CASES = [
     (reports.essay_total_mismatches, reports.ESSAY_TOTAL_MISMATCHES_SQL),
@@ -71,6 +71,10 @@ CASES = [
     (feed.stream_daily_event_types, feed.STREAM_DAILY_EVENT_TYPES_SQL),
     (feed.stream_accommodation_requests, feed.STREAM_ACCOMMODATION_REQUESTS_SQL),
     (feed.stream_orphan_events, feed.STREAM_ORPHAN_EVENTS_SQL),
+    (payments.stream_unpaid_registrations, payments.STREAM_UNPAID_REGISTRATIONS_SQL),
+    (payments.stream_time_to_payment, payments.STREAM_TIME_TO_PAYMENT_SQL),
+    (payments.payments_by_site_in_force, payments.PAYMENTS_BY_SITE_IN_FORCE_SQL),
+    (payments.peak_sessions_by_channel, payments.PEAK_SESSIONS_BY_CHANNEL_SQL),
 ]
 
 
