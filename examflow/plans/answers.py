@@ -55,7 +55,7 @@ def score_answer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_SHEETS_SQL = """
+SHEETS_SQL = """
 sheets AS (
   SELECT DISTINCT NU_INSCRICAO, area, CO_PROVA, answers FROM (
     SELECT NU_INSCRICAO, 'CN' AS area, CO_PROVA_CN AS CO_PROVA, TX_RESPOSTAS_CN AS answers FROM candidates UNION ALL
@@ -67,7 +67,7 @@ keyed AS (SELECT s.*, k.TX_GABARITO AS g, least(length(s.answers), length(k.TX_G
           FROM sheets s JOIN answer_keys k USING (CO_PROVA))
 """
 
-SCORE_ANSWER_SHEETS_SQL = "WITH " + _SHEETS_SQL + """
+SCORE_ANSWERSHEETS_SQL = "WITH " + SHEETS_SQL + """
 SELECT NU_INSCRICAO, area, CO_PROVA, answers,
   CAST(len(list_filter(range(1, n + 1), lambda i: substr(answers, i, 1) = substr(g, i, 1))) AS INTEGER) AS correct,
   CAST(len(list_filter(range(1, n + 1), lambda i: substr(answers, i, 1) = '.')) AS INTEGER) AS blank,
@@ -112,7 +112,7 @@ def item_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ITEM_DIFFICULTY_SQL = "WITH " + _SHEETS_SQL + """,
+ITEM_DIFFICULTY_SQL = "WITH " + SHEETS_SQL + """,
 pos AS (SELECT CO_PROVA, answers, g, unnest(range(1, n + 1)) AS position FROM keyed),
 counts AS (SELECT CO_PROVA, position, count(*) AS sheets,
                   count(*) FILTER (WHERE substr(answers, position, 1) = substr(g, position, 1)) AS correct,
@@ -159,7 +159,7 @@ def item_bias_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ITEM_BIAS_BY_SEX_SQL = "WITH " + _SHEETS_SQL + """,
+ITEM_BIAS_BY_SEX_SQL = "WITH " + SHEETS_SQL + """,
 sexes AS (SELECT NU_INSCRICAO, min(TP_SEXO) AS sex FROM candidates WHERE TP_SEXO IN ('M', 'F')
           GROUP BY 1 HAVING count(DISTINCT TP_SEXO) = 1),
 scored AS (SELECT CO_PROVA, sex, answers, g, n,
@@ -210,7 +210,7 @@ q AS (SELECT DISTINCT area, answers, NU_INSCRICAO FROM (
     AND length(regexp_replace(answers, '[^A-E]', '', 'g')) >= 40)
 """
 
-IDENTICAL_ANSWER_SHEETS_SQL = "WITH " + _QUALIFYING_SQL + """
+IDENTICAL_ANSWERSHEETS_SQL = "WITH " + _QUALIFYING_SQL + """
 SELECT area, answers, count(*) AS distinct_ids, list_sort(list(NU_INSCRICAO)) AS ids
 FROM q GROUP BY 1, 2 HAVING count(*) >= 2
 """

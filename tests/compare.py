@@ -93,13 +93,21 @@ def close(a: tuple, b: tuple, rel: float = 1e-6) -> bool:
 
 def diff(spark_df, con, sql: str) -> str | None:
     """None when equal as multisets (floats to 1e-6), else a short description."""
-    s_cols, s = spark_rows(spark_df)
-    d_cols, d = duck_rows(con, sql)
+    return _diff(spark_rows(spark_df), duck_rows(con, sql))
+
+
+def diff_rows(spark_df, expected_df) -> str | None:
+    """The same for two Spark results."""
+    return _diff(spark_rows(spark_df), spark_rows(expected_df))
+
+
+def _diff(actual: tuple, expected: tuple) -> str | None:
+    (s_cols, s), (d_cols, d) = actual, expected
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
-        return f"columns differ: {s_cols} vs {d_cols}"
+        return f"columns differ: {s_cols} instead of {d_cols}"
     if len(s) != len(d):
-        return f"row counts differ: spark {len(s)} vs oracle {len(d)}"
+        return f"row counts differ: {len(s)} instead of {len(d)}"
     for i, (x, y) in enumerate(zip(s, d)):
         if not close(x, y):
-            return f"row {i} differs: spark {x} vs oracle {y}"
+            return f"row {i} differs: {x} instead of {y}"
     return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connection
-from examflow.plans import answers, feed, landing, municipality, names, payments, publishing, reports
+from examflow.plans import answers, booklets, feed, landing, municipality, names, payments, publishing, reports
 
 CASES = [
     (reports.essay_total_mismatches, reports.ESSAY_TOTAL_MISMATCHES_SQL),
@@ -75,6 +75,7 @@ CASES = [
     (payments.stream_time_to_payment, payments.STREAM_TIME_TO_PAYMENT_SQL),
     (payments.payments_by_site_in_force, payments.PAYMENTS_BY_SITE_IN_FORCE_SQL),
     (payments.peak_sessions_by_channel, payments.PEAK_SESSIONS_BY_CHANNEL_SQL),
+    (booklets.equated_booklet_scores, booklets.EQUATED_BOOKLET_SCORES_SQL),
 ]
 
 
