@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.operators.common_sets import BITMAP_ROW, maximal_common_sets, pack_bits
 from examflow.operators.equating import equipercentile
-from examflow.plans.answers import SHEETS_SQL, score_answer_sheets
+from examflow.plans.answers import SHEETS_SQL, distinct_sheets, score_answer_sheets
 from examflow.session import materialize, workspace
 from examflow.sources.files import overwrite_parquet
 from examflow.tables import read_table, table_path
@@ -39,3 +47,54 @@ FROM sized s JOIN refs f ON s.SG_AREA = f.SG_AREA AND s.TP_LINGUA IS NOT DISTINC
 JOIN ranks r ON r.CO_PROVA = f.ref AND (2 * s.below + s.c) * r.n > 2 * s.n * r.below
             AND (2 * s.below + s.c) * r.n <= 2 * s.n * (r.below + r.c)
 """
+
+
+# --- wrong answers that many sheets share -----------------------------------------
+
+LETTERS = "ABCDE"
+LEAST_SHEETS, LEAST_SHARE = 10, Fraction(1, 40)
+#: Sheets of one booklet that a bitmap holds at most.
+BITMAP_SHEETS = 1 << 16
+
+
+def wrong_answer_bitmaps(sheets: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
+    """Store which sheets give which wrong answer, and tell how many answers there are to give.
+
+    Answer number ``5 * (position - 1) + letter`` is letter 0 to 4 (A to E) at a position of
+    the key. ``keys`` has one row per booklet.
+    """
+    key_of = {row.CO_PROVA: row.TX_GABARITO.encode() for row in keys.select("CO_PROVA", "TX_GABARITO").collect()}
+    positions = max(map(len, key_of.values()), default=0)
+
+    def pack(booklet: int, answers: list[bytes]) -> pa.RecordBatch:
+        key = np.frombuffer(key_of[booklet], np.uint8)
+        given = np.array([text[: len(key)] for text in answers], f"S{positions}").view(np.uint8).reshape(len(answers), -1)
+        holds = np.zeros((positions, len(LETTERS), len(answers)), bool)
+        for number, letter in enumerate(LETTERS.encode()):
+            holds[: len(key), number] = (given[:, : len(key)] == letter).T & (key != letter)[:, None]
+        return pack_bits(booklet, holds.reshape(-1, len(answers)))
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[bytes]] = defaultdict(list)
+        for batch in batches:
+            for booklet, answers in zip(batch.column("CO_PROVA").to_pylist(), batch.column("answers").to_pylist(), strict=True):
+                waiting[booklet].append(answers.encode("ascii", "replace"))
+                if len(waiting[booklet]) == BITMAP_SHEETS:
+                    yield pack(booklet, waiting.pop(booklet))
+        for booklet, answers in waiting.items():
+            yield pack(booklet, answers)
+
+    packed = sheets.select("CO_PROVA", "answers").mapInArrow(pack_all, BITMAP_ROW) if positions else None
+    empty = sheets.sparkSession.createDataFrame([], BITMAP_ROW)
+    return materialize(packed or empty, "wrong-answers"), positions * len(LETTERS)
+
+
+def common_wrong_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest sets of wrong answers that many sheets of a booklet share, a sign of a leaked false key."""
+    bitmaps, answers = wrong_answer_bitmaps(distinct_sheets(spark, data_dir), read_table(spark, data_dir, "answer_keys"))
+    common = maximal_common_sets(bitmaps, answers, lambda sheets: max(LEAST_SHEETS, math.ceil(sheets * LEAST_SHARE)))
+    rows = [
+        (booklet, [f"{item // len(LETTERS) + 1}{LETTERS[item % len(LETTERS)]}" for item in items], sheets, expected)
+        for booklet, items, sheets, expected in common
+    ]
+    return spark.createDataFrame(rows, "CO_PROVA int, answers array<string>, sheets long, expected double")
