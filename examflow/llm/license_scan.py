@@ -74,7 +74,7 @@ LICENSE_NAMES = {
 FORMS = (
     (90, 1.00, r"spdx license identifier (?:{name})"),
     (80, 0.98, r"(?:licen[cs]ed|released|distributed|available|published|provided|redistributed) (?:\w+ ){{0,4}}?under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?"),
-    (78, 0.97, r"licen[cs]ed (?:\w+ ){{0,3}}?(?:{name})(?: licen[cs]e)?"),
+    (78, 0.97, r"licen[cs]ed (?:\w+ ){{0,3}}?(?:{name}) licen[cs]e"),
     (70, 0.95, r"(?:subject to|governed by|covered by|according to) (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?"),
     (60, 0.90, r"(?:sous|unter|bajo) (?:la |der |die )?(?:licence |licencia |lizenz )?(?:{name})(?: lizenz)?"),
     (50, 0.80, r"licen[cs]e (?:is |type )?(?:the )?(?:{name})"),
@@ -109,8 +109,8 @@ KEYWORDS = re.compile(
     rb"rights +reserved|public +domain|permission|redistribut|unencumbered|confidential|plainly +marked|"
     rb"contributors|may +not +be|gpl|released|distributed|available|published|provided|subject +to|governed|covered +by|according +to|sous |unter |bajo "
 )
-#: Bytes on either side of a keyword that the rules read.
-REACH = 240
+#: Words on either side of a keyword that the rules read; no rule matches more words in a row.
+REACH = 24
 
 
 class Rule(NamedTuple):
@@ -168,29 +168,22 @@ def detect(words: str) -> tuple[Detection, ...]:
     return tuple(sorted(found))
 
 
-def _windows(block: TextBlock, plain: bytes) -> dict[int, list[bytes]]:
-    """By text, the neighbourhoods of keywords, cut at spaces and merged where they meet."""
+def _windows(block: TextBlock, plain: bytes) -> dict[int, list[str]]:
+    """By text, the words around its keywords, parted by single spaces; windows that meet are one."""
     hits = np.array([match.start() for match in KEYWORDS.finditer(plain)], np.int64)
-    owners = np.searchsorted(block.bounds, hits, "right") - 1
-    windows: dict[int, list[bytes]] = {}
-    last_owner, open_from, open_to = -1, 0, 0
-
-    def close() -> None:
-        if last_owner >= 0:
-            start, end = block.bounds[last_owner], block.bounds[last_owner + 1]
-            low = plain.rfind(b" ", start, open_from) + 1 or start
-            high = plain.find(b" ", open_to, end)
-            windows.setdefault(last_owner, []).append(plain[low : high if high >= 0 else end])
-
-    for hit, owner in zip(hits.tolist(), owners.tolist(), strict=True):
-        low = max(int(block.bounds[owner]), hit - REACH)
-        high = min(int(block.bounds[owner + 1]), hit + REACH)
-        if owner == last_owner and low <= open_to:
-            open_to = high
-        else:
-            close()
-            last_owner, open_from, open_to = owner, low, high
-    close()
+    words = np.searchsorted(block.word_ends, hits, "right")
+    words = words[words < len(block.word_starts)]
+    owners = block.word_owners[words]
+    first = np.maximum(words - REACH, block.word_bounds[owners])
+    last = np.minimum(words + REACH, block.word_bounds[owners + 1] - 1)
+    # Keywords come in order, so a window begins where the one before has ended.
+    opens = np.ones(len(words), bool)
+    opens[1:] = (first[1:] > last[:-1]) | (owners[1:] != owners[:-1])
+    starts = block.word_starts[first[opens]]
+    ends = block.word_ends[last[np.append(np.flatnonzero(opens)[1:] - 1, len(words) - 1)]] if len(words) else starts
+    windows: dict[int, list[str]] = {}
+    for owner, start, end in zip(owners[opens].tolist(), starts.tolist(), ends.tolist(), strict=True):
+        windows.setdefault(owner, []).append(" ".join(plain[start:end].decode("utf-8", "replace").split()))
     return windows
 
 
@@ -223,7 +216,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 scores[owner] = 1.0
         for owner, windows in _windows(block, plain).items():
             for window in windows:
-                for found in detect(" ".join(window.decode("utf-8", "replace").split())):
+                for found in detect(window):
                     labels[owner].add(found.rule.label)
                     scores[owner] = max(scores[owner], found.rule.score)
         yield pa.record_batch(

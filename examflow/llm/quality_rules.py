@@ -2,9 +2,10 @@
 
 Two histograms describe a document: its classes of characters, and its use of very
 common words. References for each language come from all documents of the corpus.
-A document far from every reference, by Jensen-Shannon distance, is dropped;
-documents too short for a histogram to mean anything are judged by the
-repetition limits alone.
+A document far from every reference, by Jensen-Shannon distance, is dropped.
+Letters count alike in every script, so the classes of characters judge any prose; the
+use of common words judges only texts in a language that has a list of them. Documents
+too short for a histogram to mean anything are judged by the repetition limits alone.
 """
 
 from __future__ import annotations
@@ -38,18 +39,28 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 #: Lengths from which a histogram counts, and distances beyond which a document is dropped.
 MIN_CHARACTERS, MIN_COMMON_WORDS_LENGTH = 200, 100
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.13, 0.27
+#: A text without a language label is taken to be in a language if it uses the common
+#: words at least this much as often as its other texts do.
+LEAST_COMMON_SHARE = 0.6
+#: Labels of texts: none, or a language without a list of common words.
+UNLABELLED, OTHER_LANGUAGE = -1, -2
 
 
 def _byte_classes() -> np.ndarray:
-    """Class of each byte: small letter, capital, digit, white space, sentence mark, symbol, beyond ASCII."""
+    """Class of each byte: letter, capital, digit, white space, sentence mark, symbol.
+
+    Characters beyond ASCII count by their first byte: C2, E2, EF and F0 on begin signs and
+    pictures, the others letters.
+    """
     classes = np.full(256, 5)
-    classes[97:123], classes[65:91], classes[48:58], classes[128:] = 0, 1, 2, 6
+    classes[97:123], classes[65:91], classes[48:58], classes[0xC3:0xEF] = 0, 1, 2, 0
+    classes[0xE2] = 5
     classes[SPACE] = 3
     classes[list(b".,;:!?'\"()-")] = 4
     return classes
 
 
-N_CLASSES = 7
+N_CLASSES = 6
 _CLASS_OF_BYTE = np.eye(N_CLASSES, dtype=np.int64)[_byte_classes()]
 _CLASS_OF_BYTE[CONTINUATION] = 0
 _LANGUAGES = list(COMMON_WORDS)
@@ -115,6 +126,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [
                 block.rows.column("doc_id"),
+                block.rows.column("label"),
                 np.diff(block.word_bounds),
                 characters[:, ~SPACE].sum(axis=1),
                 counts[:, list(SYMBOLS)].sum(axis=1),
@@ -124,16 +136,25 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(list(counts @ _CLASS_OF_BYTE), pa.list_(pa.int64())),
                 pa.array(list(common), pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "language", "classes", "common"],
+            ["doc_id", "label", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "language", "classes", "common"],
         )
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every document (null text: none of anything)."""
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    """Counts and histograms of every document (null text: none of anything).
+
+    ``label`` numbers the language that a column ``lang`` names, if there is one.
+    """
+    label = F.lit(UNLABELLED)
+    if "lang" in docs.columns:
+        listed = F.array_position(F.array(*map(F.lit, _LANGUAGES)), F.col("lang").cast("string")) - 1
+        label = F.when(F.col("lang").isNull(), UNLABELLED).when(listed < 0, OTHER_LANGUAGE).otherwise(listed)
+    columns = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), label.cast("long").alias("label")
+    )
     return columns.mapInArrow(
         _measure,
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        "doc_id long, label long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "language long, classes array<long>, common array<long>",
     )
 
@@ -156,7 +177,7 @@ def language_references(measured: DataFrame) -> dict[int, tuple[np.ndarray, np.n
 
     One row per language of ``COMMON_WORDS`` reaches the driver.
     """
-    fit = measured.where((F.col("language") >= 0) & ~base_failed())
+    fit = measured.where((F.col("language") >= 0) & (F.col("label") != OTHER_LANGUAGE) & ~base_failed())
 
     def total(column: str, size: int) -> F.Column:
         return F.array(*[F.sum(F.col(column)[i] / F.col("n_words")) for i in range(size)]).alias(column)
@@ -170,6 +191,16 @@ def language_references(measured: DataFrame) -> dict[int, tuple[np.ndarray, np.n
     }
 
 
+def in_listed_language(label: np.ndarray, common: np.ndarray, n_words: np.ndarray, references: dict) -> np.ndarray:
+    """Which texts are in a language with a reference: by their label, or by their use of its common words."""
+    usual = np.full(len(_LANGUAGES), np.inf)
+    for language, (_, words) in references.items():
+        usual[language] = (words[:-1] @ _IN_LANGUAGE[language]) / words.sum()
+    shares = (common @ _IN_LANGUAGE.T) / np.maximum(n_words, 1)[:, None]
+    labelled = np.isin(label, list(references))
+    return labelled | ((label == UNLABELLED) & (shares >= LEAST_COMMON_SHARE * usual).any(axis=1))
+
+
 def base_failed() -> F.Column:
     """Too few words, or too many of them in repeated windows."""
     return (F.col("n_words") < MIN_WORDS) | (
@@ -183,9 +214,10 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, and the distances
     ``character_distance`` and ``word_distance`` from the nearest language (null for
-    texts too short for them, or when no language has a reference). Null and empty
-    texts count 0 of everything and fail. One row per row given; other columns are
-    ignored.
+    texts too short for them, or when no language has a reference; ``word_distance`` also
+    for texts in other languages than these). A column ``lang`` may name the language of a
+    text. Null and empty texts count 0 of everything and fail. One row per row given; other
+    columns are ignored.
     """
     measured = materialize(measure(docs), "quality-measures")
     references = language_references(measured)
@@ -197,7 +229,8 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
             common = np.array(batch.column("common").to_pylist(), np.int64).reshape(-1, len(_LISTED))
             words = np.column_stack((common, n_words - common.sum(axis=1)))
             long_text = classes.sum(axis=1) >= MIN_CHARACTERS
-            many_words = n_words >= MIN_COMMON_WORDS_LENGTH
+            listed = in_listed_language(batch.column("label").to_numpy(), common, n_words, references)
+            many_words = (n_words >= MIN_COMMON_WORDS_LENGTH) & listed
             known = bool(references)
             near = np.min([js_distance(classes, c) for c, _ in references.values()], axis=0) if known else n_words * 0.0
             usual = np.min([js_distance(words, w) for _, w in references.values()], axis=0) if known else n_words * 0.0

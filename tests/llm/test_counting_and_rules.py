@@ -79,6 +79,39 @@ def test_divergence_keeps_prose_and_drops_symbol_noise(spark):
     assert not any(rows[number].kept for number in range(40, 45))
 
 
+#: Plain news prose in languages without a list of common words; written for the test.
+OTHER_PROSE = [
+    "O presidente da câmara anunciou ontem que as obras da nova ponte começam em março. A travessia vai ligar os dois "
+    "bairros mais antigos da cidade e deve ficar pronta em três anos. Os moradores esperam há muito tempo por esta ligação, "
+    "porque hoje precisam de dar uma volta de vinte minutos para chegar ao outro lado do rio. O projeto prevê também uma "
+    "ciclovia e passeios largos. Segundo a autarquia, metade do dinheiro vem do governo. Alguns comerciantes receiam perder "
+    "clientes durante os trabalhos, mas a maioria acredita que a ponte trará mais gente às lojas. A oposição pediu contas "
+    "claras e um calendário público das etapas.",
+    "Городской совет утвердил план строительства новой библиотеки. Здание появится на месте старого рынка, который закрыли "
+    "два года назад. Архитекторы обещают большой читальный зал, детскую комнату и кафе с видом на парк. Работы начнутся "
+    "весной и продлятся около двух лет. Жители района давно просили о таком месте, потому что ближайшая библиотека находится "
+    "в другом конце города. Часть книг передадут школы и университет. По словам мэра, вход останется бесплатным для всех. "
+    "Осенью пройдёт встреча, на которой каждый сможет задать вопросы и предложить название. Деньги на проект выделил "
+    "областной бюджет, а мебель изготовит местная фабрика. Первые посетители смогут прийти сюда уже через два года.",
+    "Rada miasta zgodziła się wczoraj na budowę nowego dworca autobusowego. Budynek stanie obok stacji kolejowej, dzięki "
+    "czemu pasażerowie będą mogli szybko przesiąść się do pociągu. Prace mają ruszyć latem i potrwać półtora roku. Mieszkańcy "
+    "od dawna skarżyli się na stary dworzec, w którym brakuje poczekalni i toalet. Projekt przewiduje także parking dla "
+    "rowerów oraz niewielki ogród na dachu. Część kosztów pokryje województwo. Kupcy z sąsiednich ulic obawiają się hałasu, "
+    "ale liczą na nowych klientów. Burmistrz zapowiedział, że co miesiąc będzie informował o postępach. Jesienią odbędzie się "
+    "spotkanie, podczas którego każdy będzie mógł obejrzeć plany i zadać pytania architektom.",
+]
+
+
+@pytest.mark.parametrize("labels", [None, ["pt", "ru", "pl", "en"]])
+def test_prose_in_other_languages_is_kept_and_noise_is_not(spark, sf001, labels):
+    noise = " ".join("%$#|&*<>"[i % 8] * 3 + str(i * 7919) for i in range(150))
+    rows = [(-1 - i, text, labels and labels[i]) for i, text in enumerate([*OTHER_PROSE, noise])]
+    corpus = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    judged = quality_rules.apply_quality_rules(corpus.unionByName(spark.createDataFrame(rows, corpus.schema)))
+    kept = {row.doc_id: row.kept for row in judged.where("doc_id < 0").collect()}
+    assert kept == {-1: True, -2: True, -3: True, -4: False}
+
+
 def test_js_distance_bounds():
     rows = np.array([[1, 0, 0], [0, 2, 2], [0, 0, 0]])
     assert quality_rules.js_distance(rows, np.array([5, 0, 0])).round(6).tolist()[:2] == [0, 1]
@@ -121,6 +154,14 @@ def test_license_keywords_are_found_across_line_ends_and_punctuation(spark):
     assert [rows[n].labels for n in range(2)] == ["proprietary", "mpl-2"]
 
 
+def test_license_text_is_found_however_far_its_words_are_apart(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy".replace(" ", "\n" + 400 * " ")
+    texts = [grant, "licensed under the GNU Lesser" + 900 * " -" + " General Public License v3", "She licensed the patent to MIT."]
+    texts += ["x " * 30 + "license", "license " * 40 + "under terms", "copyright", " license"]
+    rows = rows_by_id(license_scan.scan_licenses(documents(spark, texts)))
+    assert [rows[n].labels for n in range(len(texts))] == ["mit", "lgpl-3", "", "", "", "", ""]
+
+
 def test_stronger_license_rule_suppresses_the_one_inside_it():
     found = license_scan.detect("licensed under the gnu lesser general public license version 2 1")
     assert [detection.rule.label for detection in found] == ["lgpl-2.1"]
