@@ -2,14 +2,16 @@
 
 Every task turns its documents into digests. Rows start in one of ``lanes`` lanes and
 are grouped by digest within each; every round joins blocks of ``fan_in`` neighbouring
-lanes into one and groups again, and the last round leaves one row per digest. On every level the rows of a digest shrink to one that carries the
-surviving identifier and the copies below it. The outcome travels back down the
+lanes into one and groups again, and the last round leaves one row per digest. On every
+level the rows of a digest shrink to one that carries the surviving identifier and the
+copies below it. The outcome travels back down the
 same tree, so no task ever holds all copies of one text, however many there are.
 """
 
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,11 +94,14 @@ def find_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, with the columns given.
 
-    Of rows that repeat the surviving ``doc_id`` with the same text, one stays.
+    One row of each group of equal texts stays. It is told by its id and its text together,
+    as ids can be missing or shared by different texts.
     """
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")))
-    return joined.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    lowered = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    digested = docs.withColumn("_digest", F.sha2(lowered.cast("binary"), 256))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_text"))
+    return digested.join(kept.distinct(), same).dropDuplicates(["_kept_id", "_digest"]).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

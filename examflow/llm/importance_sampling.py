@@ -106,8 +106,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float = SELECT_SHARE, se
         ),
         "resampling-scores",
     )
-    border = highest(scored, "priority", round(share * scored.count()))
-    return scored.withColumn("kept", F.col("priority") >= F.lit(border if border is not None else 0.0))
+    wanted = round(share * scored.count())
+    border = highest(scored, "priority", wanted) if wanted else None
+    return scored.withColumn("kept", F.lit(False) if border is None else F.col("priority") >= border)
 
 
 def importance_sampling(spark: SparkSession, data_dir: str) -> DataFrame:

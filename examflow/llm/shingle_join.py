@@ -366,7 +366,7 @@ def in_cells(shared: DataFrame) -> DataFrame:
     counts = shared.groupBy("shingle").agg(F.ceil(F.count("*") / TILE).alias("cells")).where("cells > 1")
     large = materialize(counts, "large-tiles")
     cells = F.coalesce("cells", F.lit(1).cast("long"))
-    tiles = shared.join(F.broadcast(large), "shingle", "left").withColumn("cells", cells)
+    tiles = shared.join(large, "shingle", "left").withColumn("cells", cells)
     return tiles.withColumn("cell", F.pmod(F.xxhash64("shingle", "set"), F.col("cells")))
 
 
@@ -489,7 +489,7 @@ def link_across_cells(members: DataFrame, cell_size: int, answer: Answer) -> Dat
     members = materialize(ask(members, members.where(few)), "linked-members")
     sizes = members.groupBy("cluster", "label").count()
     largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    rest = members.join(F.broadcast(largest), "cluster").where("label <> main").drop("main")
+    rest = members.join(largest, "cluster").where("label <> main").drop("main")
     return ask(members, rest).select("set", "label")
 
 

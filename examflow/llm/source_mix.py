@@ -187,14 +187,16 @@ def mix_sources(
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it, with the columns given.
 
-    Rows that share a ``doc_id`` are taken alike, as often as the first of them.
+    Every row is taken by itself, as ids can be missing or repeated: rows are known by a
+    hash of id, source and text, and those that agree in all three are numbered.
     """
-    taken = mix_sources(docs, weights, max_copies).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    joined = docs.withColumn("_key", F.col("doc_id").cast("long")).join(
-        taken.withColumnRenamed("doc_id", "_taken_id"), F.col("_key").eqNullSafe(F.col("_taken_id"))
-    )
-    repeated = joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    given = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"))
+    mixed = mix_sources(given.select(F.col("key").alias("doc_id"), "row.source", "row.text"), weights, max_copies)
+    taken = mixed.select(F.col("doc_id").alias("key"), "copies")
+    alike = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    joined = given.withColumn("number", alike).join(taken.withColumn("number", alike), ["key", "number"])
+    repeated = joined.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

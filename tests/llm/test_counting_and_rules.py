@@ -190,3 +190,9 @@ def test_words_of_a_block_do_not_depend_on_its_neighbours(spark):
     one = [h for b in text_blocks(iter(table.to_batches()), block_bytes=1) for h in b.word_hashes.tolist()]
     all_at_once = [h for b in text_blocks(iter(table.to_batches())) for h in b.word_hashes.tolist()]
     assert one == all_at_once
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    rows = [(3, "same text"), (None, "SAME text"), (None, "other"), (3, "third"), (3, "third"), (None, None), (7, "")]
+    kept = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([(3, "same text"), (None, "other"), (3, "third"), (7, "")], "doc_id long, text string").collect()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,6 +101,20 @@ def test_taken_documents_repeat_and_keep_their_columns(spark):
     assert source_mix.take_mix(without_rows(spark)).count() == 0
 
 
+def test_rows_with_missing_and_shared_ids_meet_the_targets(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([None, 1, 2, i]), "w " * rng.randrange(1, 40), rng.choice("ab"), i) for i in range(3000)]
+    rows += [(None, "the same row", "a", -1)] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    taken = source_mix.take_mix(docs).collect()
+    sizes, got = Counter(), Counter()
+    for rows_of, counts in ((rows, sizes), (taken, got)):
+        for _, text, source, _ in rows_of:
+            counts[source] += len(text.split())
+    total = sum(sizes.values())
+    assert got["a"] == pytest.approx(total / 3, abs=100) and got["b"] == pytest.approx(2 * total / 3, abs=100)
+
+
 def test_settling_keeps_both_sums():
     rng = random.Random(5)
     sizes = [rng.randrange(1, 500) for _ in range(400)]

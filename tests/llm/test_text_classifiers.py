@@ -58,7 +58,8 @@ def test_texts_stay_where_no_language_can_be_learned(spark):
 def test_held_out_toxic_documents_are_found(spark, dataset):
     found = toxicity.toxicity(spark, dataset).where("held_out").join(read_table(spark, dataset, "labels"), "doc_id")
     counts = {(row.toxic, row.predicted): row["count"] for row in found.groupBy("toxic", "predicted").count().collect()}
-    assert counts[1, 1] >= 0.8 * (counts[1, 1] + counts.get((1, 0), 0))
+    # The starting values alone, without any training, find 79%.
+    assert counts[1, 1] >= 0.83 * (counts[1, 1] + counts.get((1, 0), 0))
     assert counts.get((0, 1), 0) <= 0.01 * counts[0, 0]
 
 
@@ -81,6 +82,20 @@ def test_resampling_prefers_the_target_and_keeps_the_share(spark, dataset):
     assert shares[1] > 0.95 and shares[0] < 0.3
 
 
+def test_resampling_learns_what_held_out_documents_are_good(spark, dataset):
+    docs, labels = (read_table(spark, dataset, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    target = docs.join(labels.where((F.col("quality") == 1) & ~held_out), "doc_id").select(*docs.columns)
+    found = importance_sampling.resample(docs, target, share=0.5).where(held_out).join(labels, "doc_id")
+    shares = {row.quality: row.share for row in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert shares[1] > 0.5 > 5 * shares[0]
+
+
+def test_a_share_that_rounds_to_no_document_selects_none(spark):
+    docs = documents(spark, ["some text here"] * 39)
+    assert importance_sampling.resample(docs, docs, share=0.01).where("kept").count() == 0
+
+
 def test_resampling_odd_texts(spark):
     docs = documents(spark)
     rows = importance_sampling.resample(docs, docs.where("doc_id > 5"), share=0.5).collect()
