@@ -59,7 +59,12 @@ def _feature_stages(numeric: Sequence[str], categorical: Sequence[str]) -> list:
 def fit_predict_regression(
     train: DataFrame, test: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
-    """Fit a ridge-regularised linear regression on ``train``; add ``prediction`` to ``test``."""
+    """Fit a ridge-regularised linear regression on ``train``; add ``prediction`` to ``test``.
+
+    No rows come back if ``train`` has none to learn from.
+    """
+    if train.isEmpty():
+        return test.withColumn("prediction", F.lit(None).cast("double")).limit(0)
     model = Pipeline(
         stages=[*_feature_stages(numeric, categorical), LinearRegression(featuresCol="features", labelCol=label, regParam=0.01)]
     ).fit(_prepare(train, numeric, categorical))
@@ -69,7 +74,12 @@ def fit_predict_regression(
 def fit_predict_classifier(
     train: DataFrame, test: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
-    """Fit a logistic regression on ``train``; add ``probability_1`` (positive class) to ``test``."""
+    """Fit a logistic regression on ``train``; add ``probability_1`` (positive class) to ``test``.
+
+    No rows come back if ``train`` has none to learn from.
+    """
+    if train.isEmpty():
+        return test.withColumn("probability_1", F.lit(None).cast("double")).limit(0)
     model = Pipeline(
         stages=[
             *_feature_stages(numeric, categorical),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.functions.text import clean_line
 from examflow.operators.merge import latest_by_key, resolve_versions, upsert
 from examflow.operators.summaries import (
     SCORE_MEANS,
@@ -88,6 +89,35 @@ def convert_landing_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["candidates"]
 
 
+def files_to_keep(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``kept_file`` to landed files: of files with the same lines, the one that landed last.
+
+    A file's lines are summed up in two independent hashes, whatever their order, so no file
+    is ever held as a whole. Files without lines are copies of none.
+    """
+    line = [F.col("line_no"), clean_line("line")]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *line).cast("decimal(20,0)")).cast("string") for salt in ("a", "b")]
+    content = lines.groupBy("file_name").agg(F.concat_ws(" ", F.count(F.lit(1)), *sums).alias("content"))
+    known = files.join(content, "file_name", "left").withColumn("content", F.coalesce("content", F.concat(F.lit("no lines "), "file_name")))
+    latest = known.groupBy("content").agg(F.max_by("file_name", F.struct("landed_at", "file_name")).alias("kept_file"))
+    return known.join(latest, "content").drop("content")
+
+
+def convert_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the processing table and the summary from each landed file once, under whatever name it came again."""
+    lines, sources = _lines(spark, data_dir), [table_path(data_dir, name) for name in ("landing_lines", "landing_files")]
+    files = materialize(files_to_keep(lines, _files(spark, data_dir)).select("file_name", "kept_file"), "files-to-keep")
+    kept = files.where(F.col("file_name") == F.col("kept_file")).select("file_name")
+    require_headers(lines, REQUIRED_COLUMNS)
+    rows = materialize(parse_landing(lines.join(kept, "file_name", "left_semi"), keep_source=True), "kept-rows")
+    root = workspace(spark, "without_redeliveries")
+    overwrite_parquet(rows.select(*LANDING_COLUMNS), f"{root}/candidates", sources=sources)
+    summary = group_summary(spark.read.parquet(f"{root}/candidates"), NAME)
+    overwrite_parquet(summary, f"{root}/serving/municipality_summary", sources=sources)
+    counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(counts, "file_name", "left").select("file_name", "kept_file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
 # --- quality checks ------------------------------------------------------------
 
 def validate_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that count registrations: over any period, and without revealing anyone."""
+"""Jobs about registrations and where they lead: any period, private counts, the way to the exam, fair means."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterator
 from random import SystemRandom
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examflow.plans.feed import EVENTS
+from examflow.plans.feed import DISTINCT_EVENTS_SQL, EVENTS, stream_latest_registration_state
 from examflow.session import materialize, workspace
 from examflow.streaming.feed import run_feed, utc_date
 from examflow.tables import broadcast_if_small, read_table
@@ -110,3 +110,99 @@ def private_registration_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Registrations per municipality, state and country, with noise that hides every single one."""
     tables = (read_table(spark, data_dir, name) for name in ("candidates", "municipalities"))
     return publish_with_noise(registrations_by_municipality(*tables))
+
+
+# --- from registration to exam ------------------------------------------------------
+
+def registration_to_exam_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chosen municipality: registrations that settled the fee, stayed active and came on each day.
+
+    Each stage counts only registrations that passed the one before.
+    """
+
+    def came(*areas: str) -> Column:
+        attended = [F.coalesce(F.col(f"TP_PRESENCA_{area}").isin(1, 2), F.lit(False)) for area in areas]
+        return F.max(attended[0] | attended[1])
+
+    presence = read_table(spark, data_dir, "candidates").where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        came("CH", "LC").alias("day1"), came("CN", "MT").alias("day2")
+    )
+    stages = {
+        "registered": F.lit(True),
+        "settled": F.col("fee_settled"),
+        "active": ~F.col("last_event_type").eqNullSafe("cancelled"),
+        "came_day1": F.coalesce("day1", F.lit(False)),
+        "came_both_days": F.coalesce("day2", F.lit(False)),
+    }
+    counts, passed = [], F.lit(True)
+    for name, stage in stages.items():
+        passed = passed & stage
+        counts.append(F.count_if(passed).alias(name))
+    state = stream_latest_registration_state(spark, data_dir)
+    return state.join(presence, KEY, "left").groupBy(F.col("site").alias(CODE)).agg(*counts)
+
+
+REGISTRATION_TO_EXAM_FUNNEL_SQL = "WITH " + DISTINCT_EVENTS_SQL + """,
+state AS (SELECT NU_INSCRICAO, arg_max(event_type, (event_time, event_id)) AS last_type,
+                 arg_max(CO_MUNICIPIO_PROVA, (event_time, event_id)) FILTER (WHERE CO_MUNICIPIO_PROVA IS NOT NULL) AS site,
+                 bool_or(event_type IN ('fee_paid', 'fee_waived')) AS settled
+          FROM events GROUP BY 1),
+presence AS (SELECT NU_INSCRICAO, bool_or(coalesce(TP_PRESENCA_CH IN (1, 2), false) OR coalesce(TP_PRESENCA_LC IN (1, 2), false)) AS d1,
+                    bool_or(coalesce(TP_PRESENCA_CN IN (1, 2), false) OR coalesce(TP_PRESENCA_MT IN (1, 2), false)) AS d2
+             FROM candidates GROUP BY 1)
+SELECT site AS CO_MUNICIPIO_PROVA, count(*) AS registered, count(*) FILTER (WHERE settled) AS settled,
+       count(*) FILTER (WHERE settled AND last_type <> 'cancelled') AS active,
+       count(*) FILTER (WHERE settled AND last_type <> 'cancelled' AND d1) AS came_day1,
+       count(*) FILTER (WHERE settled AND last_type <> 'cancelled' AND d1 AND d2) AS came_both_days
+FROM state LEFT JOIN presence USING (NU_INSCRICAO) GROUP BY 1
+"""
+
+
+# --- reliable means -----------------------------------------------------------------
+
+def shrunken_means(scores: DataFrame, group: str, score: str) -> DataFrame:
+    """Draw each group's mean towards the mean of all as far as chance may have moved it.
+
+    Scores differ within groups (variance ``within``) and groups differ from each other
+    (``between``). A group's reliability is the share of ``between`` in the variance of its
+    mean, so large groups keep theirs. With one group, or one row in each, it is unknown.
+    """
+    groups = scores.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean"), (F.var_pop(score) * F.count(F.lit(1))).alias("squares")
+    )
+    groups = materialize(groups, "group-means")
+    rows, mean = F.col("rows"), F.col("mean")
+    total = groups.agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("groups"), F.sum("squares").alias("squares"),
+        (F.sum(rows * mean) / F.sum("rows")).alias("mean"), F.sum((rows * rows).cast("double")).alias("rows_squared"),
+    ).first()
+    unknown = F.lit(None).cast("double")
+    if total.groups < 2 or total.rows == total.groups:
+        return groups.select(group, "rows", "mean", unknown.alias("reliability"), unknown.alias("adjusted_mean"))
+    within = total.squares / (total.rows - total.groups)
+    apart = groups.agg(F.sum(rows * (mean - total.mean) ** 2)).first()[0]
+    between = max(0.0, (apart - (total.groups - 1) * within) / (total.rows - total.rows_squared / total.rows))
+    reliability = F.lit(between) / (F.lit(between) + F.lit(within) / rows) if between else F.lit(0.0)
+    return groups.withColumn("reliability", reliability).select(
+        group, "rows", "mean", "reliability", (total.mean + F.col("reliability") * (mean - total.mean)).alias("adjusted_mean")
+    )
+
+
+def reliable_municipality_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean maths score per municipality, adjusted so that small towns don't lead by chance."""
+    maths = F.col("NU_NOTA_MT")
+    finite = maths.isNotNull() & ~F.isnan(maths) & (F.abs(maths) < float("inf"))
+    scores = read_table(spark, data_dir, "candidates").where(F.col(CODE).isNotNull() & finite)
+    return shrunken_means(scores, CODE, "NU_NOTA_MT").withColumnRenamed("mean", "mean_mt")
+
+
+RELIABLE_MUNICIPALITY_MEANS_SQL = """
+WITH c AS (SELECT CO_MUNICIPIO_PROVA AS code, NU_NOTA_MT AS x FROM candidates
+           WHERE CO_MUNICIPIO_PROVA IS NOT NULL AND isfinite(NU_NOTA_MT)),
+g AS (SELECT code, count(*) AS n, avg(x) AS m, var_pop(x) * count(*) AS ss FROM c GROUP BY 1),
+t AS (SELECT sum(n) AS n_all, count(*) AS k, sum(n * m) / sum(n) AS mean, sum(ss) AS ss, sum(n * n) AS n2 FROM g),
+v AS (SELECT t.*, ss / nullif(n_all - k, 0) AS s2, (SELECT sum(n * (m - t.mean) ^ 2) FROM g) AS apart FROM t),
+b AS (SELECT *, CASE WHEN k > 1 THEN greatest(0, (apart - (k - 1) * s2) / (n_all - n2 / n_all)) END AS t2 FROM v),
+r AS (SELECT g.*, b.mean, CASE WHEN t2 = 0 THEN 0 ELSE t2 / (t2 + s2 / n) END AS reliability FROM g, b)
+SELECT code AS CO_MUNICIPIO_PROVA, n AS rows, m AS mean_mt, reliability, mean + reliability * (m - mean) AS adjusted_mean FROM r
+"""

@@ -633,7 +633,8 @@ def partitioned_write_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_parquet(
         df.hint("rebalance", F.col(STATE)), dst, sources=[table_path(data_dir, "candidates")], partition_by=[STATE]
     )
-    back = spark.read.parquet(dst)
+    # A table without rows has no folder to infer the columns from.
+    back = spark.read.schema(df.schema).parquet(dst)
     return back.groupBy(STATE).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("NU_INSCRICAO").alias("distinct_ids")
     )

@@ -94,3 +94,13 @@ def test_noise_follows_its_distribution():
     for d in range(3):  # each step away from 0 is e times less likely, on both sides
         assert draws[d] / draws[d + 1] == pytest.approx(2.718, rel=0.15)
         assert draws[-d] / draws[-d - 1] == pytest.approx(2.718, rel=0.15)
+
+
+def test_means_without_spread_or_with_one_group(spark):
+    def adjusted(rows: list[tuple[int, float]]) -> set[tuple]:
+        result = registrations.shrunken_means(spark.createDataFrame(rows, "town int, score double"), "town", "score")
+        return {(row.town, row.reliability, row.adjusted_mean) for row in result.collect()}
+
+    assert adjusted([(1, 5.0), (1, 7.0)]) == {(1, None, None)} and adjusted([(1, 5.0), (2, 7.0)]) == {(1, None, None), (2, None, None)}
+    assert adjusted([(1, 5.0), (1, 7.0), (2, 5.0), (2, 7.0)]) == {(1, 0.0, 6.0), (2, 0.0, 6.0)}
+    assert adjusted([(1, 5.0), (1, 5.0), (2, 7.0)]) == {(1, 1.0, 5.0), (2, 1.0, 7.0)}

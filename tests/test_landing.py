@@ -170,3 +170,15 @@ def test_jobs_refuse_an_output_root_holding_their_input(spark, dataset, scratch)
     with pytest.raises(ValueError):
         landing.convert_landing(spark, lines, f"{inputs}/landing_lines.parquet/out", sources)
     assert sorted(os.listdir(inputs)) == ["landing_lines.parquet"]
+
+
+def test_a_file_delivered_again_counts_once(spark):
+    # Made-up files: b repeats a with other line ends and in another order, d differs from c in one letter.
+    content = {"a": ["\ufeffH;I", "1;x", "2;y"], "b": ["H;I\r", "1;x\r", "2;y"], "c": ["H;I", "3;x"], "d": ["H;I", "3;z"], "stray": ["H;I", "1;x", "2;y"]}
+    lines = [(name, number + 1, line) for name, text in content.items() for number, line in enumerate(text)]
+    files = [("a", 2), ("b", 2), ("c", 1), ("d", 3), ("e", 1), ("f", 1)]
+    kept = landing.files_to_keep(
+        spark.createDataFrame(lines[::-1], "file_name string, line_no long, line string"),
+        spark.createDataFrame(files, "file_name string, landed_at int"),
+    )
+    assert dict(kept.select("file_name", "kept_file").collect()) == {"a": "b", "b": "b", "c": "c", "d": "d", "e": "e", "f": "f"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connection
-from examflow.plans import answers, booklets, feed, landing, municipality, names, payments, publishing, reports
+from examflow.plans import answers, booklets, feed, landing, municipality, names, payments, publishing, registrations, reports
 
 CASES = [
     (reports.essay_total_mismatches, reports.ESSAY_TOTAL_MISMATCHES_SQL),
@@ -76,6 +76,8 @@ CASES = [
     (payments.payments_by_site_in_force, payments.PAYMENTS_BY_SITE_IN_FORCE_SQL),
     (payments.peak_sessions_by_channel, payments.PEAK_SESSIONS_BY_CHANNEL_SQL),
     (booklets.equated_booklet_scores, booklets.EQUATED_BOOKLET_SCORES_SQL),
+    (registrations.registration_to_exam_funnel, registrations.REGISTRATION_TO_EXAM_FUNNEL_SQL),
+    (registrations.reliable_municipality_means, registrations.RELIABLE_MUNICIPALITY_MEANS_SQL),
 ]
 
 
