@@ -33,9 +33,11 @@ if TYPE_CHECKING:
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Tokens that are packed together, and words whose tokens a worker remembers.
+#: Tokens that are packed together, and words whose tokens a task remembers.
 BLOCK_TOKENS = 1 << 20
 REMEMBERED_WORDS = 600_000
+#: Words that a worker keeps from one task to the next.
+KEPT_WORDS = 300_000
 #: Up to here no character composes with another one.
 LAST_LATIN = "\u024f"
 
@@ -80,13 +82,18 @@ class WordTokenizer:
             return self._part(word[:-1]) + self._part(word[-1])
         return b"".join(map(self._part, self.parts(word)))
 
+    def forget(self, kept: int) -> None:
+        """Remember only the words met first, which are the most common ones."""
+        self.words = dict(islice(self.words.items(), kept))
+        self.encoded = dict(islice(self.encoded.items(), kept))
+
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
         words = text.replace("\n", " ").split(" ")
         known = self.words
-        if len(known) > REMEMBERED_WORDS:  # the words met first are the most common ones
-            known = self.words = dict(islice(known.items(), REMEMBERED_WORDS // 2))
-            self.encoded = dict(islice(self.encoded.items(), REMEMBERED_WORDS // 2))
+        if len(known) > REMEMBERED_WORDS:
+            self.forget(REMEMBERED_WORDS // 2)
+            known = self.words
         for word in filterfalse(known.__contains__, words):
             known[word] = self._word(word)
         return b"".join(map(known.__getitem__, words))
@@ -245,6 +252,7 @@ def pack_documents(
                 if packer.tokens >= BLOCK_TOKENS:
                     yield from rows(packer.fill())
         yield from rows(packer.finish())
+        tokenizer.forget(KEPT_WORDS)  # later stages need the memory
 
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return columns.mapInArrow(
