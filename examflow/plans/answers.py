@@ -67,7 +67,7 @@ keyed AS (SELECT s.*, k.TX_GABARITO AS g, least(length(s.answers), length(k.TX_G
           FROM sheets s JOIN answer_keys k USING (CO_PROVA))
 """
 
-SCORE_ANSWERSHEETS_SQL = "WITH " + SHEETS_SQL + """
+SCORE_ANSWER_SHEETS_SQL = "WITH " + SHEETS_SQL + """
 SELECT NU_INSCRICAO, area, CO_PROVA, answers,
   CAST(len(list_filter(range(1, n + 1), lambda i: substr(answers, i, 1) = substr(g, i, 1))) AS INTEGER) AS correct,
   CAST(len(list_filter(range(1, n + 1), lambda i: substr(answers, i, 1) = '.')) AS INTEGER) AS blank,
@@ -210,7 +210,7 @@ q AS (SELECT DISTINCT area, answers, NU_INSCRICAO FROM (
     AND length(regexp_replace(answers, '[^A-E]', '', 'g')) >= 40)
 """
 
-IDENTICAL_ANSWERSHEETS_SQL = "WITH " + _QUALIFYING_SQL + """
+IDENTICAL_ANSWER_SHEETS_SQL = "WITH " + _QUALIFYING_SQL + """
 SELECT area, answers, count(*) AS distinct_ids, list_sort(list(NU_INSCRICAO)) AS ids
 FROM q GROUP BY 1, 2 HAVING count(*) >= 2
 """
