@@ -206,6 +206,7 @@ def pack_documents(
     tokenizer_path: str,
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_token: int = END_OF_DOCUMENT,
+    keep_tokenizer: bool = True,
 ) -> DataFrame:
     """Pieces of documents and their places in training sequences.
 
@@ -216,11 +217,14 @@ def pack_documents(
     of two. Null and empty texts give the end token alone; rows with equal or missing
     ``doc_id`` are packed one by one; other columns are ignored. ``sequence_tokens``
     must be a power of two or padding is needed at most once per task.
+
+    With ``keep_tokenizer`` a worker keeps its tokenizer for the next task, which saves time.
+    Without, it is freed with each task, for jobs whose other stages need the memory.
     """
     end = np.array([end_token], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path) if keep_tokenizer else WordTokenizer(tokenizer_path)
         packer = Packer(sequence_tokens)
         context = TaskContext.get()
         next_id = (context.partitionId() if context else 0) << 40
@@ -252,7 +256,7 @@ def pack_documents(
                 if packer.tokens >= BLOCK_TOKENS:
                     yield from rows(packer.fill())
         yield from rows(packer.finish())
-        tokenizer.forget(KEPT_WORDS)  # later stages need the memory
+        tokenizer.forget(KEPT_WORDS)
 
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return columns.mapInArrow(
