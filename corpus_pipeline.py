@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut and pack the documents' tokens into training sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], sequence_packing.TOKENIZER_FILE)
-    return sequence_packing.pack_documents(docs, path)
+    return sequence_packing.pack_documents(docs, path, keep_tokenizer=False)
 
 
 STAGES = [
