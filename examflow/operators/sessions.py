@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,21 @@ def sessionize(events: DataFrame, key: str | list[str], time: str, gap_minutes:
         F.array_sort(F.collect_set("event_type")).alias("types"),
     )
     return sessions.drop("session_window")
+
+
+def merge_sessions(sessions: DataFrame, key: str) -> DataFrame:
+    """Join sessions of one key that overlap, as when a late event falls between two of them.
+
+    Takes and returns the columns of ``sessionize``. A session that starts just when
+    another ends stays apart.
+    """
+    in_order = Window.partitionBy(key).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = sessions.withColumn("_starts", F.coalesce(F.col("session_start") >= ended, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_number", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_number").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("types"),
+    ).drop("_number")

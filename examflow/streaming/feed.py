@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.operators.sessions import sessionize
+from examflow.operators.sessions import merge_sessions, sessionize
 from examflow.session import materialize
-from examflow.streaming.sinks import read_version, run_available, write_version
+from examflow.streaming.sinks import merge_into_parts, read_parts, run_available
 from examflow.tables import broadcast_if_small
 
 EVENT_TYPES = ["created", "updated", "site_changed", "fee_paid", "fee_waived", "request_added", "cancelled"]
 SESSION_GAP_MINUTES = 30
+#: Parts of the tables with one or more rows per registration. A batch rewrites those that its registrations fall in.
+REGISTRATION_PARTS = 32
 
 
 def feed_source(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -68,14 +70,15 @@ def first_arrivals(events: DataFrame, *more: Column) -> DataFrame:
 
     ``current_timestamp()`` is the micro-batch timestamp, recorded in the
     offset log and reused on replay, so ``first_seen == last_seen`` marks,
-    deterministically, the ids first seen in the current batch.
+    deterministically, the ids first seen in the current batch. The state lives as long
+    as the feed, so it holds each event once, in the columns that the jobs read.
     """
-    order = F.struct(*[c for c in ARRIVAL_ORDER if c in events.columns])
+    in_order = [c for c in ARRIVAL_ORDER if c in EVENT_COLUMNS]
     return (
         events.withColumn("_batch_ts", F.current_timestamp())
         .groupBy("event_id")
         .agg(
-            F.min_by(F.struct(*events.columns), order).alias("e"),
+            F.min(F.struct(*in_order)).alias("e"),
             F.min("_batch_ts").alias("first_seen"),
             F.max("_batch_ts").alias("last_seen"),
             *more,
@@ -94,7 +97,7 @@ def run_feed(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("e.*")
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("event_id", "e.*")
         on_new_events(fresh, batch_id)
 
     stream = first_arrivals(feed_source(spark, folder, pattern, files_per_batch))
@@ -124,11 +127,12 @@ def hourly_counts(
 ) -> DataFrame:
     """Distinct events and registrations per UTC hour of event time and event type.
 
-    The counts are a stored table that every batch updates. Registrations already
-    counted in a window are kept beside it, so that none counts twice.
+    The counts are a stored table, split by week; a batch updates the weeks of its events.
+    Registrations already counted in a window are kept beside it, so that none counts twice.
     """
     counts, counted = f"{root}/hourly", f"{root}/hourly_registrations"
     key = ["window_start", "window_end", "event_type"]
+    week = F.floor(F.unix_date(utc_date("window_start")) / F.lit(7)).cast("int")
 
     def update(events: DataFrame, batch_id: int) -> None:
         w = F.window("event_time", "1 hour")
@@ -138,21 +142,23 @@ def hourly_counts(
             ),
             "hourly-batch",
         )
-        new = per_registration.select(*key, "NU_INSCRICAO")
+        new = per_registration.where(F.col("NU_INSCRICAO").isNotNull()).select(*key, "NU_INSCRICAO", week.alias("week"))
         if batch_id > 0:
-            earlier = spark.read.parquet(counted).where(F.col("batch_id") < batch_id).select(*key, "NU_INSCRICAO")
+            weeks = [row.week for row in new.select("week").distinct().collect()]
+            earlier = spark.read.parquet(counted).where((F.col("batch_id") < batch_id) & F.col("week").isin(weeks))
             new = new.join(earlier, [*key, "NU_INSCRICAO"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}")
-        added = spark.read.parquet(f"{counted}/batch_id={batch_id}").select(*key, F.lit(0).alias("events"), F.lit(1).alias("registrations"))
+        # Sorted by week, so that later batches skip the row groups of other weeks.
+        new.sortWithinPartitions("week").write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}")
+        written = spark.read.parquet(f"{counted}/batch_id={batch_id}")
+        added = written.select(*key, F.lit(0).alias("events"), F.lit(1).alias("registrations"))
         changes = per_registration.select(*key, "events", F.lit(0).alias("registrations")).unionByName(added)
-        stored = read_version(spark, counts, batch_id - 1)
-        merged = changes if stored is None else changes.unionByName(stored)
-        write_version(
-            merged.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("events", "registrations")]), counts, batch_id
-        )
+        merge_into_parts(sums(changes), week, sums, counts, batch_id)
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("events", "registrations")])
 
     run_feed(spark, folder, pattern, f"{root}/_checkpoints/hourly", update, files_per_batch)
-    return read_version(spark, counts)
+    return read_parts(spark, counts)
 
 
 def daily_type_counts(
@@ -217,6 +223,11 @@ def lateness_by_day(
 
 # --- per-registration state ----------------------------------------------------------
 
+def registration_part() -> Column:
+    """The part that a registration's rows are stored in."""
+    return F.pmod(F.xxhash64("NU_INSCRICAO"), F.lit(REGISTRATION_PARTS)).cast("int")
+
+
 def _state_partials(events: DataFrame) -> DataFrame:
     order = F.struct("event_time", "event_id")
     return events.groupBy("NU_INSCRICAO").agg(
@@ -251,19 +262,17 @@ def registration_state(
     """One current-state row per registration, upserted as events arrive.
 
     The state is a stored table keyed by registration. Each batch merges its events
-    into it with ``max_by`` on (event_time, event_id), so a late event older than the
+    into the parts of it that they touch, with ``max_by`` on (event_time, event_id), so a late event older than the
     stored state never overwrites newer values, whatever the arrival order.
     """
     table = f"{root}/state"
 
     def update(events: DataFrame, batch_id: int) -> None:
-        changes, stored = _state_partials(events), read_version(spark, table, batch_id - 1)
-        merged = changes if stored is None else changes.unionByName(stored)
-        write_version(merge_state_partials(merged), table, batch_id)
+        merge_into_parts(_state_partials(events), registration_part(), merge_state_partials, table, batch_id)
 
     run_feed(spark, folder, pattern, f"{root}/_checkpoints/state", update, files_per_batch)
     last = {"last_type": "last_event_type", "last_site": "site", "last_sex": "sex"}
-    return read_version(spark, table).select(
+    return read_parts(spark, table).select(
         "NU_INSCRICAO", "events", "first_event", "last_event_time",
         *[F.col(f"{c}.v").alias(name) for c, name in last.items()], "fee_settled", "requests",
     )
@@ -275,20 +284,19 @@ def orphan_events(
 ) -> DataFrame:
     """Feed registrations with no exam record, with their activity.
 
-    Per batch, the candidates table is probed only for the batch's ids (a
-    broadcast semi-join over one pruned column), then the batch's events are
-    anti-joined with those matches.
+    Each batch is reduced to one stored row per registration. The candidates table is
+    then probed only for these (a semi-join over one pruned column).
     """
     log = f"{root}/orphans"
     ids = known_ids.where(F.col("NU_INSCRICAO").isNotNull()).select("NU_INSCRICAO")
 
     def build(events: DataFrame) -> DataFrame:
-        batch_ids = broadcast_if_small(events.select("NU_INSCRICAO").distinct())
-        matched = ids.join(batch_ids, "NU_INSCRICAO", "left_semi").distinct()
-        return events.join(matched, "NU_INSCRICAO", "left_anti").groupBy("NU_INSCRICAO").agg(
+        active = materialize(events.groupBy("NU_INSCRICAO").agg(
             F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_event"),
             F.collect_set("event_type").alias("types"),
-        )
+        ), "active-registrations")
+        matched = ids.join(broadcast_if_small(active.select("NU_INSCRICAO")), "NU_INSCRICAO", "left_semi").distinct()
+        return active.join(matched, "NU_INSCRICAO", "left_anti")
 
     run_feed(spark, folder, pattern, f"{root}/_checkpoints/orphans", _delta_writer(log, build), files_per_batch)
     return spark.read.parquet(log).groupBy("NU_INSCRICAO").agg(
@@ -303,30 +311,17 @@ def orphan_events(
 def activity_sessions(
     spark: SparkSession, folder: str, pattern: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain activity sessions; each micro-batch re-sessionizes only the registrations it touches.
+    """Maintain activity sessions as events arrive.
 
-    New events are appended to an event log; the batch then rebuilds the
-    sessions of the registrations it touched from their logged events, so a
-    late event that bridges two sessions or opens a new one is handled. Session
-    sets are written per batch (overwrite) and readers take each
-    registration's latest set.
+    The sessions are a stored table keyed by registration. Each batch merges the sessions
+    of its own events into the parts that they touch, so a late event that extends,
+    joins or opens sessions is handled without reading earlier events again.
     """
-    events_log, sessions_log = f"{root}/events", f"{root}/sessions"
+    table = f"{root}/sessions"
 
-    def on_new(fresh: DataFrame, batch_id: int) -> None:
-        fresh.select("event_id", "NU_INSCRICAO", "event_type", "event_time").write.mode("overwrite").parquet(
-            f"{events_log}/batch_id={batch_id}"
-        )
-        logged = spark.read.parquet(events_log).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = broadcast_if_small(fresh.select("NU_INSCRICAO").distinct())
-        sessions = sessionize(
-            logged.join(touched, "NU_INSCRICAO", "left_semi"), "NU_INSCRICAO", "event_time", SESSION_GAP_MINUTES
-        )
-        sessions.write.mode("overwrite").parquet(f"{sessions_log}/batch_id={batch_id}")
+    def update(events: DataFrame, batch_id: int) -> None:
+        sessions = sessionize(events, "NU_INSCRICAO", "event_time", SESSION_GAP_MINUTES)
+        merge_into_parts(sessions, registration_part(), lambda rows: merge_sessions(rows, "NU_INSCRICAO"), table, batch_id)
 
-    run_feed(spark, folder, pattern, f"{root}/_checkpoints/sessions", on_new, files_per_batch)
-    log = spark.read.parquet(sessions_log)
-    last = log.groupBy("NU_INSCRICAO").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(last, ["NU_INSCRICAO", "batch_id"], "left_semi").select(
-        "NU_INSCRICAO", "session_start", "session_end", "events", "types"
-    )
+    run_feed(spark, folder, pattern, f"{root}/_checkpoints/sessions", update, files_per_batch)
+    return read_parts(spark, table)

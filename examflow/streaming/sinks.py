@@ -1,10 +1,14 @@
-"""Running a streaming query to completion over the data available now."""
+"""Running a streaming query over the data available now, and the tables its batches keep current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.session import materialize
+
 
 def run_available(stream: DataFrame, output_mode: str, sink, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now (possibly several micro-batches), then stop.
@@ -21,19 +25,43 @@ def run_available(stream: DataFrame, output_mode: str, sink, checkpoint: str, na
         raise RuntimeError(str(query.exception()))
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store the table as it stands after a batch.
+def merge_into_parts(
+    changes: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame], path: str, batch_id: int
+) -> None:
+    """Merge the changes of a batch into a stored table, writing only the parts that they touch.
 
-    Two versions alternate, so the one before stays whole until this one is written, and
-    a replayed batch starts from it again.
+    ``part`` is a whole number that follows from the key of a row; the table is split by it.
+    ``merge`` reduces stored and changed rows together to one row per key. Each part has two
+    slots. A batch reads the one written last before it and fills the other, so that a
+    replayed batch starts from the same rows again.
     """
-    df.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}")
+    slots = {}
+    if batch_id == 0:  # a part without rows gives the table its columns
+        merge(changes).limit(0).withColumn("version", F.lit(0)).write.mode("overwrite").parquet(f"{path}/part=-1/slot=0")
+    else:
+        changes = materialize(changes, "changed-rows")
+        touched = [row.part for row in changes.select(part.alias("part")).distinct().collect()]
+        table = changes.sparkSession.read.parquet(path)
+        stored, slots = _latest_slots(table.where(F.col("part").isin(touched) & (F.col("version") < batch_id)))
+        changes = changes.unionByName(stored)
+    in_first = [p for p, slot in slots.items() if slot == 0]
+    (
+        merge(changes).withColumn("version", F.lit(batch_id)).withColumn("part", part)
+        .withColumn("slot", F.col("part").isin(in_first).cast("int"))
+        .repartition("part")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(path)
+    )
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest rows of a table kept by ``merge_into_parts``."""
+    return _latest_slots(spark.read.parquet(path))[0]
 
 
-def read_version(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
-    """The table as it stood after ``batch_id``, or its latest version; None before the first batch."""
-    if batch_id is not None:
-        return None if batch_id < 0 else spark.read.parquet(f"{path}/slot={batch_id % 2}").drop("version")
-    stored = spark.read.parquet(path)
-    latest = stored.agg(F.max("version")).first()[0]
-    return stored.where(F.col("version") == latest if latest is not None else F.lit(True)).drop("version", "slot")
+def _latest_slots(table: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The rows of the slot written last in each part, and the number of that slot by part."""
+    latest = table.groupBy("part").agg(F.max_by("slot", "version").alias("slot")).collect()
+    slots = {row.part: row.slot for row in latest}
+    first, second = ([p for p, slot in slots.items() if slot == n] for n in (0, 1))
+    current = ((F.col("slot") == 0) & F.col("part").isin(first)) | ((F.col("slot") == 1) & F.col("part").isin(second))
+    return table.where(current).drop("part", "slot", "version"), slots
