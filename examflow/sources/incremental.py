@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from examflow.session import materialize
 from examflow.sources.landing import landing_schema, parse_landing
 from examflow.tables import broadcast_if_small
 
@@ -47,8 +48,12 @@ def pending_files(spark: SparkSession, files: DataFrame, manifest_path: str, cut
 
 
 def write_file_rows(lines: DataFrame, pending: DataFrame, table_path: str) -> None:
-    """Parse the pending files and overwrite exactly their partitions."""
-    pending_lines = lines.join(broadcast_if_small(pending.select("file_name")), "file_name", "left_semi")
+    """Parse the pending files and overwrite exactly their partitions.
+
+    Their lines are picked from all landed ones once and stored, for parsing reads them twice.
+    """
+    picked = lines.join(broadcast_if_small(pending.select("file_name")), "file_name", "left_semi")
+    pending_lines = materialize(picked, "pending-lines")
     rows = parse_landing(pending_lines, keep_source=True).drop("line_no")
     (
         rows.write.mode("overwrite")

@@ -215,18 +215,19 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
     """Per landed file: data lines, accepted rows and encoding-damaged lines.
 
     Data lines are those after line 1 that are not empty once a trailing
-    carriage return is dropped.
+    carriage return is dropped. All counts come from one pass over the lines.
     """
+    # A header that was stored twice must not count the lines of its file twice.
+    widths = broadcast_if_small(file_headers(lines).groupBy("file_name").agg(F.max(F.size("header")).alias("_width")))
     stripped = F.regexp_replace(F.col("line"), "\r\\z", "")
+    text = clean_line("line")
     data = F.col("line_no") > 1
     is_data = data & (stripped != "")
-    per_file = lines.groupBy("file_name").agg(
+    accepted = data & (text != "") & (F.size(split_outside_quotes(text)) == F.col("_width"))
+    return lines.join(widths, "file_name", "left").groupBy("file_name").agg(
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & has_encoding_damage(stripped)).alias("damaged_lines"),
-    )
-    accepted = bind_fields(lines).where("accepted").groupBy("file_name").agg(F.count(F.lit(1)).alias("accepted"))
-    return per_file.join(accepted, "file_name", "left").select(
-        "file_name", "data_lines", "damaged_lines", F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted")
+        F.count_if(accepted).alias("accepted"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import brute_force_landing as ref
 from examflow.plans import landing
 from examflow.sources.incremental import ingest_run, pending_files, read_ingested, write_file_rows
-from examflow.sources.landing import LANDING_COLUMNS, parse_landing
+from examflow.sources.landing import LANDING_COLUMNS, file_line_stats, parse_landing
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -182,3 +182,14 @@ def test_a_file_delivered_again_counts_once(spark):
         spark.createDataFrame(files, "file_name string, landed_at int"),
     )
     assert dict(kept.select("file_name", "kept_file").collect()) == {"a": "b", "b": "b", "c": "c", "d": "d", "e": "e", "f": "f"}
+
+
+def test_line_counts_of_odd_files(spark):
+    # Made-up lines: a header stored twice, a file without a header, one without data.
+    rows = [
+        ("a", 1, "X;Y"), ("a", 1, "X;Y"), ("a", 2, "1;2\r"), ("a", 3, "1"), ("a", 4, "\r"), ("a", 5, '"1;2";\ufffd'),
+        ("b", 2, "1;2"), ("c", 1, "X"),
+    ]
+    stats = file_line_stats(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    counts = {r.file_name: (r.data_lines, r.accepted, r.damaged_lines) for r in stats.collect()}
+    assert counts == {"a": (3, 2, 1), "b": (1, 0, 0), "c": (0, 0, 0)}
