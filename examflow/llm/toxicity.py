@@ -3,6 +3,8 @@
 A word's embedding is the sum of the embeddings of its hash and of the hashes of its
 first letters. Filters over one, two and three words look for toxic phrases wherever
 they stand, and the strongest response of each filter over the whole text decides.
+All labelled documents are learned from: groups of them each train a copy of the
+classifier, and the copies are averaged.
 The response from which a text counts as toxic is calibrated for each language, which
 is recognised from very common words of the text itself.
 """
@@ -18,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.llm.quality_rules import guess_language
-from examflow.llm.sampling import bounded_ids, sampled_documents
 from examflow.llm.scanning import WORD_BYTES, TextBlock, text_blocks
+from examflow.session import materialize
 from examflow.tables import read_table
 
 #: Buckets for hashed words and beginnings of words, and bytes of those beginnings.
 BUCKETS, BEGINNINGS = 1 << 16, (4, 5)
 DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 6
-#: Labelled documents of each class that the classifier is fitted on.
-SAMPLE_PER_CLASS = 3000
+#: Labelled documents that train one copy of the classifier, and copies averaged at once.
+GROUP_DOCUMENTS, COPIES_AT_ONCE = 8192, 32
+#: Steps of the response, between -30 and 30, among which thresholds are chosen.
+STEPS = 512
 EPOCHS, RATE, SEED = 4, 0.05, 5
 #: Texts are toxic from this score on.
 TOXIC_SCORE = 0.7
@@ -77,25 +81,45 @@ def pooled(parts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, places
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
-    """Fit by stochastic gradient descent on the logistic loss.
+class Weights(NamedTuple):
+    """What training changes."""
 
-    Embeddings start from how much more often a bucket occurs in toxic texts; ``texts``
-    holds the buckets of each text's words.
+    embedding: np.ndarray
+    filters: np.ndarray
+    filter_bias: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+    def packed(self) -> bytes:
+        return b"".join(part.astype(np.float32).tobytes() for part in self)
+
+    def unpacked(self, packed: np.ndarray) -> Weights:
+        """Weights of the same shapes from their numbers in a row."""
+        ends = np.cumsum([part.size for part in self])
+        return Weights(*(part.reshape(own.shape) for part, own in zip(np.split(packed, ends[:-1]), self, strict=True)))
+
+
+def starting_weights(held: np.ndarray, documents: np.ndarray) -> Weights:
+    """Embeddings start from how much more often a bucket occurs in toxic texts.
+
+    ``held`` has the number of clean and of toxic documents with each bucket, ``documents``
+    that of all.
     """
     rng = np.random.default_rng(SEED)
-    held = np.zeros((2, BUCKETS))
-    for text, label in zip(texts, toxic, strict=True):
-        held[int(label), np.unique(text)] += 1
-    share = (held + 0.5) / (np.bincount(toxic, minlength=2)[:, None] + 1)
+    share = (held + 0.5) / (documents[:, None] + 1)
     embedding = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32)
     seen = held.sum(axis=0) >= 3
     embedding[:, 0] = np.where(seen, np.clip(np.log(share[1] / share[0]), -2, 4) / 4, 0)
     filters = rng.normal(0, 0.1, (DIMENSIONS, len(_OFFSETS), FILTERS)).astype(np.float32)
     filters[0, :, 0] = 1
-    filter_bias = np.zeros(len(WIDTHS) * FILTERS, np.float32)
-    output = np.full(len(filter_bias), 0.3, np.float32)
-    bias = -1.0
+    count = len(WIDTHS) * FILTERS
+    return Weights(embedding, filters, np.zeros(count, np.float32), np.full(count, 0.3, np.float32), np.full(1, -1, np.float32))
+
+
+def train(start: Weights, texts: list[np.ndarray], toxic: np.ndarray) -> Weights:
+    """Stochastic gradient descent on the logistic loss; ``texts`` holds the buckets of each text's words."""
+    rng = np.random.default_rng(SEED)
+    embedding, filters, filter_bias, output, bias = (part.copy() for part in start)
     for epoch in range(EPOCHS):
         rate = RATE / (1 + epoch)
         for number in rng.permutation(len(texts)):
@@ -105,7 +129,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
             vectors = embedding[text].sum(axis=1)
             best, places = pooled(vectors @ filters.reshape(DIMENSIONS, -1), np.array([0, len(text)]))
             response = np.maximum(best[0] + filter_bias, 0)
-            error = 1 / (1 + np.exp(-(response @ output + bias))) - toxic[number]
+            error = 1 / (1 + np.exp(-(response @ output + bias[0]))) - toxic[number]
             slopes = np.where(response > 0, error * output, 0)
             output -= rate * error * response
             bias -= rate * error
@@ -118,8 +142,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
                     moved = rate * slopes[at]
                     embedding[text[word]] -= moved * filters[:, cell[0], cell[1]]
                     filters[:, cell[0], cell[1]] -= moved * vectors[word]
-    parts = embedding @ filters.reshape(DIMENSIONS, -1)
-    return ToxicityModel(parts, filter_bias, output, bias, np.zeros(1))
+    return Weights(embedding, filters, filter_bias, output, bias)
 
 
 def responses(model: ToxicityModel, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -131,50 +154,133 @@ def responses(model: ToxicityModel, buckets: np.ndarray, bounds: np.ndarray) ->
     return np.maximum(best + model.filter_bias, 0) @ model.output + model.bias
 
 
-def calibrate(response: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the fewest errors, in the middle of the gap where it lies."""
+def calibrate(response: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The threshold at the least cost of errors, in the middle of the gap where it lies; of several, the middle one.
+
+    Texts are toxic from a likelihood of TOXIC_SCORE on, so a false alarm costs more than a miss.
+    ``toxic`` and ``clean`` count the documents with each response.
+    """
     order = np.argsort(response, kind="stable")
-    ranked, labels = response[order], toxic[order]
-    errors = np.concatenate(([0], np.cumsum(labels))) + np.concatenate((np.cumsum((1 - labels)[::-1])[::-1], [0]))
-    cut = int(errors.argmin())
+    ranked, toxic, clean = response[order], toxic[order], clean[order]
+    missed, alarms = np.concatenate(([0], np.cumsum(toxic))), np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
+    cost = ((1 - TOXIC_SCORE) * missed + TOXIC_SCORE * alarms).round(6)
+    best = np.flatnonzero(cost == cost.min())
+    cut = int(best[len(best) // 2])
     below, above = ranked[max(cut - 1, 0)], ranked[min(cut, len(ranked) - 1)]
     return float((below + above) / 2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel | None:
-    """Learn from at most ``per_class`` documents labelled toxic and as many labelled clean.
+def bucket_lists(words: pa.Array) -> list[np.ndarray]:
+    """The stored buckets of each text's words."""
+    return [np.frombuffer(text, np.uint16).reshape(-1, 1 + len(BEGINNINGS)) for text in words.to_pylist()]
 
-    A quarter of them calibrates the thresholds. None unless both classes occur.
+
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document with a label: ``toxic``, its ``words`` as buckets, its recognised ``language``, and ``checks``.
+
+    A quarter, marked by ``checks``, is kept from training to choose thresholds. Where an id
+    has several labels, the highest counts.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, lower=True, separators=~WORD_BYTES):
+        for block in text_blocks(batches, lower=True, separators=~WORD_BYTES, block_bytes=1 << 19):
             buckets, bounds = word_buckets(block), block.word_bounds
             words = [buckets[start:end].tobytes() for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
-            names = ["doc_id", "toxic"]
             yield pa.record_batch(
-                [*(block.rows.column(n) for n in names), pa.array(words, pa.binary()), guess_language(block)],
-                [*names, "words", "language"],
+                [block.rows.column("doc_id"), pa.array(words, pa.binary()), guess_language(block)], ["doc_id", "words", "language"]
             )
 
-    ids = bounded_ids(labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")), per_class, "toxic")
-    rows = sampled_documents(docs, ids).mapInArrow(scan, "doc_id long, toxic long, words binary, language long")
-    rows = rows.toArrow().sort_by("doc_id")
-    toxic = rows.column("toxic").to_numpy()
-    if len(set(toxic.tolist())) < 2:
-        return None
-    texts = [np.frombuffer(words, np.uint16).reshape(-1, 1 + len(BEGINNINGS)) for words in rows.column("words").to_pylist()]
-    language = rows.column("language").to_numpy()
-    checks = np.arange(len(texts)) % 4 == 3
-    model = train([text for text, check in zip(texts, checks, strict=True) if not check], toxic[~checks])
-    response = np.array([responses(model, text, np.array([0, len(text)]))[0] for text in texts])
-    common = calibrate(response[checks], toxic[checks]) if checks.any() else 0.0
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("toxic").cast("long") > 0).cast("long").alias("toxic"))
+    known = known.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    words = texts.where(F.col("doc_id").isNotNull()).mapInArrow(scan, "doc_id long, words binary, language long")
+    checks = F.pmod(F.xxhash64(F.lit("checks"), "doc_id"), F.lit(4)) == 3
+    return words.join(known.hint("merge"), "doc_id").withColumn("checks", checks)
+
+
+def count_buckets(rows: DataFrame) -> np.ndarray:
+    """In how many clean and in how many toxic documents each bucket occurs."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for text, label in zip(bucket_lists(batch.column("words")), batch.column("toxic").to_pylist(), strict=True):
+                held[label, np.unique(text)] += 1
+        toxic, bucket = np.nonzero(held)
+        yield pa.record_batch([toxic, bucket, held[toxic, bucket]], ["toxic", "bucket", "documents"])
+
+    found = rows.select("words", "toxic").mapInArrow(scan, "toxic long, bucket long, documents long")
+    found = found.groupBy("toxic", "bucket").agg(F.sum("documents").alias("documents")).toArrow()  # at most 2 * BUCKETS rows
+    held = np.zeros((2, BUCKETS))
+    held[found.column("toxic").to_numpy(), found.column("bucket").to_numpy()] = found.column("documents").to_numpy()
+    return held
+
+
+def train_copies(rows: DataFrame, start: Weights, documents: int) -> Weights:
+    """Train a copy of the classifier on each group of documents, and average the copies."""
+    copy = "part long, documents long, weights binary"
+
+    def train_one(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id")
+        weights = train(start, bucket_lists(group.column("words")), group.column("toxic").to_numpy())
+        return pa.table({"part": [key[0].as_py()], "documents": [len(group)], "weights": pa.array([weights.packed()], pa.binary())})
+
+    def average(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        counts, total = group.column("documents").to_pylist(), 0.0
+        for count, weights in zip(counts, group.column("weights"), strict=True):
+            total = total + np.frombuffer(weights.as_py(), np.float32).astype(float) * (count / sum(counts))
+        return pa.table({"part": [key[0].as_py()], "documents": [sum(counts)], "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    groups = -(-documents // GROUP_DOCUMENTS)
+    parts = rows.select("doc_id", "words", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
+    copies = parts.groupBy("group").applyInArrow(train_one, copy)
+    while groups > 1:
+        together = F.floor(F.col("part") / COPIES_AT_ONCE).alias("group")
+        copies = copies.select("*", together).groupBy("group").applyInArrow(average, copy)
+        groups = -(-groups // COPIES_AT_ONCE)
+    found = copies.toArrow()
+    return start.unpacked(np.frombuffer(found.column("weights")[0].as_py(), np.float32)) if len(found) else start
+
+
+def choose_thresholds(rows: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """The response at which texts of each language turn toxic; the last holds for all other texts."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = bucket_lists(batch.column("words"))
+            response = np.array([responses(model, text, np.array([0, len(text)]))[0] for text in texts])
+            step = np.rint(np.clip(response, -30, 30) * STEPS).astype(np.int64)
+            yield pa.record_batch([batch.column("language"), step, batch.column("toxic")], ["language", "step", "toxic"])
+
+    found = rows.select("words", "language", "toxic").mapInArrow(scan, "language long, step long, toxic long")
+    found = found.groupBy("language", "step").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toArrow()
+    if not len(found):
+        return np.zeros(1)
+    language, step, toxic, clean = (found.column(name).to_numpy() for name in ("language", "step", "toxic", "clean"))
+    common = calibrate(step / STEPS, toxic, clean)
     thresholds = []
     for code in range(language.max() + 1):
-        own = checks & (language == code)
-        enough = min(toxic[own].sum(), (1 - toxic[own]).sum()) >= 10
-        thresholds.append(calibrate(response[own], toxic[own]) if enough else common)
-    return model._replace(thresholds=np.array([*thresholds, common]))
+        own = language == code
+        enough = min(toxic[own].sum(), clean[own].sum()) >= 10
+        thresholds.append(calibrate(step[own] / STEPS, toxic[own], clean[own]) if enough else common)
+    return np.array([*thresholds, common])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from all documents that have a label. None unless both classes occur."""
+    rows = materialize(labelled_words(docs, labels), "labelled-words")
+    sizes = {(row.toxic, row.checks): row["count"] for row in rows.groupBy("toxic", "checks").count().collect()}
+    if len({toxic for toxic, _ in sizes}) < 2:
+        return None
+    learned = rows.where(~F.col("checks"))
+    documents = np.array([sizes.get((toxic, False), 0) for toxic in (0, 1)])
+    weights = starting_weights(count_buckets(learned), documents)
+    if documents.sum():
+        weights = train_copies(learned, weights, int(documents.sum()))
+    parts = weights.embedding @ weights.filters.reshape(DIMENSIONS, -1)
+    model = ToxicityModel(parts, weights.filter_bias, weights.output, float(weights.bias[0]), np.zeros(1))
+    return model._replace(thresholds=choose_thresholds(rows.where("checks"), model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -212,6 +318,6 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents of the dataset, learned from labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out_from_toxicity())
-    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+    return score_toxicity(docs, fit_toxicity(docs.where(~held_out_from_toxicity()), labels)).select(
         "doc_id", held_out_from_toxicity().alias("held_out"), "score", "predicted"
     )

@@ -73,6 +73,15 @@ def test_toxicity_of_odd_texts_and_labels(spark):
     assert toxicity.score_toxicity(without_rows(spark), None).count() == 0
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # Made-up words, each in four documents only: those from 1000 on are toxic, those from 5000 on are clean.
+    rows = [(i, f"so {1000 + i // 4 if i < 8000 else 5000 + (i - 8000) // 4} then", int(i < 8000)) for i in range(16_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text")))
+    right = found.join(docs, "doc_id").where("toxic = predicted").count()
+    assert right >= 0.98 * len(rows)
+
+
 def test_resampling_prefers_the_target_and_keeps_the_share(spark, dataset):
     found = importance_sampling.importance_sampling(spark, dataset)
     total, kept = found.agg(F.count("*"), F.count_if("kept")).first()
