@@ -72,6 +72,21 @@ def test_alerts_are_raised_moved_and_withdrawn(spark, scratch):
     assert [row.overdue for row in changes] == [True, True, False]  # raised once, then settled late, then withdrawn
 
 
+def test_registrations_of_a_group_share_state_and_keep_their_own_alerts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(payments, "REGISTRATION_GROUPS", 2)
+    folder, root = f"{scratch}/feed", f"{scratch}/job"
+    os.makedirs(folder)
+    created = [event(f"c{n}", "created", n % 7, arrives=6, registration=n) for n in range(60)]
+    paid = [event(f"p{n}", "fee_paid", n % 5, arrives=8.5, registration=n) for n in range(0, 60, 2)]
+    for index, rows in enumerate([created, paid]):
+        write_file(folder, index, rows)
+        alerts = payments.unpaid_registrations(spark, folder, "*.parquet", root)
+        assert diff(alerts, stored_feed(folder), jobs.STREAM_UNPAID_REGISTRATIONS_SQL) is None
+    assert alerts.count() > 20
+    state = spark.read.format("statestore").option("stateVarName", "group").load(f"{root}/_checkpoints/alerts")
+    assert state.count() == 2
+
+
 def test_payments_match_in_either_order_of_arrival(spark, scratch):
     folder, root = f"{scratch}/feed", f"{scratch}/job"
     os.makedirs(folder)
