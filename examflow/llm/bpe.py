@@ -13,8 +13,6 @@ import json
 
 #: States kept before the transducer is compiled anew; this bounds its memory.
 MAX_STATES = 120_000
-#: Up to so many bytes a word is encoded faster by merging its pairs one by one.
-SHORT_WORD = 32
 #: Stands for the mark that ends a word in vocabularies that have one.
 WORD_END = "\U000f0000"
 
@@ -27,7 +25,7 @@ def byte_characters() -> list[str]:
 
 
 class BpeTransducer:
-    """Tokens of a word under the merges of a tokenizer file."""
+    """Number of tokens of a word under the merges of a tokenizer file."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -40,29 +38,23 @@ class BpeTransducer:
         self.word_end = WORD_END if suffix else ""
         self.characters = byte_characters()
         self.vocabulary = {plain(token): number for token, number in model["vocab"].items()}
-        self.lengths = {number: len(token.removesuffix(WORD_END)) for token, number in self.vocabulary.items()}
         self.growing = {token[:end] for token in self.vocabulary for end in range(1, len(token))}
         #: When a pair of tokens merges, and which merge made a token first.
         self.merges: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
-        #: The token that each merge gives, and the token of each symbol by itself.
-        self.results: list[int] = []
-        self.single = [self.vocabulary.get(character) for character in self.characters]
-        self.single += [self.vocabulary.get(character + self.word_end) for character in self.characters]
         for order, merge in enumerate(model["merges"]):
             left, right = (plain(part) for part in (merge.split(" ") if isinstance(merge, str) else merge))
             pair = self.vocabulary[left], self.vocabulary[right]
             self.merges.setdefault(pair, order)
             self.made.setdefault(self.vocabulary[left + right], (order, *pair))
-            self.results.append(self.vocabulary[left + right])
         self._forget()
 
     def _forget(self) -> None:
         start = ("", (-1,), (0,))
         self.states = {start: 0}
         self.contents = [start]
-        #: By state and symbol: next state, last token and change in the number of
-        #: tokens, packed in one number because there are hundreds of thousands.
+        #: By state and symbol: next state and change in the number of tokens,
+        #: packed in one number because there are hundreds of thousands.
         self.transitions: dict[int, int] = {}
         self.follows: dict[tuple[int, int], bool] = {}
 
@@ -113,54 +105,18 @@ class BpeTransducer:
         number = self.states.setdefault(content, len(self.contents))
         if number == len(self.contents):
             self.contents.append(content)
-        result = self.transitions[key] = (number << 17 | token) << 9 | (change + 256)
+        result = self.transitions[key] = number << 9 | (change + 256)
         return result
 
-    def _symbols(self, word: str) -> list[int]:
-        """Bytes of a word; the last one is marked, for it may have tokens of its own."""
-        symbols = list(word.encode("utf-8"))
-        symbols[-1] += 256
-        if len(self.contents) > MAX_STATES:
-            self._forget()
-        return symbols
-
     def count(self, word: str) -> int:
         """Number of tokens of a word that isn't empty."""
-        symbols, known = self._symbols(word), self.transitions.get
+        symbols, known = list(word.encode("utf-8")), self.transitions.get
+        symbols[-1] += 256  # the last byte is marked, for it may have tokens of its own
+        if len(self.contents) > MAX_STATES:
+            self._forget()
         state = total = 0
         for symbol in symbols:
             found = known(state << 9 | symbol) or self._compile(state << 9 | symbol)
-            state = found >> 26
+            state = found >> 9
             total += (found & 511) - 256
         return total
-
-    def encode(self, word: str) -> list[int]:
-        """Token ids of a word that isn't empty."""
-        symbols, known = self._symbols(word), self.transitions.get
-        if len(symbols) <= SHORT_WORD:
-            return self._merge(symbols)
-        state, last = 0, []
-        for symbol in symbols:
-            found = known(state << 9 | symbol) or self._compile(state << 9 | symbol)
-            state = found >> 26
-            last.append(found)
-        ids, end = [], len(last)
-        while end:
-            token = last[end - 1] >> 9 & 0x1FFFF
-            ids.append(token)
-            end -= self.lengths[token]
-        return ids[::-1]
-
-    def _merge(self, symbols: list[int]) -> list[int]:
-        """Token ids by the merges themselves: the earliest first, and of equal ones the left one."""
-        ids, find, never = [self.single[symbol] for symbol in symbols], self.merges.get, len(self.results)
-        orders = [find(pair, never) for pair in zip(ids, ids[1:], strict=False)]
-        while orders and (order := min(orders)) < never:
-            at = orders.index(order)
-            ids[at : at + 2] = (self.results[order],)
-            del orders[at]
-            if at:
-                orders[at - 1] = find((ids[at - 1], ids[at]), never)
-            if at < len(orders):
-                orders[at] = find((ids[at], ids[at + 1]), never)
-        return ids

@@ -13,9 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache, cached_property
-from itertools import filterfalse, islice
-from typing import TYPE_CHECKING
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.bpe import BpeTransducer
+from examflow.llm.bpe import byte_characters
 from examflow.tables import read_table
 
-if TYPE_CHECKING:
-    from tokenizers import Tokenizer
-
 #: Tokens of a sequence, and the token that ends every document.
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -42,38 +37,39 @@ KEPT_WORDS = 300_000
 LAST_LATIN = "\u024f"
 
 
-class WordTokenizer:
+class WordTokenizer(dict[str, bytes]):
     """Token ids of texts, looked up by word.
 
     The tokenizer lower-cases, drops white space and never joins tokens across it, so the
     ids of a text are those of its words in a row, and a word is encoded only once.
-    Words with characters beyond the Latin ones, or with the written form of a special
-    token, go through the tokenizer library.
+    The library's model merges the parts of a word. Words with characters beyond the Latin
+    ones, or with the written form of a special token, go through the whole library.
     """
 
     def __init__(self, path: str) -> None:
         import regex
+        from tokenizers import Tokenizer
 
-        self.path = path
-        self.transducer = BpeTransducer(path)
+        super().__init__({"": b""})
+        self.library = Tokenizer.from_file(path)
+        self.merge = self.library.model.tokenize
+        self.characters = byte_characters()
         self.parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
-        self.words: dict[str, bytes] = {"": b""}
         self.encoded: dict[str, bytes] = {}
 
-    @cached_property
-    def library(self) -> Tokenizer:
-        from tokenizers import Tokenizer
-
-        return Tokenizer.from_file(self.path)
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._word(word)
+        return ids
 
     def _part(self, part: str) -> bytes:
         ids = self.encoded.get(part)
         if ids is None:
-            ids = self.encoded[part] = array("I", self.transducer.encode(part)).tobytes()
+            shown = "".join([self.characters[byte] for byte in part.encode("utf-8")])
+            ids = self.encoded[part] = array("I", [token.id for token in self.merge(shown)]).tobytes()
         return ids
 
     def _word(self, word: str) -> bytes:
-        if max(word) > LAST_LATIN or "<|" in word:
+        if "<|" in word or (not word.isascii() and max(word) > LAST_LATIN):
             return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
         word = word.lower()
         if word.isalpha():
@@ -84,19 +80,15 @@ class WordTokenizer:
 
     def forget(self, kept: int) -> None:
         """Remember only the words met first, which are the most common ones."""
-        self.words = dict(islice(self.words.items(), kept))
-        self.encoded = dict(islice(self.encoded.items(), kept))
+        for known in (self, self.encoded):
+            while len(known) > kept:
+                known.popitem()
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        if len(known) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS:
             self.forget(REMEMBERED_WORDS // 2)
-            known = self.words
-        for word in filterfalse(known.__contains__, words):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,32 @@ def test_packed_pieces_give_every_document_back(spark, word_tokenizer):
     assert sequence_packing.pack_documents(without_rows(spark), word_tokenizer).count() == 0
 
 
+def test_merging_a_long_word_takes_no_more_calls_than_a_short_one(word_tokenizer):
+    tokenizer = sequence_packing.WordTokenizer(word_tokenizer)
+
+    def calls(text: str) -> int:
+        seen = []
+        before = sys.getprofile()
+        sys.setprofile(lambda frame, event, argument: seen.append(event))
+        try:
+            tokenizer.encode(text)
+        finally:
+            sys.setprofile(before)
+        return sum(event in ("call", "c_call") for event in seen)
+
+    calls("warm")
+    assert calls("xylophonistically") == calls("the")
+
+
+def test_forgotten_words_are_encoded_again(word_tokenizer):
+    tokenizer = sequence_packing.WordTokenizer(word_tokenizer)
+    text = "The cat, the dog.\n\nA café's 42 <|endoftext|>"
+    ids = tokenizer.encode(text)
+    tokenizer.forget(3)
+    assert list(tokenizer) == ["", "The", "cat,"]
+    assert tokenizer.encode(text) == ids == np.array(tokenizer.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_best_filling_is_the_best_subset_sum():
     rng = random.Random(2)
     for _ in range(200):
