@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from odd_documents import TEXTS, documents, without_rows
 
-from examflow.llm import exact_copies, license_scan, quality_rules, token_counts
+from examflow.llm import bpe, exact_copies, license_scan, quality_rules, token_counts
 from examflow.llm.scanning import text_blocks
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,6 +47,15 @@ def test_token_counts_equal_the_library(spark, byte_tokenizer):
     assert token_counts.count_tokens(without_rows(spark), byte_tokenizer).count() == 0
 
 
+def test_words_are_counted_right_when_the_states_are_compiled_anew(byte_tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "MAX_STATES", 40)
+    transducer, library = bpe.BpeTransducer(byte_tokenizer), Tokenizer.from_file(byte_tokenizer)
+    for word in filter(None, random_texts("antherié", 300, 20)):
+        assert transducer.count(word) == len(library.encode(word, add_special_tokens=False).ids), word
+
+
 def test_repetition_counts_equal_plain_python(spark):
     texts = [*TEXTS, *random_texts("ab \n", 300, 120), *random_texts("xy# ", 50, 400)]
     found = quality_rules.apply_quality_rules(documents(spark, texts))
