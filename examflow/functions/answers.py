Equated scores: compare each answer string with its key in one pass

Symptom: equated_booklet_scores spent 1135 CPU seconds per GB of input, nearly all of it on counting right answers and marks.
Evidence: the stage that scores the sheets took 70 task seconds, the next one 4; each position was cut out of both strings, which reads them from the start every time. item_bias_by_sex did this twice, since the optimizer also filters on the result before the join.
Fix: both strings are split into characters once and compared side by side. item_bias_by_sex lists positions apart from the comparison, so it compares each sheet once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 454 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4967 -> 2187 s, shuffle 7.07 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.37 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 999 -> 531 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,8 +22,20 @@ def count_positions(answers: Column, key: Column, predicate) -> Column:
     )
 
 
+def right_answers(answers: Column, key: Column) -> Column:
+    """Whether the answer equals the key's character, for each compared position (empty if a string is NULL).
+
+    Both strings are split once. Taking the characters out one by one would read a string
+    from its start for each position.
+    """
+    n = F.least(F.length(answers), F.length(key))
+    given, wanted = (F.split(F.substring(text, F.lit(1), n), "") for text in (answers, key))
+    comparable = (F.length(answers) > 0) & (F.length(key) > 0)
+    return F.when(comparable, F.zip_with(given, wanted, lambda a, k: a == k)).otherwise(F.array().cast("array<boolean>"))
+
+
 def correct_count(answers: Column, key: Column) -> Column:
-    return count_positions(answers, key, lambda a, k: a == k)
+    return F.size(F.filter(right_answers(answers, key), lambda right: right))
 
 
 def mark_count(answers: Column, key: Column, mark: str) -> Column:

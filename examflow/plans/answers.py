@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.functions.answers import compared_positions, correct_count, count_char, mark_count
+from examflow.functions.answers import compared_positions, correct_count, count_char, mark_count, right_answers
 from examflow.operators.calibration import calibrate
 from examflow.operators.components import connected_components, with_component_size
 from examflow.session import checkpoint_root, materialize
@@ -141,14 +141,15 @@ def item_bias_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("NU_INSCRICAO", "sex")
     )
     answers, key = F.col("answers"), F.col("TX_GABARITO")
-    marks = F.transform(compared_positions(answers, key), lambda i: F.substring(answers, i, 1) == F.substring(key, i, 1))
     # The result of a sheet is counted before its positions become rows, so once a sheet.
-    scored = distinct_sheets(spark, data_dir).join(sex, "NU_INSCRICAO").select("CO_PROVA", "sex", marks.alias("marks"))
+    scored = distinct_sheets(spark, data_dir).join(sex, "NU_INSCRICAO").select(
+        "CO_PROVA", "sex", right_answers(answers, key).alias("marks"), compared_positions(answers, key).alias("positions")
+    )
     scored = scored.withColumn("correct", F.size(F.filter("marks", lambda right: right)))
-    sheets = scored.select("CO_PROVA", "sex", "correct", F.posexplode("marks").alias("index", "right"))
-    men, right = F.col("sex") == "M", F.col("right")
+    sheets = scored.select("CO_PROVA", "sex", "correct", "marks", F.explode("positions").alias("position"))
+    men, right = F.col("sex") == "M", F.get("marks", F.col("position") - 1)
     groups = {"a": men & right, "b": men & ~right, "c": ~men & right, "d": ~men & ~right}
-    equals = sheets.groupBy("CO_PROVA", (F.col("index") + 1).alias("position"), "correct").agg(
+    equals = sheets.groupBy("CO_PROVA", "position", "correct").agg(
         *[F.count_if(rows).alias(name) for name, rows in groups.items()]
     )
     a, b, c, d = map(F.col, groups)
