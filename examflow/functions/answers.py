Answer sheets: count blank and double marks without taking characters out

Symptom: score_answer_sheets spent 1032 CPU seconds per GB of input on comparing short strings, and still 834 after right answers were counted in one pass.
Evidence: the stage that scores the sheets took 52 task seconds, the next one 6; for each of the two marks it built a list of positions per sheet and cut every character out of the answers.
Fix: a mark is counted by how much shorter the compared part of the answers gets without it. Strings of unequal length, empty and NULL ones count as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 468 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5350 -> 2107 s, shuffle 7.07 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 945 -> 406 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,16 +12,6 @@ def compared_positions(answers: Column, key: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
-def count_positions(answers: Column, key: Column, predicate) -> Column:
-    """How many compared positions satisfy ``predicate(answer_char, key_char)``."""
-    return F.size(
-        F.filter(
-            compared_positions(answers, key),
-            lambda i: predicate(F.substring(answers, i, 1), F.substring(key, i, 1)),
-        )
-    )
-
-
 def right_answers(answers: Column, key: Column) -> Column:
     """Whether the answer equals the key's character, for each compared position (empty if a string is NULL).
 
@@ -39,7 +29,9 @@ def correct_count(answers: Column, key: Column) -> Column:
 
 
 def mark_count(answers: Column, key: Column, mark: str) -> Column:
-    return count_positions(answers, key, lambda a, k: a == F.lit(mark))
+    """How many compared positions hold the character ``mark`` (0 without answers)."""
+    n = F.least(F.length(answers), F.length(key))
+    return F.coalesce(count_char(F.substring(answers, F.lit(1), n), mark), F.lit(0))
 
 
 def count_char(text: Column, char: str) -> Column:

@@ -52,9 +52,9 @@ def test_answers_are_compared_over_the_shorter_string(spark):
     assert all(r.compared == min(len(r.given or ""), len(r.key or "")) for r in rows)
 
 
-def test_right_answers_are_not_taken_out_one_by_one(spark, data_dir):
+def test_answers_and_marks_are_not_taken_out_one_by_one(spark, data_dir):
     scored = answers.score_answer_sheets(spark, data_dir)
-    assert "sequence(" not in plan(scored.select("correct"))
+    assert "sequence(" not in plan(scored)
     assert sorted(tuple(r) for r in scored.drop("area").collect()) == [
         (7, 1, "ABC.*", 3, 1, 1), (7, 2, "AAAAA", 3, 0, 0), (7, 2, "AAB", 2, 0, 0), (8, 1, "ABxyz", 2, 0, 0), (8, 1, "ABxyz", 2, 0, 0),
         (8, 2, "", 0, 0, 0), (9, 1, "EEEEE", 1, 0, 0), (10, 1, "ABCDE", 5, 0, 0), (11, 1, "ABCDE", 5, 0, 0),
