Item bias: shuffle candidates once by registration, not each sheet twice

Symptom: item_bias_by_sex wrote and read 297 MB of shuffle for 0.07 GB of input, four times what it reads.
Evidence: removing repeated sheets moved them once (117 MB), and joining the sex of their registration moved them again, with their keys (155 MB).
Fix: candidates are dealt out by registration before they become sheets. Repeated sheets are then dropped in sorted order, which the join needs too, so the sheets need no second shuffle. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 482 s, shuffle 2.88 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 5803 -> 2134 s, shuffle 17.35 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 219 MB; with hot keys, at 1 GB of input CPU 966 -> 371 s, shuffle 2.88 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 403 -> 285 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examflow.functions.answers import compared_positions, correct_count, count_char, mark_count, right_answers
@@ -31,14 +31,22 @@ def area_sheets(cand: DataFrame, keep: list[str] = ()) -> DataFrame:
     return cand.select(*keep, F.expr(f"stack({len(AREAS)}, {triples}) as (area, CO_PROVA, answers)"))
 
 
-def distinct_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (registration, area, booklet, answers) with a known booklet, beside its key."""
+def distinct_sheets(spark: SparkSession, data_dir: str, by_registration: bool = False) -> DataFrame:
+    """Distinct (registration, area, booklet, answers) with a known booklet, beside its key.
+
+    ``by_registration`` brings all sheets of a registration together in sorted order, so that
+    a join by registration needs no further shuffle or sort of them.
+    """
     cand = _cand(spark, data_dir).where(F.col("NU_INSCRICAO").isNotNull())
-    sheets = (
-        area_sheets(cand, ["NU_INSCRICAO"])
-        .where(F.col("CO_PROVA").isNotNull() & F.col("answers").isNotNull())
-        .distinct()
-    )
+    if by_registration:
+        cand = cand.repartition("NU_INSCRICAO")
+    sheets = area_sheets(cand, ["NU_INSCRICAO"]).where(F.col("CO_PROVA").isNotNull() & F.col("answers").isNotNull())
+    if by_registration:
+        # The join needs the sheets sorted anyway; distinct() would hash them all in memory besides.
+        equals = Window.partitionBy(*sheets.columns).orderBy("NU_INSCRICAO")
+        sheets = sheets.withColumn("copy", F.row_number().over(equals)).where(F.col("copy") == 1).drop("copy")
+    else:
+        sheets = sheets.distinct()
     keys = broadcast_if_small(_keys(spark, data_dir).select("CO_PROVA", "TX_GABARITO"))
     return sheets.join(keys, "CO_PROVA", "inner")
 
@@ -142,7 +150,7 @@ def item_bias_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     answers, key = F.col("answers"), F.col("TX_GABARITO")
     # The result of a sheet is counted before its positions become rows, so once a sheet.
-    scored = distinct_sheets(spark, data_dir).join(sex, "NU_INSCRICAO").select(
+    scored = distinct_sheets(spark, data_dir, by_registration=True).join(sex, "NU_INSCRICAO").select(
         "CO_PROVA", "sex", right_answers(answers, key).alias("marks"), compared_positions(answers, key).alias("positions")
     )
     scored = scored.withColumn("correct", F.size(F.filter("marks", lambda right: right)))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from compare import diff, duck_connection
 from examflow.functions.answers import correct_count, mark_count, right_answers
 from examflow.plans import answers
 
@@ -59,3 +62,21 @@ def test_answers_and_marks_are_not_taken_out_one_by_one(spark, data_dir):
         (7, 1, "ABC.*", 3, 1, 1), (7, 2, "AAAAA", 3, 0, 0), (7, 2, "AAB", 2, 0, 0), (8, 1, "ABxyz", 2, 0, 0), (8, 1, "ABxyz", 2, 0, 0),
         (8, 2, "", 0, 0, 0), (9, 1, "EEEEE", 1, 0, 0), (10, 1, "ABCDE", 5, 0, 0), (11, 1, "ABCDE", 5, 0, 0),
     ]
+
+
+def test_sheets_travel_once_to_meet_the_sex_of_their_registration(spark, data_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # large tables are joined by shuffles
+    try:
+        bias = answers.item_bias_by_sex(spark, data_dir)
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan(bias))
+        assert sorted(shuffles) == ["CO_PROVA", "CO_PROVA", "NU_INSCRICAO", "NU_INSCRICAO"]
+        assert diff(bias, duck_connection(data_dir), answers.ITEM_BIAS_BY_SEX_SQL) is None
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_sheets_are_the_same_when_brought_together(spark, data_dir):
+    together, spread = (answers.distinct_sheets(spark, data_dir, by_registration=x).collect() for x in (True, False))
+    assert sorted(together) == sorted(spread) and len(spread) == 9
